@@ -17,11 +17,11 @@ from ({TRIP_FACT_SQL}) where trip_id is not null
 group by trip_id having count(*) > 1"""
 
 CHECK_NOT_NULL_SQL = """
-select 'dispatching_base_num' as column_name, cast(count_if(dispatching_base_num is null) as bigint) as failures from fhv_trips
+select 'dispatching_base_num' as column_name, cast(count(*) filter (where dispatching_base_num is null) as bigint) as failures from fhv_trips
 union all
-select 'PUlocationID', cast(count_if(PUlocationID is null or isnan(PUlocationID)) as bigint) from fhv_trips
+select 'PUlocationID', cast(count(*) filter (where PUlocationID is null or isnan(PUlocationID)) as bigint) from fhv_trips
 union all
-select 'DOlocationID', cast(count_if(DOlocationID is null or isnan(DOlocationID)) as bigint) from fhv_trips"""
+select 'DOlocationID', cast(count(*) filter (where DOlocationID is null or isnan(DOlocationID)) as bigint) from fhv_trips"""
 
 _STAGED_TAXI = f"""
 staged as (
@@ -54,7 +54,7 @@ def _test_sql(model_sql: str, model: str, column: str, check: str, severity: str
     if check == "unique":
         failures = f"(select count(*) from (select {column} from ({model_sql}) where {column} is not null group by 1 having count(*) > 1))"
     elif check == "not_null":
-        failures = f"(select count_if({column} is null) from ({model_sql}))"
+        failures = f"(select count(*) filter (where {column} is null) from ({model_sql}))"
     elif check == "relationships":
         failures = (
             f"(select count(*) from ({model_sql}) where {column} is not null "
@@ -93,7 +93,7 @@ def _null_profile(service) -> str:
         missing = f"{c} is null or isnan({c})" if t == "double" else f"{c} is null"
         parts.append(
             f"select '{service.table}' as table_name, '{c}' as column_name, cast(count(*) as bigint) as rows, "
-            f"cast(count_if({missing}) as bigint) as null_count from {service.table}"
+            f"cast(count(*) filter (where {missing}) as bigint) as null_count from {service.table}"
         )
     return "\nunion all\n".join(parts)
 
@@ -103,9 +103,9 @@ NULL_COUNT_PROFILE_SQL = "\nunion all\n".join(_null_profile(s) for s in (YELLOW,
 PASSENGER_COUNT_AUDIT_SQL = """
 select cast(date_trunc('month', tpep_pickup_datetime) as timestamp) as pickup_month,
   cast(count(*) as bigint) as rows,
-  cast(count_if(passenger_count = 0) as bigint) as zero_passengers,
-  cast(count_if(passenger_count is null or isnan(passenger_count)) as bigint) as missing_passengers,
-  cast(count(*) - count_if(passenger_count = 0) as bigint) as rows_after_zero_filter
+  cast(count(*) filter (where passenger_count = 0) as bigint) as zero_passengers,
+  cast(count(*) filter (where passenger_count is null or isnan(passenger_count)) as bigint) as missing_passengers,
+  cast(count(*) - count(*) filter (where passenger_count = 0) as bigint) as rows_after_zero_filter
 from yellow_trips group by 1"""
 
 
@@ -142,7 +142,7 @@ select '{label}' as service_type, m as pickup_month, raw_rows, null_vendor_rows,
 from (
   select cast(date_trunc('month', {pickup}) as timestamp) as m,
     cast(count(*) as bigint) as raw_rows,
-    cast(count_if({vendor} is null) as bigint) as null_vendor_rows,
+    cast(count(*) filter (where {vendor} is null) as bigint) as null_vendor_rows,
     cast(count(distinct case when {vendor} is not null then struct_pack(v := {vendor}, p := {pickup}) end) as bigint) as keys
   from {service.table} group by 1
 ) a join (
