@@ -58,7 +58,7 @@ def coerce_int_codes(c: str | Column) -> Column:
     """
     text = F.trim(_col(c).cast("string"))
     as_double = F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
-    return F.coalesce(as_double.cast("bigint"), F.lit(0).cast("bigint"))
+    return F.coalesce(as_double.try_cast("bigint"), F.lit(0).cast("bigint"))
 
 
 def is_number_text(c: str | Column) -> Column:

@@ -42,6 +42,8 @@ def write_csv_gzip(
         df.write.mode(mode)
         .option("header", True)
         .option("compression", "gzip")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("timestampNTZFormat", CSV_TIMESTAMP_FORMAT)
         .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
     )

@@ -389,7 +389,7 @@ def vendor_monthly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).agg(
         F.count(F.lit(1)).alias("trips"),
         F.sum(F.col("total_amount").cast(MONEY)).cast(MONEY).alias("revenue"),
-        (F.count_if(flag == "Y") / F.count(flag)).alias("stored_share"),
+        F.when(F.count(flag) > 0, F.count_if(flag == "Y") / F.count(flag)).alias("stored_share"),
         F.avg("passenger_count").alias("avg_passengers"),
     )
 
