@@ -39,16 +39,24 @@ def null_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.agg(*aggs).selectExpr(f"stack({len(columns)}, {pairs}) as (column_name, failures)")
 
 
+def parent_keys(parent: DataFrame, parent_column: str, max_parent_rows: int = 1_000_000) -> DataFrame:
+    """Distinct parent keys as ``_parent_key``, broadcast when proven small."""
+    keys = parent.select(F.col(parent_column).alias("_parent_key")).distinct()
+    return bounded_broadcast(keys, max_parent_rows)
+
+
 def check_relationships(
     df: DataFrame,
     column: str,
     parent: DataFrame,
-    parent_column: str,
-    max_parent_rows: int = 1_000_000,
+    parent_column: str = "_parent_key",
+    keys_ready: bool = False,
 ) -> DataFrame:
-    """Rows whose non-null ``column`` value has no parent row (an anti-join)."""
-    keys = parent.select(F.col(parent_column).alias("_parent_key")).distinct()
-    keys = bounded_broadcast(keys, max_parent_rows)
+    """Rows whose non-null ``column`` value has no parent row (an anti-join).
+
+    ``keys_ready`` says ``parent`` already is the output of ``parent_keys``.
+    """
+    keys = parent if keys_ready else parent_keys(parent, parent_column)
     return df.filter(F.col(column).isNotNull()).join(keys, F.col(column) == F.col("_parent_key"), "left_anti")
 
 
@@ -62,7 +70,7 @@ def orphan_counts(df: DataFrame, group_cols: Sequence[str], column: str, parent:
         .groupBy(*group_cols, F.col(column).alias("_value"))
         .agg(F.count(F.lit(1)).alias("failures"))
     )
-    keys = bounded_broadcast(parent.select(F.col(parent_column).alias("_parent_key")).distinct(), 1_000_000)
+    keys = parent_keys(parent, parent_column)
     return counted.join(keys, F.col("_value") == F.col("_parent_key"), "left_anti")
 
 

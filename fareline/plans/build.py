@@ -30,14 +30,23 @@ def _blocked(results: list, blocked: set[str]) -> set[str]:
     return blocked
 
 
+def _kept(df: DataFrame, root: str, name: str) -> DataFrame:
+    path = f"{root}/_staging/{name}"
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def build_models(spark: SparkSession, tables_dir: str, root: str | None = None) -> tuple[DataFrame | None, DataFrame]:
     """Build and test every model; returns (mart table or None if blocked, test report table)."""
     root = root or run_folder(spark, "model_build")
     lookup = materialize_table(tables.read_zones(spark, tables_dir), "taxi_zone_lookup", f"{root}/taxi_zone_lookup")
 
-    green = publish_view(models.stage_green(tables.read_green(spark, tables_dir)), "stg_green_trips")
-    yellow = publish_view(models.stage_yellow(tables.read_yellow(spark, tables_dir)), "stg_yellow_trips")
-    fhv = publish_view(models.stage_fhv(tables.read_fhv(spark, tables_dir)), "stg_fhv_trips")
+    # Staging is deduplicated once and kept in the shared folder: the staging
+    # tests, both facts and the mart then read the compact result instead of
+    # repeating three window shuffles, and executor loss cannot reach past it.
+    green = publish_view(_kept(models.stage_green(tables.read_green(spark, tables_dir)), root, "stg_green"), "stg_green_trips")
+    yellow = publish_view(_kept(models.stage_yellow(tables.read_yellow(spark, tables_dir)), root, "stg_yellow"), "stg_yellow_trips")
+    fhv = publish_view(_kept(models.stage_fhv(tables.read_fhv(spark, tables_dir)), root, "stg_fhv"), "stg_fhv_trips")
     staged = {"stage_green_trips": green, "stage_yellow_trips": yellow, "stage_fhv_trips": fhv}
 
     staging_tests = [t for t in DECLARED_TESTS if t.model in staged]

@@ -21,6 +21,7 @@ from fareline.operators.quality import (
     check_unique,
     null_counts,
     orphan_counts,
+    parent_keys,
 )
 from fareline.operators.sinks import materialize_table
 from fareline.plans import models
@@ -68,14 +69,14 @@ MODEL_DEPENDANTS = {
 }
 
 
-def failure_count(test: DeclaredTest, df: DataFrame, zones: DataFrame) -> DataFrame:
-    """One row with one column, failures, for a declared test on ``df``."""
+def failure_count(test: DeclaredTest, df: DataFrame, zone_keys: DataFrame) -> DataFrame:
+    """One row with one column, failures, for a declared test on ``df``; ``zone_keys`` from ``parent_keys``."""
     if test.check == "unique":
         failing = check_unique(df, test.column)
     elif test.check == "not_null":
         return df.agg(F.count_if(F.col(test.column).isNull()).cast("bigint").alias("failures"))
     elif test.check == "relationships":
-        failing = check_relationships(df, test.column, zones, "LocationID")
+        failing = check_relationships(df, test.column, zone_keys, keys_ready=True)
     elif test.check == "accepted_values":
         failing = check_accepted_values(df, test.column, ACCEPTED_PAYMENT_TYPES)
     else:
@@ -85,9 +86,10 @@ def failure_count(test: DeclaredTest, df: DataFrame, zones: DataFrame) -> DataFr
 
 def run_tests(tests: list[DeclaredTest], models_by_name: dict[str, DataFrame], zones: DataFrame) -> DataFrame:
     """The graded report of ``tests``: model, column_name, check_name, severity, failures, status."""
+    zone_keys = parent_keys(zones, "LocationID")
     parts = []
     for t in tests:
-        counted = failure_count(t, models_by_name[t.model], zones)
+        counted = failure_count(t, models_by_name[t.model], zone_keys)
         parts.append(
             counted.select(
                 F.lit(t.model).alias("model"),
