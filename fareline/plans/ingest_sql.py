@@ -121,14 +121,4 @@ select {_YELLOW_FILLED}, cast(year(tpep_pickup_datetime) as integer) as year, ca
 from yellow_trips
 where tpep_pickup_datetime >= timestamp '2019-01-01' and tpep_pickup_datetime < timestamp '2022-01-01'"""
 
-WAREHOUSE_APPEND_LOAD_SQL = f"""
-with loaded as ({LAKE_TO_WAREHOUSE_SQL})
-select * from loaded
-union all
-select * from loaded where year = 2019 and month = 1"""
-
 TRANSCODE_PARQUET_TO_CSV_SQL = "select * from yellow_trips"
-
-SCAN_LAKE_MONTHS_DRIFT_SQL = """
-select * from green_trips
-where lpep_pickup_datetime >= timestamp '2019-01-01' and lpep_pickup_datetime < timestamp '2022-01-01'"""

@@ -111,8 +111,12 @@ REVENUE_SUMS = [
 
 def stage_taxi(raw: DataFrame, service: Service) -> DataFrame:
     """Filter, deduplicate, key and type raw green or yellow trips (22 columns)."""
-    kept = dedupe_by_key(require_vendor(raw), list(service.key))
-    is_green = "trip_type" in raw.columns
+    return stage_taxi_rows(dedupe_by_key(require_vendor(raw), list(service.key)), service)
+
+
+def stage_taxi_rows(kept: DataFrame, service: Service) -> DataFrame:
+    """Key and type already deduplicated raw trips into the staged form."""
+    is_green = "trip_type" in kept.columns
     trip_type = cast_integer("trip_type") if is_green else F.lit(1).cast("bigint")
     ehail_fee = cast_numeric("ehail_fee") if is_green else F.lit(0).cast(MONEY)
     return kept.select(
