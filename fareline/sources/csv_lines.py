@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareline.functions.codes import coerce_int_codes, is_number_text, is_valid_timestamp_text, parse_timestamp
+from fareline.operators.joins import bounded_broadcast
 from fareline.services import SERVICES, Service
 
 # File names: {service}_tripdata_{YYYY}-{MM}_b{NNN}.csv.gz
@@ -28,6 +29,9 @@ FILE_NAME_PATTERN = r"^([A-Za-z]+)_tripdata_(\d{4})-(\d{2})_"
 
 REASONS = ("field_count", "timestamp", "number")
 
+# Header rows (one per batch file) are broadcast up to this many files.
+MAX_BROADCAST_FILES = 2_000_000
+
 
 def file_service(col: str = "source_file") -> Column:
     return F.regexp_extract(F.col(col), r"^(.*?)_tripdata", 1)
@@ -67,15 +71,20 @@ def _clean(col: str = "line") -> Column:
     return F.regexp_replace(F.col(col), "\r$", "")
 
 
-def with_fields(lines: DataFrame) -> DataFrame:
+def with_fields(lines: DataFrame, broadcast_headers: bool = True) -> DataFrame:
     """Data lines with their fields and their file header's field count.
 
-    The header side holds one row per file and is joined by hash; adaptive
-    execution broadcasts it when it is small.
+    The header side holds one row per file. It is broadcast after its row
+    count is proven below ``MAX_BROADCAST_FILES``, so a file holding a third
+    of all lines never lands in one join task; above the bound the join is
+    left to the planner (adaptive execution splits skewed partitions).
+    ``broadcast_headers=False`` skips the size check, for micro-batches.
     """
     headers = lines.filter(F.col("line_no") == 1).select(
         F.col("source_file").alias("_hf"), F.size(F.split(_clean(), ",", -1)).alias("_header_fields")
     )
+    if broadcast_headers:
+        headers = bounded_broadcast(headers, MAX_BROADCAST_FILES)
     data = lines.filter(F.col("line_no") > 1).withColumn("_fields", F.split(_clean(), ",", -1))
     return data.join(headers, F.col("source_file") == F.col("_hf"), "left").drop("_hf")
 
@@ -90,8 +99,8 @@ def _is_numeric(t: str) -> bool:
     return t in ("double", "bigint")
 
 
-def parse_fields(lines_with_fields: DataFrame, service: Service) -> DataFrame:
-    """Typed columns of the service, year and month from the file name, and ``reason`` (null when good)."""
+def _service_exprs(service: Service) -> tuple:
+    """(reason, typed columns) of a service's ingest profile over ``_fields``."""
     ts_bad = None
     num_bad = None
     typed = []
@@ -116,6 +125,12 @@ def parse_fields(lines_with_fields: DataFrame, service: Service) -> DataFrame:
         .when(F.coalesce(ts_bad, F.lit(False)), "timestamp")
         .when(F.coalesce(num_bad, F.lit(False)), "number")
     )
+    return reason, typed
+
+
+def parse_fields(lines_with_fields: DataFrame, service: Service) -> DataFrame:
+    """Typed columns of the service, year and month from the file name, and ``reason`` (null when good)."""
+    reason, typed = _service_exprs(service)
     return lines_with_fields.select(
         "source_file",
         "line_no",
@@ -143,29 +158,31 @@ def bad_lines(parsed: DataFrame) -> DataFrame:
 
 
 def parse_all_services(lines: DataFrame) -> DataFrame:
-    """Every data line of every service, judged by its own service's rules.
+    """Every data line of every service, judged by its own service's rules, in one pass.
 
     Columns: source_file, line_no, line, reason, service, year, month and
-    pickup (the second field, parsed).
+    pickup (the second field, parsed). Files of no known service are left out.
     """
-    deduped = with_fields(unique_lines(lines))
-    parts = []
-    for service in SERVICES.values():
-        mine = deduped.filter(F.col("source_file").startswith(f"{service.name}_tripdata_"))
-        parsed = parse_fields(mine, service)
-        parts.append(
-            parsed.select(
-                "source_file",
-                "line_no",
-                "line",
-                "reason",
-                F.lit(service.name).alias("service"),
-                "year",
-                "month",
-                F.col(service.pickup).alias("pickup"),
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    known = None
+    reason = None
+    pickup = None
+    service = None
+    for svc in SERVICES.values():
+        mine = F.col("source_file").startswith(f"{svc.name}_tripdata_")
+        r, typed = _service_exprs(svc)
+        p = parse_timestamp(_field(1))
+        known = mine if known is None else known | mine
+        reason = F.when(mine, r) if reason is None else reason.when(mine, r)
+        pickup = F.when(mine, p) if pickup is None else pickup.when(mine, p)
+        service = F.when(mine, F.lit(svc.name)) if service is None else service.when(mine, F.lit(svc.name))
+    deduped = with_fields(unique_lines(lines.filter(known)))
+    return deduped.select(
+        "source_file",
+        "line_no",
+        "line",
+        reason.alias("reason"),
+        service.alias("service"),
+        file_year().alias("year"),
+        file_month().alias("month"),
+        pickup.alias("pickup"),
+    )

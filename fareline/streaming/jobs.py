@@ -355,7 +355,9 @@ def stream_ingest_yellow_files(spark: SparkSession, landing_dir: str, lake_root:
     yellow_only = stream.filter(F.col("source_file").startswith(f"{YELLOW.name}_tripdata_"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = csv_lines.parse_service_lines(batch, YELLOW)
+        parsed = csv_lines.parse_fields(
+            csv_lines.with_fields(csv_lines.unique_lines(batch), broadcast_headers=False), YELLOW
+        )
         write_lake_months(csv_lines.good_rows(parsed, YELLOW), f"{lake_root}/{YELLOW.name}/ingest_batch={batch_id}")
         csv_lines.bad_lines(parsed).write.mode("overwrite").parquet(f"{lake_root}/_quarantine/batch_id={batch_id}")
 
