@@ -66,6 +66,11 @@ def is_number_text(c: str | Column) -> Column:
     return F.trim(_col(c)).rlike(NUMBER_PATTERN)
 
 
+def cast_timestamp(c: str | Column) -> Column:
+    """Wall-clock timestamp (no time zone) from a timestamp or its text."""
+    return _col(c).cast("timestamp_ntz")
+
+
 def parse_timestamp(c: str | Column) -> Column:
     """Wall-clock timestamp from 'YYYY-MM-DD HH:MM:SS' text; invalid text gives null."""
     return F.try_to_timestamp(_col(c), F.lit(TIMESTAMP_TEXT)).cast("timestamp_ntz")

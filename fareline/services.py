@@ -6,7 +6,7 @@ service. Raw column names keep the source's mixed case.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql.types import (
     DoubleType,
@@ -168,3 +168,19 @@ ZONE_SCHEMA = _schema(ZONE_COLUMNS)
 # First and last instant (exclusive) of the span the trip data covers.
 SPAN_START = "2019-01-01 00:00:00"
 SPAN_END = "2022-01-01 00:00:00"
+
+
+# Ingest profiles: which codes a CSV load coerces to integers (missing or bad
+# text becomes 0, fractions truncate). Every other numeric field must parse.
+def profile(service: Service, coerced: tuple[str, ...]) -> Service:
+    """The service with another set of coerced codes."""
+    return replace(service, coerced_codes=tuple(coerced))
+
+
+PROFILES = {
+    "yellow_plain": profile(YELLOW, ()),
+    "yellow_three_codes": YELLOW,
+    "yellow_four_codes": profile(YELLOW, ("VendorID", "RatecodeID", "passenger_count", "payment_type")),
+    "green": GREEN,
+    "fhv": FHV,
+}
