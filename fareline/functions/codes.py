@@ -117,12 +117,6 @@ def rename_service_zone(c: str | Column) -> Column:
     return F.replace(_col(c), F.lit("Boro"), F.lit("Green"))
 
 
-def nan_to_null(c: str | Column) -> Column:
-    """Null for NaN, so that pandas-style missing doubles count as missing."""
-    col = _col(c)
-    return F.when(~F.isnan(col), col)
-
-
 def is_missing(c: str | Column, dtype: str) -> Column:
     """Null, or NaN in a floating column."""
     col = _col(c)

@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 from fareline.functions.codes import is_missing
 from fareline.operators.joins import bounded_broadcast
 
-SEVERITIES = ("warn", "error")
-
-
 def check_unique(df: DataFrame, column: str, count_name: str = "n_records") -> DataFrame:
     """One row per non-null value found in more than one row, with its row count."""
     return (

@@ -16,9 +16,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from fareline.functions.codes import month_bucket
 from fareline.operators.filters import drop_zero_passengers
 from fareline.operators.sinks import (
     append_table,
@@ -29,7 +28,7 @@ from fareline.operators.sinks import (
     write_jdbc,
     write_lake_months,
 )
-from fareline.services import FHV, GREEN, SERVICES, YELLOW, Service
+from fareline.services import FHV, GREEN, YELLOW, Service
 from fareline.session import run_folder
 from fareline.sources import csv_lines, tables
 
@@ -95,11 +94,6 @@ def late_arriving_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- CSV to lake
 
 
-def lake_schema(service: Service, parsed: DataFrame) -> StructType:
-    fields = [f for f in parsed.schema.fields if f.name in service.column_names]
-    return StructType(fields + [StructField("year", IntegerType()), StructField("month", IntegerType())])
-
-
 def land_months(
     lines: DataFrame,
     service: Service,
@@ -171,6 +165,9 @@ def ingest_month(spark: SparkSession, tables_dir: str, service: Service, year: i
 
 def _first_month_ingest(spark: SparkSession, tables_dir: str, service: Service) -> DataFrame:
     months = file_months(spark, tables_dir, service)
+    if not months:
+        empty = csv_lines.parse_service_lines(tables.read_csv_lines(spark, tables_dir).limit(0), service)
+        return csv_lines.good_rows(empty, service)
     y, m = months[0]
     return ingest_month(spark, tables_dir, service, y, m, f"{run_folder(spark, 'lake')}")
 
@@ -303,11 +300,3 @@ def transcode_parquet_to_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = f"{run_folder(spark, 'transcode')}/yellow_trips_csv"
     write_csv_gzip(raw, path)
     return read_csv_gzip(spark, path, YELLOW.schema)
-
-
-def service_for(name: str) -> Service:
-    return SERVICES[name]
-
-
-def pickup_month_column(service: Service):
-    return month_bucket(service.pickup)

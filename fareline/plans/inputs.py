@@ -16,23 +16,6 @@ from fareline.operators.filters import within_span
 from fareline.services import FHV, TAXI_SERVICES, Service
 from fareline.sources import tables
 
-# Unified taxi trip columns used by the analyses.
-TAXI_TRIP_COLUMNS = [
-    "service_type",
-    "vendor",
-    "pickup",
-    "dropoff",
-    "store_and_fwd_flag",
-    "passenger_count",
-    "trip_distance",
-    "pu_zone",
-    "do_zone",
-    "payment_type",
-    "fare_amount",
-    "tip_amount",
-    "total_amount",
-]
-
 
 def _unify_taxi(df: DataFrame, service: Service) -> DataFrame:
     return df.select(

@@ -23,6 +23,7 @@ from fareline.functions.codes import (
     MONEY,
     cast_integer,
     cast_numeric,
+    cast_timestamp,
     month_bucket,
     payment_description,
     rename_service_zone,
@@ -30,23 +31,12 @@ from fareline.functions.codes import (
 )
 from fareline.operators.dedupe import dedupe_by_key
 from fareline.operators.filters import known_zones, require_fhv_fields, require_vendor
-from fareline.operators.joins import bounded_broadcast, join_fhv_pickups, join_zones, ZONE_BROADCAST_MAX_ROWS
+from fareline.operators.joins import join_fhv_pickups, join_zones
 from fareline.operators.sinks import materialize_table, publish_view
 from fareline.services import FHV, GREEN, YELLOW, Service
 from fareline.session import run_folder
 from fareline.sources import tables
 
-MONEY_COLUMNS = [
-    "fare_amount",
-    "extra",
-    "mta_tax",
-    "tip_amount",
-    "tolls_amount",
-    "ehail_fee",
-    "improvement_surcharge",
-    "total_amount",
-]
-
 # Staged trip columns, in output order.
 STAGED_COLUMNS = [
     "trip_id",
@@ -83,16 +73,6 @@ FACT_COLUMNS = (
 # FHV-matched fact columns: staged columns with the service after the vendor.
 MATCHED_COLUMNS = ["trip_id", "vendor_id", "service_type"] + STAGED_COLUMNS[2:]
 
-STAGED_FHV_COLUMNS = [
-    "dispatching_base_num",
-    "pickup_datetime",
-    "dropOff_datetime",
-    "pickup_location_id",
-    "dropoff_location_id",
-    "SR_Flag",
-    "Affiliated_base_number",
-]
-
 REVENUE_SUMS = [
     ("revenue_monthly_fare", "fare_amount"),
     ("revenue_monthly_extra", "extra"),
@@ -125,8 +105,8 @@ def stage_taxi_rows(kept: DataFrame, service: Service) -> DataFrame:
         cast_integer("RatecodeID").alias("ratecode_id"),
         cast_integer("PULocationID").alias("pickup_location_id"),
         cast_integer("DOLocationID").alias("dropoff_location_id"),
-        F.col(service.pickup).cast("timestamp_ntz").alias("pickup_datetime"),
-        F.col(service.dropoff).cast("timestamp_ntz").alias("dropoff_datetime"),
+        cast_timestamp(service.pickup).alias("pickup_datetime"),
+        cast_timestamp(service.dropoff).alias("dropoff_datetime"),
         F.col("store_and_fwd_flag"),
         cast_integer("passenger_count").alias("passenger_count"),
         cast_numeric("trip_distance").alias("trip_distance"),
@@ -161,8 +141,8 @@ def stage_fhv(raw_fhv: DataFrame) -> DataFrame:
     kept = dedupe_by_key(require_fhv_fields(raw_fhv), list(FHV.key))
     return kept.select(
         "dispatching_base_num",
-        F.col("pickup_datetime").cast("timestamp_ntz").alias("pickup_datetime"),
-        F.col("dropOff_datetime").cast("timestamp_ntz").alias("dropOff_datetime"),
+        cast_timestamp("pickup_datetime").alias("pickup_datetime"),
+        cast_timestamp("dropOff_datetime").alias("dropOff_datetime"),
         cast_integer("PUlocationID").alias("pickup_location_id"),
         cast_integer("DOlocationID").alias("dropoff_location_id"),
         "SR_Flag",
@@ -325,8 +305,3 @@ def stage_green_from_partitioned_query(spark: SparkSession, tables_dir: str) ->
     raw = tables.read_green(spark, tables_dir)
     copy = write_partitioned_copy(raw, GREEN.pickup, "VendorID", f"{root}/green_trips_partitioned", "green_trips_partitioned")
     return publish_view(stage_green(copy.select(*GREEN.column_names)), "stg_green_trips_partitioned")
-
-
-def zone_dimension_bounded(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The dimension with a broadcast hint, after proving its size once."""
-    return bounded_broadcast(zone_dimension(tables.read_zones(spark, tables_dir)), ZONE_BROADCAST_MAX_ROWS)

@@ -23,7 +23,6 @@ from fareline.operators.quality import (
     orphan_counts,
     parent_keys,
 )
-from fareline.operators.sinks import materialize_table
 from fareline.plans import models
 from fareline.services import FHV, GREEN, TAXI_SERVICES, YELLOW, Service
 from fareline.session import run_folder
@@ -318,15 +317,6 @@ def revenue_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# Validation rules of raw yellow trips, in the order they are judged.
-VALIDATION_RULES = [
-    "pickup_out_of_span",
-    "dropoff_before_pickup",
-    "negative_total",
-    "total_mismatch",
-    "unknown_pickup_zone",
-]
-
 TOTAL_PARTS = [
     "fare_amount",
     "extra",
@@ -386,8 +376,3 @@ def preview_rows(spark: SparkSession, tables_dir: str, n: int = 2) -> DataFrame:
         F.col(c).asc_nulls_last() for c in raw.columns if c != YELLOW.pickup
     ]
     return raw.orderBy(*order).limit(n)
-
-
-def build_report_table(report: DataFrame) -> DataFrame:
-    root = run_folder(report.sparkSession, "quality_report")
-    return materialize_table(report, "model_test_results", f"{root}/model_test_results")

@@ -119,9 +119,6 @@ class Service:
     def column_names(self) -> list[str]:
         return [c for c, _ in self.columns]
 
-    def type_of(self, column: str) -> str:
-        return dict(self.columns)[column]
-
 
 YELLOW = Service(
     name="yellow",

@@ -27,8 +27,6 @@ from fareline.services import SERVICES, Service
 # File names: {service}_tripdata_{YYYY}-{MM}_b{NNN}.csv.gz
 FILE_NAME_PATTERN = r"^([A-Za-z]+)_tripdata_(\d{4})-(\d{2})_"
 
-REASONS = ("field_count", "timestamp", "number")
-
 # Header rows (one per batch file) are broadcast up to this many files.
 MAX_BROADCAST_FILES = 2_000_000
 

@@ -29,7 +29,7 @@ from fareline.operators.filters import in_span, known_zones
 from fareline.operators.joins import ZONE_BROADCAST_MAX_ROWS, bounded_broadcast, join_zones
 from fareline.operators.sinks import write_lake_months
 from fareline.plans import models
-from fareline.services import FHV, GREEN, TAXI_SERVICES, YELLOW, Service
+from fareline.services import FHV, TAXI_SERVICES, YELLOW, Service
 from fareline.session import run_folder
 from fareline.sources import csv_lines, tables
 
@@ -373,5 +373,3 @@ def _yellow_lake_schema() -> StructType:
     cols = [f"{c} {types.get(c, t)}" for c, t in YELLOW.columns]
     return StructType.fromDDL(", ".join(cols + ["year int", "month int", "ingest_batch bigint"]))
 
-
-SERVICES_STREAMED = (GREEN, YELLOW, FHV)
