@@ -9,6 +9,8 @@ table next to the models, one row per test with its failures and status.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +32,13 @@ def _blocked(results: list, blocked: set[str]) -> set[str]:
     return blocked
 
 
+def _together(*steps):
+    """Run independent steps' Spark jobs concurrently; results in order, first error raised."""
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+        return [f.result() for f in futures]
+
+
 def _kept(df: DataFrame, root: str, name: str) -> DataFrame:
     path = f"{root}/_staging/{name}"
     df.write.mode("overwrite").parquet(path)
@@ -44,9 +53,16 @@ def build_models(spark: SparkSession, tables_dir: str, root: str | None = None)
     # Staging is deduplicated once and kept in the shared folder: the staging
     # tests, both facts and the mart then read the compact result instead of
     # repeating three window shuffles, and executor loss cannot reach past it.
-    green = publish_view(_kept(models.stage_green(tables.read_green(spark, tables_dir)), root, "stg_green"), "stg_green_trips")
-    yellow = publish_view(_kept(models.stage_yellow(tables.read_yellow(spark, tables_dir)), root, "stg_yellow"), "stg_yellow_trips")
-    fhv = publish_view(_kept(models.stage_fhv(tables.read_fhv(spark, tables_dir)), root, "stg_fhv"), "stg_fhv_trips")
+    # The three staging models do not depend on each other, so their jobs are
+    # submitted together and share the cluster.
+    green, yellow, fhv = _together(
+        lambda: _kept(models.stage_green(tables.read_green(spark, tables_dir)), root, "stg_green"),
+        lambda: _kept(models.stage_yellow(tables.read_yellow(spark, tables_dir)), root, "stg_yellow"),
+        lambda: _kept(models.stage_fhv(tables.read_fhv(spark, tables_dir)), root, "stg_fhv"),
+    )
+    green = publish_view(green, "stg_green_trips")
+    yellow = publish_view(yellow, "stg_yellow_trips")
+    fhv = publish_view(fhv, "stg_fhv_trips")
     staged = {"stage_green_trips": green, "stage_yellow_trips": yellow, "stage_fhv_trips": fhv}
 
     staging_tests = [t for t in DECLARED_TESTS if t.model in staged]
@@ -55,15 +71,20 @@ def build_models(spark: SparkSession, tables_dir: str, root: str | None = None)
     blocked = _blocked(results, set())
 
     dim = materialize_table(models.zone_dimension(lookup), "dim_zones", f"{root}/dim_zones")
-    mart = None
-    if "trip_fact" not in blocked:
+
+    def fact_and_mart():
+        if "trip_fact" in blocked:
+            return None
         fact = materialize_table(models.trip_fact(green, yellow, dim, dim_bounded=True), "fact_trips", f"{root}/fact_trips")
-        if "monthly_zone_revenue" not in blocked:
-            mart = materialize_table(
-                models.monthly_zone_revenue(fact), "dm_monthly_zone_revenue", f"{root}/dm_monthly_zone_revenue"
-            )
-    if "fhv_matched_trip_fact" not in blocked:
-        materialize_table(models.fhv_matched_trip_fact(green, yellow, fhv), "fact_fhv_trips", f"{root}/fact_fhv_trips")
+        if "monthly_zone_revenue" in blocked:
+            return None
+        return materialize_table(models.monthly_zone_revenue(fact), "dm_monthly_zone_revenue", f"{root}/dm_monthly_zone_revenue")
+
+    def matched_fact():
+        if "fhv_matched_trip_fact" not in blocked:
+            materialize_table(models.fhv_matched_trip_fact(green, yellow, fhv), "fact_fhv_trips", f"{root}/fact_fhv_trips")
+
+    mart, _ = _together(fact_and_mart, matched_fact)
 
     mart_tests = [t for t in DECLARED_TESTS if t.model == "monthly_zone_revenue"]
     if mart is not None:
