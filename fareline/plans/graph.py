@@ -40,9 +40,9 @@ def pagerank(
     nodes: DataFrame,
     edges: DataFrame,
     damping: float = DAMPING,
-    tol: float = 1e-10,
+    tol: float = 1e-9,
     max_iter: int = 300,
-    check_every: int = 10,
+    check_every: int = 20,
 ) -> DataFrame:
     """Ranks r with r(v) = (1-d)/N + d * (sum_u r(u) w(u,v)/out(u) + sum_{dangling} r/N); they sum to 1.
 

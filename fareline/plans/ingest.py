@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -107,7 +108,12 @@ def land_months(
     lake rows of the landed months and a load report (rows, column types,
     quarantined lines) gathered during the writes.
     """
-    parsed = csv_lines.parse_service_lines(lines, service, list(months) if months else None)
+    # Lines are parsed once for both outputs (lake and quarantine); the parsed
+    # rows are kept on executor disks between the two writes and recomputed
+    # from the lines if an executor is lost.
+    parsed = csv_lines.parse_service_lines(lines, service, list(months) if months else None).persist(
+        StorageLevel.DISK_ONLY
+    )
     good = csv_lines.good_rows(parsed, service)
     landed = Observation(f"landed_{service.name}")
     good_obs = good.observe(landed, F.count(F.lit(1)).alias("rows"))
@@ -123,6 +129,7 @@ def land_months(
             quarantine_path
         )
         quarantined = int(q.get.get("rows", 0))
+    parsed.unpersist()
     report = LoadReport(rows=int(landed.get.get("rows", 0)), dtypes=good.dtypes, quarantined=quarantined)
     spark = lines.sparkSession
     listed = [(y, m) for y, m in months] if months else None

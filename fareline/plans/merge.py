@@ -35,25 +35,30 @@ def fact_of_load(raw_green: DataFrame, raw_yellow: DataFrame, dim: DataFrame) ->
     return fact.withColumn(MONTH_KEY, F.date_format("pickup_datetime", "yyyy-MM"))
 
 
-def merge_into_fact(load: DataFrame, table_path: str) -> DataFrame:
-    """Merge one load (trip fact rows with their month key) into the table at ``table_path``."""
+def _write_months(df: DataFrame, path: str, dynamic: bool = False) -> None:
+    """Write by month; the rebalance lets adaptive execution size the files of each month."""
+    writer = df.hint("rebalance", MONTH_KEY).write.mode("overwrite").partitionBy(MONTH_KEY)
+    if dynamic:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path)
+
+
+def merge_into_fact(load: DataFrame, table_path: str, months: list[str]) -> DataFrame:
+    """Merge one load (trip fact rows with their month key) into the table at ``table_path``.
+
+    ``months`` lists (a superset of) the load's month keys, taken from the raw
+    rows so that the staged load is computed only once, by the merge itself.
+    """
     spark = load.sparkSession
     if not _exists(spark, table_path):
-        load.write.mode("overwrite").partitionBy(MONTH_KEY).parquet(table_path)
+        _write_months(load, table_path)
         return read_fact(spark, table_path)
-    months = [r[0] for r in load.select(MONTH_KEY).distinct().collect()]
     stored = spark.read.parquet(table_path).filter(F.col(MONTH_KEY).isin(months))
     kept = stored.join(load.select(*FACT_KEY), FACT_KEY, "left_anti")
     merged = kept.unionByName(load)
     staging = f"{run_folder(spark, 'merge_staging')}/months"
-    merged.write.mode("overwrite").partitionBy(MONTH_KEY).parquet(staging)
-    (
-        spark.read.parquet(staging)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(MONTH_KEY)
-        .parquet(table_path)
-    )
+    _write_months(merged, staging)
+    _write_months(spark.read.parquet(staging), table_path, dynamic=True)
     return read_fact(spark, table_path)
 
 
@@ -68,5 +73,14 @@ def merge_loads(loads: list[tuple[DataFrame, DataFrame]], zones: DataFrame, tabl
     dim = bounded_broadcast(models.zone_dimension(zones), ZONE_BROADCAST_MAX_ROWS)
     result = None
     for raw_green, raw_yellow in loads:
-        result = merge_into_fact(fact_of_load(raw_green, raw_yellow, dim), table_path)
+        months = raw_months(raw_green, "lpep_pickup_datetime", raw_yellow, "tpep_pickup_datetime")
+        result = merge_into_fact(fact_of_load(raw_green, raw_yellow, dim), table_path, months)
     return result
+
+
+def raw_months(raw_green: DataFrame, green_pickup: str, raw_yellow: DataFrame, yellow_pickup: str) -> list[str]:
+    """Distinct pickup months of a raw load (a pruned one-column scan); bounded by the calendar."""
+    green = raw_green.select(F.date_format(green_pickup, "yyyy-MM").alias(MONTH_KEY))
+    yellow = raw_yellow.select(F.date_format(yellow_pickup, "yyyy-MM").alias(MONTH_KEY))
+    both = green.union(yellow).distinct()
+    return [r[0] for r in both.collect() if r[0] is not None]

@@ -25,6 +25,23 @@ RECOMMENDED_CONF = {
 }
 
 
+# Settings for runs over very large inputs (tens of terabytes and more).
+# Adaptive execution coalesces the many initial shuffle partitions down to the
+# advisory size, so the initial count only has to suit the largest stage; scan
+# splits stay large enough to keep the task count manageable; skewed join
+# partitions above the threshold are split; streaming state lives in RocksDB
+# so that it spills to local disk instead of filling executor memory.
+LARGE_INPUT_CONF = {
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "512m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "fareline") -> SparkSession:
     """A session with the settings the jobs expect; for local runs and tests."""
     builder = (
@@ -42,10 +59,16 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     return spark
 
 
-def apply_job_conf(spark: SparkSession) -> None:
-    """Runtime settings every job relies on (dynamic partition overwrite above all)."""
+def apply_job_conf(spark: SparkSession, large_input: bool = False) -> None:
+    """Runtime settings every job relies on (dynamic partition overwrite above all).
+
+    ``large_input`` adds the settings for very large inputs.
+    """
     for key, value in RECOMMENDED_CONF.items():
         spark.conf.set(key, value)
+    if large_input:
+        for key, value in LARGE_INPUT_CONF.items():
+            spark.conf.set(key, value)
 
 
 def work_root(spark: SparkSession) -> str:

@@ -341,7 +341,9 @@ def stream_monthly_revenue_upsert(spark: SparkSession, tables_dir: str) -> DataF
 # ---------------------------------------------------------------- CSV files as they arrive
 
 
-def stream_ingest_yellow_files(spark: SparkSession, landing_dir: str, lake_root: str, paths: StreamPaths) -> DataFrame:
+def stream_ingest_yellow_files(
+    spark: SparkSession, landing_dir: str, lake_root: str, paths: StreamPaths, files_per_batch: int = 1000
+) -> DataFrame:
     """Ingest yellow batch files as they land, each file once, into the lake.
 
     ``landing_dir`` holds the lines of each batch file (source_file, line_no,
@@ -351,7 +353,7 @@ def stream_ingest_yellow_files(spark: SparkSession, landing_dir: str, lake_root:
     under ``ingest_batch=<id>/year=/month=``, replaced if the batch is re-run.
     """
     schema = StructType.fromDDL("line_no bigint, line string, source_file string")
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(landing_dir)
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir)
     yellow_only = stream.filter(F.col("source_file").startswith(f"{YELLOW.name}_tripdata_"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
