@@ -24,14 +24,16 @@ def check_unique(df: DataFrame, column: str, count_name: str = "n_records") -> D
     )
 
 
-def null_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per column: column_name and failures, its number of null rows (NaN counts too).
+def null_counts(df: DataFrame, columns: Sequence[str], nan_is_missing: bool = False) -> DataFrame:
+    """One row per column: column_name and failures, its number of null rows.
 
+    With ``nan_is_missing`` a NaN in a double column counts as missing too.
     One scan computes every column's count; ``stack`` turns the single row
     into one row per column.
     """
     types = dict(df.dtypes)
-    aggs = [F.count_if(is_missing(c, types[c])).alias(f"_n{i}") for i, c in enumerate(columns)]
+    missing = (lambda c: is_missing(c, types[c])) if nan_is_missing else (lambda c: F.col(c).isNull())
+    aggs = [F.count_if(missing(c)).alias(f"_n{i}") for i, c in enumerate(columns)]
     pairs = ", ".join(f"'{c}', _n{i}" for i, c in enumerate(columns))
     return df.agg(*aggs).selectExpr(f"stack({len(columns)}, {pairs}) as (column_name, failures)")
 

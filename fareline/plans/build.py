@@ -9,6 +9,7 @@ table next to the models, one row per test with its failures and status.
 
 from __future__ import annotations
 
+import logging
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,9 @@ from fareline.session import run_folder
 from fareline.sources import tables
 
 
+log = logging.getLogger(__name__)
+
+
 class ModelTestFailed(RuntimeError):
     """An 'error' data test failed; the dependants of its model were not built."""
 
@@ -105,6 +109,8 @@ def build_models(spark: SparkSession, tables_dir: str, root: str | None = None)
         results, "model string, column_name string, check_name string, severity string, failures bigint, status string"
     )
     report = materialize_table(report_df, "model_test_results", f"{root}/model_test_results")
+    for row in results:
+        log.info("test %s.%s %s (%s): %s failures, %s", row["model"], row["column_name"], row["check_name"], row["severity"], row["failures"], row["status"])
     return mart, report
 
 

@@ -11,6 +11,7 @@ No rows pass through the driver; load reports are gathered with
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -32,6 +33,10 @@ from fareline.operators.sinks import (
 from fareline.services import FHV, GREEN, YELLOW, Service
 from fareline.session import run_folder
 from fareline.sources import csv_lines, tables
+from fareline.sources.lake import months_filter
+
+
+log = logging.getLogger(__name__)
 
 
 @dataclass
@@ -131,6 +136,7 @@ def land_months(
         quarantined = int(q.get.get("rows", 0))
     parsed.unpersist()
     report = LoadReport(rows=int(landed.get.get("rows", 0)), dtypes=good.dtypes, quarantined=quarantined)
+    log.info("landed %s months %s: %d rows, %d lines quarantined, columns %s", service.name, months, report.rows, report.quarantined, report.dtypes)
     spark = lines.sparkSession
     listed = [(y, m) for y, m in months] if months else None
     return read_lake(spark, lake_root, service, good.schema, listed), report
@@ -150,8 +156,6 @@ def read_lake(
     else:
         df = spark.read.schema(schema).parquet(path)
     if months:
-        from fareline.sources.lake import months_filter
-
         df = df.filter(months_filter(months))
     return df
 
@@ -217,11 +221,11 @@ def full_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = run_folder(spark, "full_load")
     months = file_months(spark, tables_dir, YELLOW)
     lake = backfill(spark, tables_dir, YELLOW, months, f"{root}/lake")
-    from fareline.sources.lake import months_filter
-
     table = replace_table_partitions(
         lake.filter(months_filter(months)), "yellow_trips_warehouse", f"{root}/warehouse/yellow_trips", ("year", "month")
     )
+    for row in warehouse_month_counts(table).collect():
+        log.info("warehouse yellow %04d-%02d: %d rows", row.year, row.month, row.rows)
     return table.select(*YELLOW.column_names, "year", "month")
 
 
@@ -247,8 +251,6 @@ def yellow_lake_months(spark: SparkSession, tables_dir: str, months: Sequence[tu
     """yellow_trips standing for the yellow lake: the listed pickup months, with year and month columns."""
     raw = tables.read_yellow(spark, tables_dir)
     with_month = raw.withColumn("year", F.year(YELLOW.pickup)).withColumn("month", F.month(YELLOW.pickup))
-    from fareline.sources.lake import months_filter
-
     return with_month.filter(months_filter(months))
 
 
@@ -280,7 +282,8 @@ def lake_to_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Yellow lake months 2019-01 .. 2021-12 loaded into one warehouse table by month."""
     lake = yellow_lake_months(spark, tables_dir, SPAN_MONTHS)
     root = run_folder(spark, "warehouse")
-    table, _ = lake_to_warehouse_load(lake, "yellow_trips_by_month", f"{root}/yellow_trips_by_month")
+    table, counts = lake_to_warehouse_load(lake, "yellow_trips_by_month", f"{root}/yellow_trips_by_month")
+    log.info("missing passenger counts before and after filling: %s", counts)
     return table.select(*YELLOW.column_names, "year", "month")
 
 

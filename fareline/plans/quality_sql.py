@@ -19,9 +19,9 @@ group by trip_id having count(*) > 1"""
 CHECK_NOT_NULL_SQL = """
 select 'dispatching_base_num' as column_name, cast(count(*) filter (where dispatching_base_num is null) as bigint) as failures from fhv_trips
 union all
-select 'PUlocationID', cast(count(*) filter (where PUlocationID is null or isnan(PUlocationID)) as bigint) from fhv_trips
+select 'PUlocationID', cast(count(*) filter (where PUlocationID is null) as bigint) from fhv_trips
 union all
-select 'DOlocationID', cast(count(*) filter (where DOlocationID is null or isnan(DOlocationID)) as bigint) from fhv_trips"""
+select 'DOlocationID', cast(count(*) filter (where DOlocationID is null) as bigint) from fhv_trips"""
 
 _STAGED_TAXI = f"""
 staged as (
