@@ -42,12 +42,15 @@ def pagerank(
     damping: float = DAMPING,
     tol: float = 1e-9,
     max_iter: int = 300,
-    check_every: int = 20,
+    checkpoint_every: int = 1,
+    check_every: int = 2,
 ) -> DataFrame:
     """Ranks r with r(v) = (1-d)/N + d * (sum_u r(u) w(u,v)/out(u) + sum_{dangling} r/N); they sum to 1.
 
     Each step references the previous ranks once, so the plan grows linearly
-    between checkpoints. The rank of dangling nodes and the teleport share
+    between checkpoints; ranks are checkpointed every step by default, which
+    keeps every job's plan small (adaptive re-planning cost grows with plan
+    size), and convergence is checked every few steps. The rank of dangling nodes and the teleport share
     are restored together from the step's total: since the ranks sum to 1,
     (1 - sum_v d * inflow(v)) / N is exactly (1-d)/N + d * dangling / N. That
     total is a window over all nodes (one partition of at most N rows).
@@ -75,8 +78,9 @@ def pagerank(
         ranks = flowing.select(
             "location_id", (F.col("x") + (F.lit(1.0) - F.sum("x").over(everything)) / F.lit(n)).alias("rank")
         )
-        if step % check_every == 0 or step == max_iter:
+        if step % checkpoint_every == 0 or step % check_every == 0 or step == max_iter:
             ranks = ranks.checkpoint()
+        if step % check_every == 0 or step == max_iter:
             if previous is not None:
                 delta = (
                     ranks.join(previous.withColumnRenamed("rank", "prev"), "location_id")
