@@ -37,9 +37,14 @@ def write_csv_gzip(
     mode: str = "overwrite",
     partition_by: Sequence[str] = (),
 ) -> str:
-    """Headed gzip CSV files named ``*.csv.gz``; nulls are empty fields; no index column."""
+    """Headed gzip CSV files named ``*.csv.gz``; nulls are empty fields; no index column.
+
+    Partitioned writes rebalance rows by the partition columns first, as
+    ``write_lake_months`` does, so each partition gets few well-sized files.
+    """
+    source = df.hint("rebalance", *partition_by) if partition_by else df
     writer = (
-        df.write.mode(mode)
+        source.write.mode(mode)
         .option("header", True)
         .option("compression", "gzip")
         .option("ignoreLeadingWhiteSpace", False)
@@ -69,11 +74,16 @@ def write_lake_months(df: DataFrame, path: str, partition_by: Sequence[str] = ("
     """Replace exactly the month partitions present in ``df``; other months stay.
 
     Dynamic partition overwrite is set on the writer, which is enough for path
-    writes. Each task writes its own files; a retried job rewrites the same
-    partitions, so a rerun or a restart after a failure never duplicates.
+    writes. Rows are rebalanced by month first: after a shuffle on other keys
+    every task holds every month, and writing directly would leave tasks x
+    months small files; adaptive execution instead cuts each month into
+    advisory-sized partitions (splitting a month that holds a third of all
+    rows). A retried job rewrites the same partitions, so a rerun or a
+    restart after a failure never duplicates.
     """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", "gzip")
         .partitionBy(*partition_by)
