@@ -222,6 +222,15 @@ def monthly_zone_revenue(fact: DataFrame) -> DataFrame:
     )
 
 
+def monthly_zone_revenue_schema() -> str:
+    """The mart's columns and types, as DDL."""
+    sums = ", ".join(f"{name} decimal(38,9)" for name, _ in REVENUE_SUMS)
+    return (
+        f"revenue_zone string, revenue_month timestamp_ntz, service_type string, {sums}, "
+        "total_monthly_trips bigint, avg_montly_passenger_count double, avg_montly_trip_distance decimal(38,9)"
+    )
+
+
 # ---------------------------------------------------------------- plans over a table folder
 
 

@@ -245,9 +245,9 @@ MART_KEYS = ["revenue_zone", "revenue_month", "service_type"]
 _PARTIAL_SUMS = [(name, src) for name, src in models.REVENUE_SUMS]
 
 
-def _staged_stream(spark: SparkSession, tables_dir: str, service: Service) -> DataFrame:
+def _staged_stream(spark: SparkSession, tables_dir: str, service: Service, files_per_batch: int | None = None) -> DataFrame:
     """A taxi table as a stream, deduplicated by key across the whole stream (first arrival kept)."""
-    raw = read_parquet_stream(spark, tables.table_path(tables_dir, service.table), service.schema)
+    raw = read_parquet_stream(spark, tables.table_path(tables_dir, service.table), service.schema, files_per_batch)
     first = raw.filter(F.col("VendorID").isNotNull()).dropDuplicates(list(service.key))
     return models.tag_service(models.stage_taxi_rows(first, service), service.label)
 
@@ -270,65 +270,98 @@ def revenue_partials(batch: DataFrame, dim: DataFrame) -> DataFrame:
     )
 
 
-def mart_from_partials(partials: DataFrame) -> DataFrame:
-    """Mart rows from partial aggregates (any subset of groups)."""
-    agg = partials.groupBy(*MART_KEYS).agg(
+PARTIAL_COLUMNS = [name for name, _ in _PARTIAL_SUMS] + [
+    "total_monthly_trips",
+    "_passenger_sum",
+    "_passenger_n",
+    "_distance_sum",
+    "_distance_n",
+]
+
+
+def _month_key(col: str = "revenue_month"):
+    return F.date_format(col, "yyyy-MM")
+
+
+def upsert_group_totals(batch_partials: DataFrame, state_path: str, batch_id: int, scratch: str) -> None:
+    """Fold one batch's group sums into the stored group totals, rewriting only the months it touches.
+
+    The totals are stored by month (``month_key``) with ``applied_through``,
+    the last batch folded into that month. A batch re-run after a failure
+    skips the months that already hold it, so nothing is counted twice, even
+    when a failure left some months replaced and others not. The new totals
+    of the touched months are written to a scratch folder first, then swapped
+    in with dynamic partition overwrite (Spark cannot overwrite what it is
+    reading in the same job).
+    """
+    spark = batch_partials.sparkSession
+    mine = batch_partials.withColumn("month_key", _month_key())
+    months = [r[0] for r in mine.select("month_key").distinct().collect()]
+    if not months:
+        return
+    parts = [mine.select(*MART_KEYS, "month_key", *PARTIAL_COLUMNS)]
+    if _is_directory(spark, state_path):
+        stored = spark.read.parquet(state_path).filter(F.col("month_key").isin(months))
+        done = [r[0] for r in stored.filter(F.col("applied_through") >= batch_id).select("month_key").distinct().collect()]
+        months = [m for m in months if m not in done]
+        if not months:
+            return
+        parts = [p.filter(F.col("month_key").isin(months)) for p in parts]
+        parts.append(stored.filter(F.col("month_key").isin(months)).select(*MART_KEYS, "month_key", *PARTIAL_COLUMNS))
+    combined = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    totals = combined.groupBy(*MART_KEYS, "month_key").agg(
         *[F.sum(name).cast(MONEY).alias(name) for name, _ in _PARTIAL_SUMS],
-        F.sum("total_monthly_trips").cast("bigint").alias("total_monthly_trips"),
-        F.sum("_passenger_sum").alias("_ps"),
-        F.sum("_passenger_n").alias("_pn"),
-        F.sum("_distance_sum").cast(MONEY).alias("_ds"),
-        F.sum("_distance_n").alias("_dn"),
-    )
-    return agg.select(
-        *MART_KEYS,
-        *[name for name, _ in _PARTIAL_SUMS],
-        "total_monthly_trips",
-        F.when(F.col("_pn") > 0, F.col("_ps") / F.col("_pn")).alias("avg_montly_passenger_count"),
-        F.when(F.col("_dn") > 0, F.round(F.col("_ds") / F.col("_dn").cast("decimal(20,0)"), 9))
-        .cast(MONEY)
-        .alias("avg_montly_trip_distance"),
-    )
+        *[F.sum(c).cast("bigint").alias(c) for c in ("total_monthly_trips", "_passenger_sum", "_passenger_n", "_distance_n")],
+        F.sum("_distance_sum").cast(MONEY).alias("_distance_sum"),
+    ).withColumn("applied_through", F.lit(batch_id).cast("bigint"))
+    next_path = f"{scratch}/batch_id={batch_id}"
+    totals.write.mode("overwrite").partitionBy("month_key").parquet(next_path)
+    write_lake_months(spark.read.parquet(next_path), state_path, ("month_key",))
 
 
-def stream_monthly_revenue_upsert_job(spark: SparkSession, tables_dir: str, paths: StreamPaths) -> DataFrame:
+def stream_monthly_revenue_upsert_job(
+    spark: SparkSession, tables_dir: str, paths: StreamPaths, files_per_batch: int | None = None
+) -> DataFrame:
     """Keep the revenue mart current as green and yellow rows stream in.
 
-    Each batch writes its partial aggregates, then recomputes only the months
-    it touched from all partials and replaces those month partitions of the
-    mart (dynamic partition overwrite). Groups are keyed by zone name, month
-    and service, so no group is ever stored twice.
+    Keys are deduplicated across the whole stream (first arrival kept, in
+    the state store). Each batch is staged and zone-joined like the trip
+    fact, reduced to per-group sums and counts, and folded into the stored
+    group totals of the months it touches; the mart's averages are derived
+    from those totals when read. Groups are keyed by zone name, month and
+    service, so no group is ever stored twice, and each batch costs the size
+    of its own months, not of the history.
     """
     _use_state_store_on_disk(spark)
     dim = bounded_broadcast(models.zone_dimension(tables.read_zones(spark, tables_dir)), ZONE_BROADCAST_MAX_ROWS)
-    streams = [_staged_stream(spark, tables_dir, s) for s in TAXI_SERVICES]
+    streams = [_staged_stream(spark, tables_dir, s, files_per_batch) for s in TAXI_SERVICES]
     stream = streams[0].unionByName(streams[1])
-    partial_dir = f"{paths.root}/partials"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        partial = revenue_partials(batch, dim)
-        write_batch_output(partial, partial_dir, batch_id)
-        mine = spark.read.parquet(f"{partial_dir}/batch_id={batch_id}")
-        months = mine.select("revenue_month").distinct()
-        every = spark.read.parquet(partial_dir)
-        affected = every.join(F.broadcast(months), "revenue_month", "left_semi")
-        write_lake_months(
-            mart_from_partials(affected).withColumn("month_key", F.date_format("revenue_month", "yyyy-MM")),
-            paths.output,
-            ("month_key",),
-        )
+        write_batch_output(revenue_partials(batch, dim), f"{paths.root}/batches", batch_id)
+        mine = spark.read.parquet(f"{paths.root}/batches/batch_id={batch_id}")
+        upsert_group_totals(mine, paths.output, batch_id, f"{paths.root}/next")
 
     run_batches(stream, handle, paths, "revenue_upsert")
     return read_mart(spark, paths.output)
 
 
 def read_mart(spark: SparkSession, path: str) -> DataFrame:
-    cols = (
-        MART_KEYS
-        + [name for name, _ in _PARTIAL_SUMS]
-        + ["total_monthly_trips", "avg_montly_passenger_count", "avg_montly_trip_distance"]
+    """The mart rows from the stored group totals (one row per group)."""
+    if not _is_directory(spark, path):
+        return spark.createDataFrame([], models.monthly_zone_revenue_schema())
+    totals = spark.read.parquet(path)
+    return totals.select(
+        *MART_KEYS,
+        *[name for name, _ in _PARTIAL_SUMS],
+        "total_monthly_trips",
+        F.when(F.col("_passenger_n") > 0, F.col("_passenger_sum") / F.col("_passenger_n")).alias(
+            "avg_montly_passenger_count"
+        ),
+        F.when(F.col("_distance_n") > 0, F.round(F.col("_distance_sum") / F.col("_distance_n").cast("decimal(20,0)"), 9))
+        .cast(MONEY)
+        .alias("avg_montly_trip_distance"),
     )
-    return spark.read.parquet(path).select(*cols)
 
 
 def stream_monthly_revenue_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:

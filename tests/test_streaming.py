@@ -72,6 +72,27 @@ def test_revenue_upsert_equals_mart_on_deduplicated_input(spark, sf_dir):
     assert norm_rows(spark_rows(streamed.select(*batch.columns))) == norm_rows(spark_rows(batch))
 
 
+def test_revenue_upsert_over_many_batches_and_reruns(spark, sf_dir):
+    """Rows arriving over several batches, and a batch folded twice, still give the batch mart."""
+    folder = run_folder(spark, "survivors-many")
+    for service in (GREEN, YELLOW):
+        raw = tables.read_trips(spark, sf_dir, service)
+        kept = models.dedupe_by_key(models.require_vendor(raw), list(service.key))
+        kept.repartition(4).write.parquet(f"{folder}/{service.table}.parquet")
+    tables.read_zones(spark, sf_dir).write.parquet(f"{folder}/taxi_zones.parquet")
+    paths = jobs.StreamPaths(run_folder(spark, "stream-revenue-many"))
+    streamed = jobs.stream_monthly_revenue_upsert_job(spark, folder, paths, files_per_batch=1)
+    batches = spark.read.parquet(f"{paths.root}/batches").select("batch_id").distinct().count()
+    assert batches >= 4
+    batch = models.revenue_plan(spark, folder)
+    expected = norm_rows(spark_rows(batch))
+    assert norm_rows(spark_rows(streamed.select(*batch.columns))) == expected
+    last = spark.read.parquet(f"{paths.root}/batches").agg(F.max("batch_id")).first()[0]
+    again = spark.read.parquet(f"{paths.root}/batches/batch_id={last}")
+    jobs.upsert_group_totals(again, paths.output, last, f"{paths.root}/next")
+    assert norm_rows(spark_rows(jobs.read_mart(spark, paths.output).select(*batch.columns))) == expected
+
+
 def test_revenue_upsert_totals(spark, sf_dir):
     streamed = jobs.stream_monthly_revenue_upsert(spark, sf_dir)
     staged_keys = models.stacked_taxi(
