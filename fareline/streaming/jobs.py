@@ -315,7 +315,7 @@ def upsert_group_totals(batch_partials: DataFrame, state_path: str, batch_id: in
         F.sum("_distance_sum").cast(MONEY).alias("_distance_sum"),
     ).withColumn("applied_through", F.lit(batch_id).cast("bigint"))
     next_path = f"{scratch}/batch_id={batch_id}"
-    totals.write.mode("overwrite").partitionBy("month_key").parquet(next_path)
+    totals.write.mode("overwrite").parquet(next_path)
     write_lake_months(spark.read.parquet(next_path), state_path, ("month_key",))
 
 
