@@ -57,7 +57,7 @@ def merge_into_fact(load: DataFrame, table_path: str, months: list[str]) -> Data
     kept = stored.join(load.select(*FACT_KEY), FACT_KEY, "left_anti")
     merged = kept.unionByName(load)
     staging = f"{run_folder(spark, 'merge_staging')}/months"
-    _write_months(merged, staging)
+    merged.write.mode("overwrite").parquet(staging)
     _write_months(spark.read.parquet(staging), table_path, dynamic=True)
     return read_fact(spark, table_path)
 
