@@ -78,6 +78,7 @@ def test_rename_service_zone(spark):
 
 
 def test_dedupe_keeps_one_row_per_key_whatever_the_partitioning(spark):
+    # Made-up trips for the test: two share a vendor and pickup second.
     rows = [(1.0, "2019-01-01 00:00:00", 10.0), (1.0, "2019-01-01 00:00:00", 5.0), (2.0, "2019-01-01 00:00:00", 7.0)]
     df = spark.createDataFrame(rows, "v double, t string, fare double")
     for parts in (1, 3, 7):
@@ -93,6 +94,7 @@ def test_null_vendor_dropped_or_kept_as_zero_after_coercion(spark):
 
 
 def test_known_zones_and_orphans(spark):
+    # Made-up zones and trips for the test.
     zones = spark.createDataFrame(
         [(1, "Manhattan", "A"), (264, "Unknown", "NV"), (265, "Unknown", "NA")], "LocationID long, Borough string, Zone string"
     )
@@ -103,6 +105,7 @@ def test_known_zones_and_orphans(spark):
 
 
 def test_fhv_join_fans_out(spark):
+    # Made-up pickups and bases for the test.
     taxi = spark.createDataFrame([(7, dt.datetime(2019, 1, 1, 8))], "pickup_location_id long, pickup_datetime timestamp_ntz")
     fhv = spark.createDataFrame(
         [(7, dt.datetime(2019, 1, 1, 8), "B1"), (7, dt.datetime(2019, 1, 1, 8), "B2"), (8, dt.datetime(2019, 1, 1, 8), "B3")],
@@ -112,6 +115,7 @@ def test_fhv_join_fans_out(spark):
 
 
 def test_shared_zone_names_merge_in_the_mart(spark):
+    # Made-up fact rows for the test: two trips in zones sharing one name.
     fact = spark.createDataFrame(
         [("a", "Zone 56", dt.datetime(2019, 3, 2), "Green", Decimal("1.5")), ("b", "Zone 56", dt.datetime(2019, 3, 9), "Green", Decimal("2.5"))],
         "trip_id string, pickup_zone string, pickup_datetime timestamp_ntz, service_type string, total_amount decimal(38,9)",

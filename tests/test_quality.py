@@ -36,6 +36,7 @@ def test_against_sql_odd_rows(spark, odd_dir, duck_odd, query, sql):
 
 
 def test_checks_fail_on_planted_defects(spark):
+    # Made-up rows for the test with a repeated id, an orphan zone and nulls.
     df = spark.createDataFrame([(1, 5), (1, 7), (2, None), (None, 0)], "id int, zone int")
     parent = spark.createDataFrame([(5,), (6,)], "LocationID int")
     assert {tuple(r) for r in check_unique(df, "id").collect()} == {(1, 2)}
