@@ -380,19 +380,29 @@ def stream_ingest_yellow_files(
     ``landing_dir`` holds the lines of each batch file (source_file, line_no,
     line), one folder ``source_file=<name>`` per file. The file source records
     every processed file in the checkpoint, so a file is never taken twice and
-    a rerun without new files adds nothing. Each batch's rows go to the lake
+    a rerun without new files adds nothing; the names each batch took are
+    recorded too, so a batch file delivered again under a name already
+    processed is skipped. Each batch's rows go to the lake
     under ``ingest_batch=<id>/year=/month=``, replaced if the batch is re-run.
     """
     schema = StructType.fromDDL("line_no bigint, line string, source_file string")
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir)
     yellow_only = stream.filter(F.col("source_file").startswith(f"{YELLOW.name}_tripdata_"))
 
+    processed = f"{lake_root}/_processed_files"
+
     def handle(batch: DataFrame, batch_id: int) -> None:
+        lines = batch
+        if _is_directory(spark, processed):
+            # Names taken by earlier batches are skipped, even if a file arrives again.
+            seen = spark.read.parquet(processed).filter(F.col("batch_id") < batch_id).select("source_file").distinct()
+            lines = lines.join(bounded_broadcast(seen, csv_lines.MAX_BROADCAST_FILES), "source_file", "left_anti")
         parsed = csv_lines.parse_fields(
-            csv_lines.with_fields(csv_lines.unique_lines(batch), broadcast_headers=False), YELLOW
+            csv_lines.with_fields(csv_lines.unique_lines(lines), broadcast_headers=False), YELLOW
         )
         write_lake_months(csv_lines.good_rows(parsed, YELLOW), f"{lake_root}/{YELLOW.name}/ingest_batch={batch_id}")
         csv_lines.bad_lines(parsed).write.mode("overwrite").parquet(f"{lake_root}/_quarantine/batch_id={batch_id}")
+        lines.select("source_file").distinct().write.mode("overwrite").parquet(f"{processed}/batch_id={batch_id}")
 
     run_batches(yellow_only, handle, paths, "ingest_files")
     lake = f"{lake_root}/{YELLOW.name}"
