@@ -290,16 +290,25 @@ def lake_to_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- database and file conversions
 
 
-def ingest_to_database(df: DataFrame, url: str, table: str, batch_size: int = 100_000, properties: dict | None = None) -> dict[str, int]:
-    """Drop zero-passenger trips (nulls kept) and recreate a database table with every remaining row.
+def rows_for_database(df: DataFrame) -> tuple[DataFrame, Observation, Observation]:
+    """Trips without zero passengers (nulls kept), observing zero counts before and after the filter.
 
-    Each partition inserts its rows in batches over its own connection; zero
-    passenger counts before and after the filter are observed in the same job.
+    The observations fill in when the returned frame is written.
     """
     before = Observation("zero_before")
     after = Observation("zero_after")
     observed = df.observe(before, F.count_if(F.col("passenger_count") == 0).alias("zero"))
     kept = drop_zero_passengers(observed).observe(after, F.count_if(F.col("passenger_count") == 0).alias("zero"))
+    return kept, before, after
+
+
+def ingest_to_database(df: DataFrame, url: str, table: str, batch_size: int = 100_000, properties: dict | None = None) -> dict[str, int]:
+    """Drop zero-passenger trips (nulls kept) and recreate a database table with every remaining row.
+
+    Each partition inserts its rows in batches over its own connection; zero
+    passenger counts before and after the filter are observed in the same job.
+    """
+    kept, before, after = rows_for_database(df)
     write_jdbc(kept, url, table, mode="overwrite", batch_size=batch_size, properties=properties)
     return {"zero_before": int(before.get.get("zero", 0)), "zero_after": int(after.get.get("zero", 0))}
 

@@ -87,3 +87,12 @@ def test_lake_to_warehouse_reload_is_stable(spark, sf_dir):
     t2, _ = ingest.lake_to_warehouse_load(lake.filter((F.col("year") == 2019) & (F.col("month") == 1)), "wh_reload_test", path)
     assert t2.count() == n1
     assert counts["missing_after"] == 0
+
+
+def test_rows_for_database_drop_zero_passengers_only(spark, sf_dir):
+    raw = ingest.tables.read_yellow(spark, sf_dir)
+    kept, before, after = ingest.rows_for_database(raw)
+    kept.write.format("noop").mode("overwrite").save()
+    zeros = raw.filter(F.col("passenger_count") == 0).count()
+    assert before.get["zero"] == zeros and after.get["zero"] == 0
+    assert kept.count() == raw.count() - zeros
