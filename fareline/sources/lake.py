@@ -10,6 +10,7 @@ groups of equal physical schema, cast to the target types and unioned by name.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,14 +54,17 @@ def conform(df: DataFrame, target: StructType) -> DataFrame:
 def read_drifted(spark: SparkSession, paths: Sequence[str], target: StructType) -> DataFrame:
     """Read Parquet paths whose column types differ between paths into one table of ``target`` types.
 
-    Paths are grouped by their physical schema (one footer read each); every
-    group becomes one scan, cast to the target, and the groups are unioned.
+    Paths are grouped by their physical schema (one footer read each, issued
+    concurrently); every group becomes one scan, cast to the target, and the
+    groups are unioned.
     No row is lost to a type difference.
     """
     groups: dict[str, list[str]] = {}
     schemas: dict[str, StructType] = {}
-    for p in paths:
-        schema = spark.read.parquet(p).schema
+    # Footer reads are metadata I/O, so they are issued concurrently.
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        found = list(pool.map(lambda p: spark.read.parquet(p).schema, paths))
+    for p, schema in zip(paths, found):
         key = schema.json()
         groups.setdefault(key, []).append(p)
         schemas[key] = schema
