@@ -1,0 +1,14 @@
+"""Intermediate tables in the session's shared folder, where a lost executor cannot take them."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from fareline.session import run_folder
+
+
+def saved(table: DataFrame, label: str) -> DataFrame:
+    """``table`` written as Parquet to a new folder and read back, so later steps never recompute it."""
+    path = run_folder(table.sparkSession, label)
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
