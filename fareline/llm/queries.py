@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fareline.llm.mixing import mix_sources
 from fareline.llm.near_duplicates import near_duplicates
+from fareline.llm.quality import score_quality
 from fareline.llm.token_counts import token_report
 
 BYTE_BPE = "byte_bpe_50k.json"
@@ -30,3 +31,8 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The words that a mix with source weights 5, 2, 1, repeating, takes of every document."""
     mix = mix_sources(_table(spark, tables_dir, "documents"), SOURCE_WEIGHTS)
     return mix.select("doc_id", "size", "source_size", "target", "taken", "source", "times")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The learned quality score of every document."""
+    return score_quality(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
