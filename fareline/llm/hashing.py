@@ -38,24 +38,35 @@ def chunks(bounds: np.ndarray, limit: int = _CHUNK_BYTES) -> Iterator[tuple[int,
         first = last
 
 
-def word_hashes(column: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
-    """A hash for each word of each text, and each text's bounds among the words.
+def _members(*ranges: tuple[int, int]) -> np.ndarray:
+    table = np.zeros(256, bool)
+    for first, last in ranges:
+        table[first : last + 1] = True
+    return table
 
-    Words are runs of characters other than ASCII white space. ``lower`` folds
-    A-Z to a-z first.
+
+# Bytes inside words: all but ASCII white space, or only ASCII letters and digits and all other characters.
+WORDS = ~_members((9, 13), (32, 32))
+PLAIN_WORDS = _members((48, 57), (65, 90), (97, 122), (128, 255))
+
+
+def word_hashes(column: pa.Array, members: np.ndarray = WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """A hash for each word of each text, A-Z folded to a-z, and each text's bounds among the words.
+
+    Words are runs of the bytes in ``members``.
     """
     data, bounds = text_bytes(column)
     hashes, counts = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
     for first, last in chunks(bounds):
         part, cut = data[bounds[first] : bounds[last]], bounds[first : last + 1] - bounds[first]
-        found, starts = _words_of(part, cut, lower)
+        found, starts = _words_of(part, cut, members)
         hashes.append(found)
         counts.append(np.diff(np.searchsorted(starts, cut)))
     return np.concatenate(hashes), np.cumsum(np.concatenate(counts))
 
 
-def _words_of(data: np.ndarray, cut: np.ndarray, lower: bool) -> tuple[np.ndarray, np.ndarray]:
-    inside = (data != 32) & ((data < 9) | (data > 13))
+def _words_of(data: np.ndarray, cut: np.ndarray, members: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    inside = members[data]
     if not inside.any():
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
     begins = inside.copy()
@@ -63,8 +74,7 @@ def _words_of(data: np.ndarray, cut: np.ndarray, lower: bool) -> tuple[np.ndarra
     rims = cut[:-1][cut[:-1] < len(data)]
     begins[rims] = inside[rims]
     starts = np.flatnonzero(begins)
-    if lower:
-        data = np.where((data >= 65) & (data <= 90), data + 32, data).astype(np.uint8)
+    data = np.where((data >= 65) & (data <= 90), data + 32, data)
     place = np.zeros(len(data), np.int64)  # within the word; white space before the first word stays 0
     place[starts[0] :] = np.arange(starts[0], len(data)) - np.repeat(starts, np.diff(np.append(starts, len(data))))
     powers = np.ones(int(place.max()) + 1, np.uint64)

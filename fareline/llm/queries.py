@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fareline.llm.line_rules import line_report
 from fareline.llm.mixing import mix_sources
 from fareline.llm.near_duplicates import near_duplicates
 from fareline.llm.quality import score_quality
@@ -36,3 +37,8 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The learned quality score of every document."""
     return score_quality(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def document_line_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word, symbol and repetition counts of every document, and whether line cleaning keeps it."""
+    return line_report(_table(spark, tables_dir, "documents"))
