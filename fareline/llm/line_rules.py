@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,10 +16,17 @@ A_WORD = r"[^\x20\x09-\x0D]"
 SENTENCE_END = r"[\p{L}\p{N})\]\"'’”»][.!?:;…。！？][\"'’”»)\]]*(?=[\x20\x09-\x0D]|$)|[。！？]"
 SHOUTED = r"!!(?=[\x20\x09-\x0D]|$)"
 NAVIGATION = r"(?i)^\W*(home|menu|log ?in|sign (in|up)|search|next|previous|back to top|share|read more|skip to content)\W*$"
-BOILERPLATE = (
-    r"(?i)(all rights reserved|licensed under|copyright (©|\(c\)|[12][0-9]{3})|terms (of|and) (use|service|conditions)"
-    r"|privacy policy|uses? cookies|enable javascript|subscribe to our)"
-)
+# Phrases of legal and site notices, in lower case.
+BOILERPLATE = [
+    "all rights reserved",
+    "licensed under",
+    "privacy policy",
+    "terms of use",
+    "terms of service",
+    "terms and conditions",
+    "uses cookies",
+    "enable javascript",
+]
 
 
 def is_prose(line: Column) -> Column:
@@ -28,11 +38,12 @@ def is_prose(line: Column) -> Column:
     """
     n_words = F.regexp_count(line, F.lit(A_WORD + "+"))
     marks = F.regexp_count(line, F.lit(f"{SYMBOLS}+|{SHOUTED}"))
+    notice = F.lower(line)
     return (
         line.rlike(SENTENCE_END)
-        & (marks * 5 <= n_words)
+        & (~line.rlike(f"{SYMBOLS}|!!") | (marks * 5 <= n_words))
         & ~line.rlike(NAVIGATION)
-        & ~line.rlike(BOILERPLATE)
+        & ~let(notice, lambda text: reduce(or_, (text.contains(phrase) for phrase in BOILERPLATE)))
     )
 
 
@@ -44,11 +55,16 @@ def repeated_words(found: Column) -> Column:
     """
 
     def count(w: Column) -> Column:
-        bits = F.length(F.bin(F.size(w)))
+        hashes = F.transform(
+            F.sequence(F.lit(0), F.size(w) - 3), lambda i: F.xxhash64(F.get(w, i), F.get(w, i + 1), F.get(w, i + 2))
+        )
+        return F.when(F.size(w) < 4, F.lit(0).cast("long")).otherwise(let(hashes, in_repeated))
+
+    def in_repeated(hashes: Column) -> Column:
+        bits = F.length(F.bin(F.size(hashes)))
         mask = F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1
 
-        def numbered(i: Column) -> Column:
-            hashed = F.xxhash64(F.get(w, i), F.get(w, i + 1), F.get(w, i + 2))
+        def numbered(hashed: Column, i: Column) -> Column:
             return F.call_function("shiftleft", hashed, bits).bitwiseOR(i.cast("long"))
 
         def places(ordered: Column) -> Column:
@@ -66,8 +82,9 @@ def repeated_words(found: Column) -> Column:
             reach = F.transform(at, lambda p, i: F.least(F.coalesce(F.get(at, i + 1) - p, F.lit(3)), F.lit(3)))
             return F.aggregate(reach, F.lit(0).cast("long"), lambda total, n: total + n)
 
-        windows = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(w) - 3), numbered))
-        return F.when(F.size(w) < 4, F.lit(0).cast("long")).otherwise(let(let(windows, places), covered))
+        windows = F.sort_array(F.transform(hashes, numbered))
+        none = F.size(F.array_distinct(hashes)) == F.size(hashes)
+        return F.when(none, F.lit(0).cast("long")).otherwise(let(let(windows, places), covered))
 
     return let(found, count)
 
