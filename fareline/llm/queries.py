@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fareline.llm.decontamination import leaked_items
 from fareline.llm.line_rules import line_report
 from fareline.llm.mixing import mix_sources
 from fareline.llm.near_duplicates import near_duplicates
@@ -42,3 +43,8 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_line_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word, symbol and repetition counts of every document, and whether line cleaning keeps it."""
     return line_report(_table(spark, tables_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item and how much of it is covered."""
+    return leaked_items(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
