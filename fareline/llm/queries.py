@@ -10,8 +10,11 @@ from fareline.llm.mixing import mix_sources
 from fareline.llm.near_duplicates import near_duplicates
 from fareline.llm.quality import score_quality
 from fareline.llm.token_counts import token_report
+from fareline.llm.token_files import token_checksums, write_token_files
+from fareline.session import run_folder
 
 BYTE_BPE = "byte_bpe_50k.json"
+END_ID = 2
 SOURCE_WEIGHTS = [5, 2, 1]
 
 
@@ -48,3 +51,10 @@ def document_line_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document that holds a benchmark item, with the item and how much of it is covered."""
     return leaked_items(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def document_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's ids written to compressed token files, as read back from them."""
+    path = run_folder(spark, "token-files")
+    write_token_files(_table(spark, tables_dir, "documents"), path, BYTE_BPE, END_ID)
+    return token_checksums(spark, path)

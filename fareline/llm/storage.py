@@ -10,5 +10,5 @@ from fareline.session import run_folder
 def saved(table: DataFrame, label: str) -> DataFrame:
     """``table`` written as Parquet to a new folder and read back, so later steps never recompute it."""
     path = run_folder(table.sparkSession, label)
-    table.write.parquet(path)
+    table.write.option("compression", "zstd").parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
