@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fareline.llm.decontamination import leaked_items
+from fareline.llm.fuzzy_lines import line_repeats_by_document
 from fareline.llm.line_rules import line_report
 from fareline.llm.mixing import mix_sources
 from fareline.llm.near_duplicates import near_duplicates
+from fareline.llm.perspectives import rotate_perspectives
 from fareline.llm.quality import score_quality
 from fareline.llm.token_counts import token_report
 from fareline.llm.token_files import token_checksums, write_token_files
@@ -58,3 +60,13 @@ def document_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = run_folder(spark, "token-files")
     write_token_files(_table(spark, tables_dir, "documents"), path, BYTE_BPE, END_ID)
     return token_checksums(spark, path)
+
+
+def repeated_line_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lines of every document that repeat a line kept elsewhere, exactly or nearly."""
+    return line_repeats_by_document(_table(spark, tables_dir, "documents"))
+
+
+def dialogue_perspectives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every conversation rendered from each participant's side, with the spans to learn from."""
+    return rotate_perspectives(_table(spark, tables_dir, "conversations"))
