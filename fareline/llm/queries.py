@@ -9,6 +9,7 @@ from fareline.llm.fuzzy_lines import line_repeats_by_document
 from fareline.llm.line_rules import line_report
 from fareline.llm.mixing import mix_sources
 from fareline.llm.near_duplicates import near_duplicates
+from fareline.llm.personal_data import personal_data_report
 from fareline.llm.perspectives import rotate_perspectives
 from fareline.llm.quality import score_quality
 from fareline.llm.token_counts import token_report
@@ -70,3 +71,8 @@ def repeated_line_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dialogue_perspectives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every conversation rendered from each participant's side, with the spans to learn from."""
     return rotate_perspectives(_table(spark, tables_dir, "conversations"))
+
+
+def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The personal data found in every document."""
+    return personal_data_report(_table(spark, tables_dir, "documents"))
