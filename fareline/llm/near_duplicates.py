@@ -221,3 +221,9 @@ def _links(source: DataFrame, classes: DataFrame, pairs: DataFrame, width: int,
     return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(
         lambda batches: _confirmed(batches, percent), "a binary, b binary"
     )
+
+
+def without_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` with one document of each group; doc_id must be unique."""
+    dropped = near_duplicates(docs, shingle_words, percent).filter("not kept").select(F.col("doc_id").alias("_dropped"))
+    return docs.join(dropped, F.col("doc_id") == F.col("_dropped"), "left_anti")

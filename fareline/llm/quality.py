@@ -51,6 +51,26 @@ def fit_quality(features: DataFrame, labels: DataFrame, max_examples: int = MAX_
     return AdditiveModel.fit(x, rows["quality"].to_numpy().astype(float))
 
 
+def _all_features(docs: DataFrame) -> DataFrame:
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    schema = f"doc_id {id_type}, features array<float>"
+    return saved(docs.select("doc_id", "text").mapInArrow(_features, schema), "features")
+
+
+def good_documents(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> DataFrame:
+    """The rows of ``docs`` that score 0.5 or more, unchanged.
+
+    Texts are scored where they are read a second time, which costs less than a join.
+    """
+    model = fit_quality(_all_features(docs), labels, max_examples)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(model.predict(text_features(batch["text"])) >= 0.5))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def score_quality(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> DataFrame:
     """Per document: ``doc_id``, ``held_out``, ``score`` (0 to 1, higher is better) and ``predicted``.
 
@@ -58,9 +78,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EX
     features of an empty one. Without usable labels every score is 0.5.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    features = saved(
-        docs.select("doc_id", "text").mapInArrow(_features, f"doc_id {id_type}, features array<float>"), "features"
-    )
+    features = _all_features(docs)
     model = fit_quality(features, labels, max_examples)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
