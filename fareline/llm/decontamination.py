@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareline.llm.hashing import PLAIN_WORDS, chunks, text_bytes, window_hashes, word_hashes
+from fareline.llm.hashing import PLAIN_WORDS, small_batches, window_hashes, word_hashes
 
 SEED_WORDS = 5
 MIN_COVERAGE = 0.6
@@ -86,25 +86,22 @@ def tiled_words(text_at: np.ndarray, item_at: np.ndarray, seed_words: int) -> in
 
 
 def _leaks(batches: Iterator[pa.RecordBatch], block: Benchmark, seed_words: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found: list[tuple] = []
-        sizes = text_bytes(batch["text"])[1]
-        for first, last in chunks(sizes, 1 << 22):
-            seeds, ends = window_hashes(*word_hashes(batch["text"].slice(first, last - first), PLAIN_WORDS), seed_words)
-            at, hit = block.hits(seeds)
-            if not len(at):
-                continue
-            doc, item = np.searchsorted(ends, at, "right") - 1, block.owner[hit]
-            order = np.lexsort((item, doc))
-            pair = doc[order] * len(block.ids) + item[order]
-            for rows in np.split(order, np.flatnonzero(np.diff(pair)) + 1):
-                d, i = int(doc[rows[0]]), int(item[rows[0]])
-                covered = tiled_words(at[rows] - ends[d], block.place[hit[rows]], seed_words)
-                found.append((batch["doc_id"][first + d].as_py(), block.ids[i], covered, int(np.diff(block.bounds)[i])))
+    for batch in small_batches(batches):
+        seeds, ends = window_hashes(*word_hashes(batch["text"], PLAIN_WORDS), seed_words)
+        at, hit = block.hits(seeds)
+        if not len(at):
+            continue
+        doc, item = np.searchsorted(ends, at, "right") - 1, block.owner[hit]
+        order = np.lexsort((item, doc))
+        pair = doc[order] * len(block.ids) + item[order]
+        found = []
+        for rows in np.split(order, np.flatnonzero(np.diff(pair)) + 1):
+            d, i = int(doc[rows[0]]), int(item[rows[0]])
+            covered = tiled_words(at[rows] - ends[d], block.place[hit[rows]], seed_words)
+            found.append((batch["doc_id"][d].as_py(), block.ids[i], covered, int(np.diff(block.bounds)[i])))
         types = [batch["doc_id"].type, block.id_type, pa.int64(), pa.int64()]
-        columns = zip(*found, strict=True) if found else [[]] * 4
         yield pa.RecordBatch.from_arrays(
-            [pa.array(c, t) for c, t in zip(columns, types, strict=True)],
+            [pa.array(c, t) for c, t in zip(zip(*found, strict=True), types, strict=True)],
             ["doc_id", "item_id", "covered_words", "item_words"],
         )
 

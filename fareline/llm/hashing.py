@@ -38,6 +38,14 @@ def chunks(bounds: np.ndarray, limit: int = _CHUNK_BYTES) -> Iterator[tuple[int,
         first = last
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], limit: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``limit`` bytes of ``text``, to bound what a worker holds."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy()
+        for first, last in chunks(np.cumsum(np.concatenate(([0], sizes)), dtype=np.int64), limit):
+            yield batch.slice(first, last - first)
+
+
 def _members(*ranges: tuple[int, int]) -> np.ndarray:
     table = np.zeros(256, bool)
     for first, last in ranges:

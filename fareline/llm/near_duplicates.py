@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareline.llm.components import connected_components
-from fareline.llm.hashing import chunks, mix, window_hashes, word_hashes
+from fareline.llm.hashing import mix, small_batches, window_hashes, word_hashes
 from fareline.llm.storage import saved
 
 BANDS, ROWS = 28, 4
@@ -68,33 +68,30 @@ def sketch(shingles: np.ndarray, bounds: np.ndarray, bins: int = BINS) -> np.nda
 
 def _signatures(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """Per document: size of its set, its class, sketch (a byte per coordinate) and band values."""
-    for batch in batches:
-        sizes = np.concatenate(([0], np.cumsum(np.array(batch["n_bytes"].to_pylist(), np.int64))))
-        for first, last in chunks(sizes, 1 << 22):
-            part = batch.slice(first, last - first)
-            sets, bounds = shingle_sets(part["text"], width)
-            count = np.diff(bounds)
-            full = np.flatnonzero(count)
-            rows = sketch(sets, np.concatenate(([0], np.cumsum(count[full]))))
-            bands = np.zeros((len(full), BANDS), np.uint64)
-            for row in range(ROWS):
-                bands = mix(bands + rows[:, row::ROWS])
-            classes: list = [None] * len(part)
-            sketches, values = list(classes), list(classes)
-            for k, i in enumerate(full):
-                classes[i] = blake2b(sets[bounds[i] : bounds[i + 1]].tobytes(), digest_size=16).digest()
-                sketches[i] = mix(rows[k]).astype(np.uint8).tobytes()
-                values[i] = bands[k].view(np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    part["doc_id"],
-                    pa.array(count, pa.int64()),
-                    pa.array(classes, pa.binary()),
-                    pa.array(sketches, pa.binary()),
-                    pa.array(values, pa.list_(pa.int64())),
-                ],
-                ["doc_id", "n_shingles", "class", "sketch", "bands"],
-            )
+    for part in small_batches(batches):
+        sets, bounds = shingle_sets(part["text"], width)
+        count = np.diff(bounds)
+        full = np.flatnonzero(count)
+        rows = sketch(sets, np.concatenate(([0], np.cumsum(count[full]))))
+        bands = np.zeros((len(full), BANDS), np.uint64)
+        for row in range(ROWS):
+            bands = mix(bands + rows[:, row::ROWS])
+        classes: list = [None] * len(part)
+        sketches, values = list(classes), list(classes)
+        for k, i in enumerate(full):
+            classes[i] = blake2b(sets[bounds[i] : bounds[i + 1]].tobytes(), digest_size=16).digest()
+            sketches[i] = mix(rows[k]).astype(np.uint8).tobytes()
+            values[i] = bands[k].view(np.int64)
+        yield pa.RecordBatch.from_arrays(
+            [
+                part["doc_id"],
+                pa.array(count, pa.int64()),
+                pa.array(classes, pa.binary()),
+                pa.array(sketches, pa.binary()),
+                pa.array(values, pa.list_(pa.int64())),
+            ],
+            ["doc_id", "n_shingles", "class", "sketch", "bands"],
+        )
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
@@ -116,7 +113,7 @@ def _neighbours(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.Re
 
 
 def _texts_to_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches):
         sets, bounds = shingle_sets(batch["text"], width)
         packed = [sets[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
         classes = [blake2b(p, digest_size=16).digest() for p in packed]
@@ -150,7 +147,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     source = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
     signatures = saved(
-        source.withColumn("n_bytes", F.octet_length("text")).mapInArrow(
+        source.mapInArrow(
             lambda batches: _signatures(batches, shingle_words),
             f"doc_id {id_type}, n_shingles long, class binary, sketch binary, bands array<long>",
         ),

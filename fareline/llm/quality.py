@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareline.llm.additive_model import AdditiveModel
+from fareline.llm.hashing import small_batches
 from fareline.llm.storage import saved
 from fareline.llm.text_features import FEATURES, text_features
 
@@ -22,7 +23,7 @@ def held_out(doc_id: Column) -> Column:
 
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches):
         values = pa.array(text_features(batch["text"]).astype(np.float32).ravel())
         yield pa.RecordBatch.from_arrays(
             [batch["doc_id"], pa.FixedSizeListArray.from_arrays(values, len(FEATURES)).cast(pa.list_(pa.float32()))],
@@ -65,7 +66,7 @@ def good_documents(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_E
     model = fit_quality(_all_features(docs), labels, max_examples)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             yield batch.filter(pa.array(model.predict(text_features(batch["text"])) >= 0.5))
 
     return docs.mapInArrow(keep, docs.schema)

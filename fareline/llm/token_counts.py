@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from fareline.llm.hashing import small_batches
 from fareline.llm.tokenizer import UnitEncoder, balanced, tokenizer_path
 
 _COUNTERS: dict[str, object] = {}
@@ -29,7 +30,7 @@ def counter(path: str):
     return _COUNTERS[path]
 
 
-def count_tokens(docs: DataFrame, tokenizer_file: str, text_col: str = "text", out_col: str = "n_tokens") -> DataFrame:
+def count_tokens(docs: DataFrame, tokenizer_file: str, out_col: str = "n_tokens") -> DataFrame:
     """The rows of ``docs`` with the token count of each text in ``out_col``.
 
     Counts leave out begin, end and other added tokens; a special token's string
@@ -39,12 +40,11 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, text_col: str = "text", o
     """
     kept = docs.drop(out_col)
     schema = StructType([*kept.schema.fields, StructField(out_col, LongType())])
-    at = kept.columns.index(text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         count = counter(tokenizer_path(tokenizer_file))
-        for batch in batches:
-            texts = [t or "" for t in batch.column(at).to_pylist()]
+        for batch in small_batches(batches):
+            texts = [t or "" for t in batch["text"].to_pylist()]
             counts = pa.array(count(texts), pa.int64())
             yield pa.RecordBatch.from_arrays([*batch.columns, counts], [*batch.schema.names, out_col])
 

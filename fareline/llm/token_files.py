@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fareline.llm.hashing import small_batches
 from fareline.llm.huffman import BLOCK, Codebook, code_lengths
 from fareline.llm.storage import saved
 from fareline.llm.tokenizer import UnitEncoder, tokenizer_path
@@ -35,7 +36,7 @@ def _id_encoder(path: str) -> UnitEncoder:
 def _tokenized(batches: Iterator[pa.RecordBatch], tokenizer_file: str, end_id: int) -> Iterator[pa.RecordBatch]:
     encoder = _id_encoder(tokenizer_path(tokenizer_file))
     end = np.array([end_id], "<u4").tobytes()
-    for batch in batches:
+    for batch in small_batches(batches):
         ids = [code + end for code in encoder.encode([t or "" for t in batch["text"].to_pylist()])]
         yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(ids, pa.binary())], ["doc_id", "ids"])
 

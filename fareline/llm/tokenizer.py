@@ -18,7 +18,7 @@ _UNITS = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 _BARE = "\0"
 
 BATCH_BYTES = 1 << 18
-CACHE_BYTES = 1 << 25
+CACHE_BYTES = 10 << 20
 
 
 def tokenizer_path(name: str) -> str:
