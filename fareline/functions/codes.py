@@ -39,11 +39,11 @@ def _col(c: str | Column) -> Column:
 
 
 def cast_integer(c: str | Column) -> Column:
-    """Integer code from a double, rounded half away from zero.
+    """Integer code from a double, rounded half away from zero; NaN gives null.
 
     A bare cast truncates, so 2.5 would give 2; rounding first gives 3.
     """
-    return F.round(_col(c)).cast("bigint")
+    return F.round(_col(c)).try_cast("bigint")
 
 
 def cast_numeric(c: str | Column) -> Column:
@@ -72,14 +72,17 @@ def cast_timestamp(c: str | Column) -> Column:
 
 
 def parse_timestamp(c: str | Column) -> Column:
-    """Wall-clock timestamp from 'YYYY-MM-DD HH:MM:SS' text; invalid text gives null."""
-    return F.try_to_timestamp(_col(c), F.lit(TIMESTAMP_TEXT)).cast("timestamp_ntz")
+    """Wall-clock timestamp from 'YYYY-MM-DD HH:MM:SS' text; invalid text gives null.
+
+    The session's time zone plays no part, so no hour is lost or moved by daylight saving.
+    """
+    col = _col(c)
+    return F.when(col.rlike(TIMESTAMP_PATTERN), col.try_cast("timestamp_ntz"))
 
 
 def is_valid_timestamp_text(c: str | Column) -> Column:
     """True when the text has the timestamp shape and names a real instant."""
-    col = _col(c)
-    return col.rlike(TIMESTAMP_PATTERN) & F.try_to_timestamp(col, F.lit(TIMESTAMP_TEXT)).isNotNull()
+    return parse_timestamp(c).isNotNull()
 
 
 def payment_description(c: str | Column) -> Column:
@@ -100,7 +103,7 @@ def surrogate_key(*fields: str | Column) -> Column:
 def trip_key(vendor: str | Column, pickup: str | Column) -> Column:
     """Trip id: MD5 of '<vendor as integer>-<pickup YYYY-MM-DD HH:MM:SS>+00'."""
     vendor_text = cast_integer(vendor).cast("string")
-    pickup_text = F.concat(F.date_format(_col(pickup), TIMESTAMP_TEXT), F.lit("+00"))
+    pickup_text = F.concat(cast_timestamp(pickup).cast("string").substr(1, 19), F.lit("+00"))
     return surrogate_key(vendor_text, pickup_text)
 
 

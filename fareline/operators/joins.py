@@ -5,19 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The zone dimension is broadcast only while it stays under this many rows;
-# the lookup has 265 and does not grow with the trips.
-ZONE_BROADCAST_MAX_ROWS = 100_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast hint for a side proven small by counting it; else leave it to a shuffle join.
-
-    The count is one cheap job over a small dimension. Above the bound the
-    planner (with adaptive execution) chooses a sort-merge or shuffled hash join.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
-
 
 def join_zones(
     trips: DataFrame,
@@ -25,20 +12,15 @@ def join_zones(
     pickup_col: str = "pickup_location_id",
     dropoff_col: str = "dropoff_location_id",
     how: str = "inner",
-    zones_bounded: bool = False,
 ) -> DataFrame:
-    """Attach Borough and Zone of both ends as pickup_/dropoff_ borough and zone.
-
-    ``zones_bounded`` says the caller already proved the dimension small.
-    """
+    """Attach Borough and Zone of both ends as pickup_/dropoff_ borough and zone."""
     z = zones.select("LocationID", "Borough", "Zone")
-    side = F.broadcast(z) if zones_bounded else bounded_broadcast(z, ZONE_BROADCAST_MAX_ROWS)
-    pu = side.select(
+    pu = z.select(
         F.col("LocationID").alias("_pu_id"),
         F.col("Borough").alias("pickup_borough"),
         F.col("Zone").alias("pickup_zone"),
     )
-    do = side.select(
+    do = z.select(
         F.col("LocationID").alias("_do_id"),
         F.col("Borough").alias("dropoff_borough"),
         F.col("Zone").alias("dropoff_zone"),

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareline.functions.codes import is_missing
-from fareline.operators.joins import bounded_broadcast
 
 def check_unique(df: DataFrame, column: str, count_name: str = "n_records") -> DataFrame:
     """One row per non-null value found in more than one row, with its row count."""
@@ -38,10 +37,9 @@ def null_counts(df: DataFrame, columns: Sequence[str], nan_is_missing: bool = Fa
     return df.agg(*aggs).selectExpr(f"stack({len(columns)}, {pairs}) as (column_name, failures)")
 
 
-def parent_keys(parent: DataFrame, parent_column: str, max_parent_rows: int = 1_000_000) -> DataFrame:
-    """Distinct parent keys as ``_parent_key``, broadcast when proven small."""
-    keys = parent.select(F.col(parent_column).alias("_parent_key")).distinct()
-    return bounded_broadcast(keys, max_parent_rows)
+def parent_keys(parent: DataFrame, parent_column: str) -> DataFrame:
+    """Distinct parent keys as ``_parent_key``."""
+    return parent.select(F.col(parent_column).alias("_parent_key")).distinct()
 
 
 def check_relationships(
@@ -80,8 +78,3 @@ def check_accepted_values(df: DataFrame, column: str, values: Sequence, group_co
         .groupBy(*group_cols, column)
         .agg(F.count(F.lit(1)).alias("failures"))
     )
-
-
-def grade(failures: int, severity: str) -> str:
-    """'pass' without failures, otherwise the test's severity."""
-    return "pass" if failures == 0 else severity

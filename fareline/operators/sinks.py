@@ -8,9 +8,10 @@ says it replaces.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 # CSV timestamps keep microseconds; Spark's default text cuts them to milliseconds.
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
@@ -52,8 +53,8 @@ def write_csv_gzip(
         .option("timestampNTZFormat", CSV_TIMESTAMP_FORMAT)
         .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
     )
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
+    if partition_by:  # an overwrite replaces the partitions that have rows, whatever the session's mode
+        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
     writer.csv(path)
     return path
 
@@ -92,6 +93,23 @@ def write_lake_months(df: DataFrame, path: str, partition_by: Sequence[str] = ("
     return path
 
 
+def empty_months(spark: SparkSession, path: str, schema: StructType, months: Iterable[tuple[int, int]], text: bool = False) -> None:
+    """Overwrite month folders under ``path`` with an empty file each.
+
+    A dynamic overwrite leaves a month alone for which it has no row; a month that
+    is loaded again and has none left must lose its old rows too. ``text``: the
+    folders hold CSV.
+    """
+    columns = StructType([f for f in schema.fields if f.name not in ("year", "month")])
+    nothing = spark.createDataFrame([], columns)
+    for year, month in months:
+        folder = f"{path}/year={year}/month={month}"
+        if text:
+            write_csv_gzip(nothing, folder)
+        else:
+            write_parquet(nothing, folder)
+
+
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Publish a model as a (session) view; no rows move."""
     df.createOrReplaceTempView(name)

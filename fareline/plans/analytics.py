@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from fareline.functions.codes import MONEY, cast_integer, month_bucket
 from fareline.operators.filters import known_zones
-from fareline.operators.joins import ZONE_BROADCAST_MAX_ROWS, bounded_broadcast
 from fareline.plans import models
 from fareline.plans.inputs import fhv_trips, taxi_trips
 from fareline.services import FHV, GREEN, SPAN_END, SPAN_START, YELLOW
@@ -22,7 +21,7 @@ SERVICE_LABELS = [GREEN.label, YELLOW.label, FHV.label]
 
 
 def _zones(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return bounded_broadcast(tables.read_zones(spark, tables_dir), ZONE_BROADCAST_MAX_ROWS)
+    return tables.read_zones(spark, tables_dir)
 
 
 def _with_zone(df: DataFrame, zones: DataFrame, zone_col: str, prefix: str, how: str = "left") -> DataFrame:

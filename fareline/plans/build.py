@@ -79,7 +79,7 @@ def build_models(spark: SparkSession, tables_dir: str, root: str | None = None)
     def fact_and_mart():
         if "trip_fact" in blocked:
             return None
-        fact = materialize_table(models.trip_fact(green, yellow, dim, dim_bounded=True), "fact_trips", f"{root}/fact_trips")
+        fact = materialize_table(models.trip_fact(green, yellow, dim), "fact_trips", f"{root}/fact_trips")
         if "monthly_zone_revenue" in blocked:
             return None
         return materialize_table(models.monthly_zone_revenue(fact), "dm_monthly_zone_revenue", f"{root}/dm_monthly_zone_revenue")

@@ -18,8 +18,6 @@ from fareline.plans.inputs import taxi_trips
 from fareline.session import ensure_checkpoint_dir
 
 DAMPING = 0.85
-MAX_NODES_BROADCAST = 1_000_000
-
 
 def trip_graph(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(nodes, edges): nodes(location_id); edges(src, dst, weight) with weight = trips src -> dst."""
@@ -61,14 +59,13 @@ def pagerank(
     n = node_ids.count()
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("out"))
     transitions = edges.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("out")).alias("p")).checkpoint()
-    small = n <= MAX_NODES_BROADCAST
     everything = Window.partitionBy()
     ranks = node_ids.select("location_id", F.lit(1.0 / n).alias("rank"))
     previous = None
     for step in range(1, max_iter + 1):
         source = ranks.withColumnRenamed("location_id", "src")
         spread = (
-            transitions.join(F.broadcast(source) if small else source, "src")
+            transitions.join(source, "src")
             .groupBy(F.col("dst").alias("location_id"))
             .agg(F.sum(F.col("rank") * F.col("p")).alias("inflow"))
         )

@@ -15,13 +15,13 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fareline.operators.filters import drop_zero_passengers
 from fareline.operators.sinks import (
+    empty_months,
     append_table,
     materialize_table,
     read_csv_gzip,
@@ -31,7 +31,7 @@ from fareline.operators.sinks import (
     write_lake_months,
 )
 from fareline.services import FHV, GREEN, YELLOW, Service
-from fareline.session import run_folder
+from fareline.session import run_folder, saved
 from fareline.sources import csv_lines, tables
 from fareline.sources.lake import months_filter
 
@@ -109,39 +109,44 @@ def land_months(
 ) -> tuple[DataFrame, LoadReport]:
     """Clean the listed months' files of one service and replace those months in the lake.
 
-    Bad lines go to ``quarantine_path`` (Parquet, replaced per run). Returns the
-    lake rows of the landed months and a load report (rows, column types,
-    quarantined lines) gathered during the writes.
+    Bad lines go to ``quarantine_path``, by month like the lake. In both, exactly
+    the listed months change: one that has no rows this time ends up empty. Returns
+    the lake rows of the landed months and a load report (rows, column types,
+    quarantined lines).
     """
-    # Lines are parsed once for both outputs (lake and quarantine); the parsed
-    # rows are kept on executor disks between the two writes and recomputed
-    # from the lines if an executor is lost.
-    parsed = csv_lines.parse_service_lines(lines, service, list(months) if months else None).persist(
-        StorageLevel.DISK_ONLY
-    )
+    # Lines are parsed once for both outputs (lake and quarantine).
+    parsed = saved(csv_lines.parse_service_lines(lines, service, list(months) if months else None), "parsed-lines")
     good = csv_lines.good_rows(parsed, service)
-    landed = Observation(f"landed_{service.name}")
-    good_obs = good.observe(landed, F.count(F.lit(1)).alias("rows"))
+    bad = csv_lines.bad_lines(parsed, "year", "month")
+    counts = {(r.year, r.month): r for r in _lines_by_month(parsed).collect()}
+    spark = lines.sparkSession
     target = f"{lake_root}/{service.name}"
     if service is FHV:
-        write_csv_gzip(good_obs, target, mode="overwrite", partition_by=("year", "month"))
+        write_csv_gzip(good, target, mode="overwrite", partition_by=("year", "month"))
     else:
-        write_lake_months(good_obs, target)
-    quarantined = 0
+        write_lake_months(good, target)
+    gone = [m for m in months or () if m not in counts or not counts[m].good]
+    empty_months(spark, target, good.schema, gone, text=service is FHV)
     if quarantine_path:
-        q = Observation(f"quarantined_{service.name}")
-        csv_lines.bad_lines(parsed).observe(q, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(
-            quarantine_path
-        )
-        quarantined = int(q.get.get("rows", 0))
-    parsed.unpersist()
-    report = LoadReport(rows=int(landed.get.get("rows", 0)), dtypes=good.dtypes, quarantined=quarantined)
+        write_lake_months(bad, quarantine_path)
+        clean = [m for m in months or () if m not in counts or not counts[m].bad]
+        empty_months(spark, quarantine_path, bad.schema, clean)
+    report = LoadReport(
+        rows=sum(r.good for r in counts.values()),
+        dtypes=good.dtypes,
+        quarantined=sum(r.bad for r in counts.values()) if quarantine_path else 0,
+    )
     log.info("landed %s months %s: %d rows, %d lines quarantined, columns %s", service.name, months, report.rows, report.quarantined, report.dtypes)
-    spark = lines.sparkSession
     listed = [(y, m) for y, m in months] if months else None
     return read_lake(spark, lake_root, service, good.schema, listed), report
 
 
+def _lines_by_month(parsed: DataFrame) -> DataFrame:
+    """Good and bad lines of each file month."""
+    is_good = F.col("reason").isNull()
+    return parsed.groupBy("year", "month").agg(F.count_if(is_good).alias("good"), F.count_if(~is_good).alias("bad"))
+
+
 def read_lake(
     spark: SparkSession,
     lake_root: str,
@@ -170,7 +175,7 @@ def file_months(spark: SparkSession, tables_dir: str, service: Service) -> list[
 def ingest_month(spark: SparkSession, tables_dir: str, service: Service, year: int, month: int, lake_root: str) -> DataFrame:
     """Clean one month of a service's CSV files and land it in the lake partition of that month."""
     lines = tables.read_csv_lines(spark, tables_dir)
-    out, _ = land_months(lines, service, [(year, month)], lake_root, f"{lake_root}/_quarantine/{service.name}/{year:04d}-{month:02d}")
+    out, _ = land_months(lines, service, [(year, month)], lake_root, f"{lake_root}/_quarantine/{service.name}")
     return out
 
 
@@ -258,12 +263,13 @@ SPAN_MONTHS = [(y, m) for y in (2019, 2020, 2021) for m in range(1, 13)]
 
 
 def lake_to_warehouse_load(
-    lake: DataFrame, table: str, path: str, append: bool = False
+    lake: DataFrame, table: str, path: str, append: bool = False, months: Sequence[tuple[int, int]] | None = None
 ) -> tuple[DataFrame, dict[str, int]]:
     """Fill missing passengers and load into one table partitioned by month.
 
     Replaces the loaded month partitions by default (a rerun leaves the same
-    rows); ``append=True`` appends instead. Missing passenger counts before and
+    rows); ``append=True`` appends instead. A month listed in
+    ``months`` that has no lake rows ends up empty in the table. Missing passenger counts before and
     after the fill are observed during the load.
     """
     before = Observation("missing_before")
@@ -274,6 +280,11 @@ def lake_to_warehouse_load(
         result = append_table(filled, table, path, ("year", "month"))
     else:
         result = replace_table_partitions(filled, table, path, ("year", "month"))
+        there = lake.select("year", "month").distinct().collect() if months else []
+        gone = set(months or ()) - {(r.year, r.month) for r in there}
+        if gone:
+            empty_months(lake.sparkSession, path, result.schema, gone)
+            lake.sparkSession.catalog.refreshTable(table)
     counts = {"missing_before": int(before.get.get("missing", 0)), "missing_after": int(after.get.get("missing", 0))}
     return result, counts
 
@@ -282,7 +293,7 @@ def lake_to_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Yellow lake months 2019-01 .. 2021-12 loaded into one warehouse table by month."""
     lake = yellow_lake_months(spark, tables_dir, SPAN_MONTHS)
     root = run_folder(spark, "warehouse")
-    table, counts = lake_to_warehouse_load(lake, "yellow_trips_by_month", f"{root}/yellow_trips_by_month")
+    table, counts = lake_to_warehouse_load(lake, "yellow_trips_by_month", f"{root}/yellow_trips_by_month", months=SPAN_MONTHS)
     log.info("missing passenger counts before and after filling: %s", counts)
     return table.select(*YELLOW.column_names, "year", "month")
 

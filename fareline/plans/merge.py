@@ -15,7 +15,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareline.operators.joins import ZONE_BROADCAST_MAX_ROWS, bounded_broadcast
 from fareline.plans import models
 from fareline.session import run_folder
 
@@ -31,7 +30,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def fact_of_load(raw_green: DataFrame, raw_yellow: DataFrame, dim: DataFrame) -> DataFrame:
     """A load staged, tagged and zone-joined exactly as the trip fact is."""
-    fact = models.trip_fact(models.stage_green(raw_green), models.stage_yellow(raw_yellow), dim, dim_bounded=True)
+    fact = models.trip_fact(models.stage_green(raw_green), models.stage_yellow(raw_yellow), dim)
     return fact.withColumn(MONTH_KEY, F.date_format("pickup_datetime", "yyyy-MM"))
 
 
@@ -70,7 +69,7 @@ def merge_loads(loads: list[tuple[DataFrame, DataFrame]], zones: DataFrame, tabl
     """Merge raw (green, yellow) loads in order into one fact table; returns the table after the last."""
     spark = zones.sparkSession
     table_path = table_path or f"{run_folder(spark, 'merged_fact')}/fact_trips"
-    dim = bounded_broadcast(models.zone_dimension(zones), ZONE_BROADCAST_MAX_ROWS)
+    dim = models.zone_dimension(zones)
     result = None
     for raw_green, raw_yellow in loads:
         months = raw_months(raw_green, "lpep_pickup_datetime", raw_yellow, "tpep_pickup_datetime")

@@ -179,10 +179,10 @@ def stacked_taxi(staged_green: DataFrame, staged_yellow: DataFrame) -> DataFrame
     return tag_service(staged_green, GREEN.label).unionByName(tag_service(staged_yellow, YELLOW.label))
 
 
-def trip_fact(staged_green: DataFrame, staged_yellow: DataFrame, dim: DataFrame, dim_bounded: bool = False) -> DataFrame:
+def trip_fact(staged_green: DataFrame, staged_yellow: DataFrame, dim: DataFrame) -> DataFrame:
     """Trips of both services whose two ends are known zones (27 columns)."""
     known = known_zones(dim, "Borough")
-    joined = join_zones(stacked_taxi(staged_green, staged_yellow), known, zones_bounded=dim_bounded)
+    joined = join_zones(stacked_taxi(staged_green, staged_yellow), known)
     return joined.select(*FACT_COLUMNS)
 
 

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from fareline.functions.codes import MONEY, is_missing, month_bucket
 from fareline.operators.filters import in_span
-from fareline.operators.joins import bounded_broadcast, ZONE_BROADCAST_MAX_ROWS
 from fareline.operators.quality import (
     check_accepted_values,
     check_relationships,
@@ -330,7 +329,7 @@ TOTAL_PARTS = [
 
 def validate_trips(raw: DataFrame, zones: DataFrame, service: Service = YELLOW) -> DataFrame:
     """Raw trips with ``reason``: the first rule each breaks, null for a clean row."""
-    ids = bounded_broadcast(zones.select(F.col("LocationID").alias("_zone_id")).distinct(), ZONE_BROADCAST_MAX_ROWS)
+    ids = zones.select(F.col("LocationID").alias("_zone_id")).distinct()
     joined = raw.join(ids, F.col(service.pickup_zone) == F.col("_zone_id"), "left")
     parts_sum = None
     for c in TOTAL_PARTS:

@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Session settings the jobs are tuned for. Adaptive execution re-plans joins
 # and coalesces shuffle partitions at run time and splits skewed join
@@ -98,3 +98,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make sure DataFrame.checkpoint() writes to the shared folder."""
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(work_root(spark) + "/checkpoints")
+
+
+def saved(table: DataFrame, label: str) -> DataFrame:
+    """``table`` written as Parquet to a new folder and read back, so later steps never recompute it.
+
+    The folder is shared, so a lost executor cannot take the rows with it.
+    """
+    path = run_folder(table.sparkSession, label)
+    table.write.option("compression", "zstd").parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)

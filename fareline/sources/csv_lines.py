@@ -21,15 +21,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareline.functions.codes import coerce_int_codes, is_number_text, is_valid_timestamp_text, parse_timestamp
-from fareline.operators.joins import bounded_broadcast
 from fareline.services import SERVICES, Service
+from fareline.session import saved
 
 # File names: {service}_tripdata_{YYYY}-{MM}_b{NNN}.csv.gz
 FILE_NAME_PATTERN = r"^([A-Za-z]+)_tripdata_(\d{4})-(\d{2})_"
 
-# Header rows (one per batch file) are broadcast up to this many files.
-MAX_BROADCAST_FILES = 2_000_000
-
 
 def file_service(col: str = "source_file") -> Column:
     return F.regexp_extract(F.col(col), r"^(.*?)_tripdata", 1)
@@ -69,20 +66,18 @@ def _clean(col: str = "line") -> Column:
     return F.regexp_replace(F.col(col), "\r$", "")
 
 
-def with_fields(lines: DataFrame, broadcast_headers: bool = True) -> DataFrame:
+def with_fields(lines: DataFrame, save_headers: bool = True) -> DataFrame:
     """Data lines with their fields and their file header's field count.
 
-    The header side holds one row per file. It is broadcast after its row
-    count is proven below ``MAX_BROADCAST_FILES``, so a file holding a third
-    of all lines never lands in one join task; above the bound the join is
-    left to the planner (adaptive execution splits skewed partitions).
-    ``broadcast_headers=False`` skips the size check, for micro-batches.
+    The headers, one row per file, are saved first: the join then knows their
+    size and need not read the text again. ``save_headers=False`` leaves that
+    out, for micro-batches.
     """
     headers = lines.filter(F.col("line_no") == 1).select(
         F.col("source_file").alias("_hf"), F.size(F.split(_clean(), ",", -1)).alias("_header_fields")
     )
-    if broadcast_headers:
-        headers = bounded_broadcast(headers, MAX_BROADCAST_FILES)
+    if save_headers:
+        headers = saved(headers, "headers")
     data = lines.filter(F.col("line_no") > 1).withColumn("_fields", F.split(_clean(), ",", -1))
     return data.join(headers, F.col("source_file") == F.col("_hf"), "left").drop("_hf")
 
@@ -150,9 +145,9 @@ def good_rows(parsed: DataFrame, service: Service) -> DataFrame:
     return parsed.filter(F.col("reason").isNull()).select(*service.column_names, "year", "month")
 
 
-def bad_lines(parsed: DataFrame) -> DataFrame:
-    """Quarantine rows: source_file, line_no, reason, line."""
-    return parsed.filter(F.col("reason").isNotNull()).select("source_file", "line_no", "reason", "line")
+def bad_lines(parsed: DataFrame, *more: str) -> DataFrame:
+    """Quarantine rows: source_file, line_no, reason, line and the columns named in ``more``."""
+    return parsed.filter(F.col("reason").isNotNull()).select("source_file", "line_no", "reason", "line", *more)
 
 
 def parse_all_services(lines: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 
 from fareline.functions.codes import MONEY, cast_integer, month_bucket, trip_key
 from fareline.operators.filters import in_span, known_zones
-from fareline.operators.joins import ZONE_BROADCAST_MAX_ROWS, bounded_broadcast, join_zones
+from fareline.operators.joins import join_zones
 from fareline.operators.sinks import write_lake_months
 from fareline.plans import models
 from fareline.services import FHV, TAXI_SERVICES, YELLOW, Service
@@ -255,7 +255,7 @@ def _staged_stream(spark: SparkSession, tables_dir: str, service: Service, files
 def revenue_partials(batch: DataFrame, dim: DataFrame) -> DataFrame:
     """Per mart group: the batch's exact sums and the counts behind the means."""
     known = known_zones(dim, "Borough")
-    fact = join_zones(batch, known, zones_bounded=True)
+    fact = join_zones(batch, known)
     return fact.groupBy(
         F.col("pickup_zone").alias("revenue_zone"),
         month_bucket("pickup_datetime").alias("revenue_month"),
@@ -333,7 +333,7 @@ def stream_monthly_revenue_upsert_job(
     of its own months, not of the history.
     """
     _use_state_store_on_disk(spark)
-    dim = bounded_broadcast(models.zone_dimension(tables.read_zones(spark, tables_dir)), ZONE_BROADCAST_MAX_ROWS)
+    dim = models.zone_dimension(tables.read_zones(spark, tables_dir))
     streams = [_staged_stream(spark, tables_dir, s, files_per_batch) for s in TAXI_SERVICES]
     stream = streams[0].unionByName(streams[1])
 
@@ -392,17 +392,19 @@ def stream_ingest_yellow_files(
     processed = f"{lake_root}/_processed_files"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        lines = batch
+        names = batch.select("source_file").distinct()
         if _is_directory(spark, processed):
             # Names taken by earlier batches are skipped, even if a file arrives again.
-            seen = spark.read.parquet(processed).filter(F.col("batch_id") < batch_id).select("source_file").distinct()
-            lines = lines.join(bounded_broadcast(seen, csv_lines.MAX_BROADCAST_FILES), "source_file", "left_anti")
-        parsed = csv_lines.parse_fields(
-            csv_lines.with_fields(csv_lines.unique_lines(lines), broadcast_headers=False), YELLOW
-        )
+            seen = spark.read.parquet(processed).filter(F.col("batch_id") < batch_id).select("source_file")
+            names = names.join(seen, "source_file", "left_anti")
+        taken = [r.source_file for r in names.collect()]  # at most files_per_batch names
+        # A file may be stored in several parts that arrive in different batches: take all of it now.
+        lines = spark.read.schema(schema).parquet(landing_dir).filter(F.col("source_file").isin(taken))
+        parsed = csv_lines.parse_fields(csv_lines.with_fields(csv_lines.unique_lines(lines), save_headers=False), YELLOW)
         write_lake_months(csv_lines.good_rows(parsed, YELLOW), f"{lake_root}/{YELLOW.name}/ingest_batch={batch_id}")
         csv_lines.bad_lines(parsed).write.mode("overwrite").parquet(f"{lake_root}/_quarantine/batch_id={batch_id}")
-        lines.select("source_file").distinct().write.mode("overwrite").parquet(f"{processed}/batch_id={batch_id}")
+        done = spark.createDataFrame([(name,) for name in taken], "source_file string")
+        done.write.mode("overwrite").parquet(f"{processed}/batch_id={batch_id}")
 
     run_batches(yellow_only, handle, paths, "ingest_files")
     lake = f"{lake_root}/{YELLOW.name}"

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fareline.functions.codes import coerce_int_codes
 from fareline.plans import ingest, ingest_sql
-from fareline.services import GREEN, YELLOW
+from fareline.services import FHV, GREEN, YELLOW
 from fareline.session import run_folder
 from fareline.sources import csv_lines
 from tests.rowcompare import assert_same
@@ -96,3 +96,46 @@ def test_rows_for_database_drop_zero_passengers_only(spark, sf_dir):
     zeros = raw.filter(F.col("passenger_count") == 0).count()
     assert before.get["zero"] == zeros and after.get["zero"] == 0
     assert kept.count() == raw.count() - zeros
+
+
+# Made-up lines for the tests below.
+YELLOW_LINE = "1,{year}-{month:02d}-01 10:00:00,{year}-{month:02d}-01 10:10:00,1,1.5,1,N,10,20,1,5,0,0.5,1,0,0.3,6.8,2.5"
+
+
+def month_lines(spark, service, months, good=True):
+    """A header, one data line (of too few fields unless ``good``) and one bad line for each month's file."""
+    rows = []
+    for year, month in months:
+        name = f"{service.name}_tripdata_{year}-{month:02d}_b000.csv.gz"
+        stamp = f"{year}-{month:02d}-01 10:00:00"
+        line = YELLOW_LINE.format(year=year, month=month) if service is YELLOW else f"B00001,{stamp},{stamp},1,2,,B00001"
+        rows += [(name, 1, ",".join(service.column_names)), (name, 2, line if good else "1"), (name, 3, "short")]
+    return spark.createDataFrame(rows, "source_file string, line_no long, line string")
+
+
+@pytest.mark.parametrize("mode", ["static", "dynamic"])
+@pytest.mark.parametrize("service", [YELLOW, FHV], ids=["parquet", "csv"])
+def test_reload_changes_exactly_the_listed_months(spark, service, mode):
+    before = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
+    try:
+        lake = run_folder(spark, "lake-test")
+        quarantine = f"{lake}/_quarantine/{service.name}"
+        both = [(2020, 2), (2020, 3)]
+        ingest.land_months(month_lines(spark, service, both), service, both, lake, quarantine)
+        out, report = ingest.land_months(month_lines(spark, service, both[1:], good=False), service, both[1:], lake, quarantine)
+        assert (out.count(), report.rows, report.quarantined) == (0, 0, 2)
+        rows = ingest.read_lake(spark, lake, service, out.schema).select("year", "month").collect()
+        assert [tuple(r) for r in rows] == [(2020, 2)]
+        kept = spark.read.parquet(quarantine).groupBy("month").count().collect()
+        assert {r.month: r["count"] for r in kept} == {2: 1, 3: 2}
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", before)
+
+
+def test_warehouse_month_without_lake_rows_ends_empty(spark, sf_dir):
+    lake = ingest.yellow_lake_months(spark, sf_dir, [(2019, 1), (2019, 2)])
+    path = run_folder(spark, "wh-test")
+    ingest.lake_to_warehouse_load(lake, "wh_gone_test", path)
+    table, _ = ingest.lake_to_warehouse_load(lake.filter("month = 1"), "wh_gone_test", path, months=[(2019, 1), (2019, 2)])
+    assert [r.month for r in table.select("month").distinct().collect()] == [1]

@@ -203,3 +203,24 @@ def test_nan_counts_as_missing(spark):
     df = spark.createDataFrame([(float("nan"),), (None,), (1.0,)], "v double")
     assert df.filter(codes.is_missing("v", "double")).count() == 2
     assert math.isnan(df.first()[0])
+
+
+def test_wall_clock_times_ignore_the_session_zone(spark):
+    df = spark.createDataFrame([("2019-03-10 02:30:00",), ("2019-03-10 03:30:00",), ("2019-02-30 00:00:00",), ("x",)], "t string")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    found = []
+    try:
+        for name in ("UTC", "America/New_York"):  # 02:30 does not exist there on that day
+            spark.conf.set("spark.sql.session.timeZone", name)
+            parsed = codes.parse_timestamp("t")
+            found.append(df.select(parsed.cast("string"), codes.trip_key(F.lit(1.0), parsed)).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert found[0] == found[1]
+    assert [r[0] for r in found[0]] == ["2019-03-10 02:30:00", "2019-03-10 03:30:00", None, None]
+    assert found[0][0][1] != found[0][1][1]
+
+
+def test_nan_codes_are_missing(spark):
+    df = spark.createDataFrame([(float("nan"),), (2.5,), (None,)], "v double")
+    assert [r[0] for r in df.select(codes.cast_integer("v")).collect()] == [None, 3, None]

@@ -99,3 +99,19 @@ def test_revenue_upsert_totals(spark, sf_dir):
         models.stage_green(tables.read_green(spark, sf_dir)), models.stage_yellow(tables.read_yellow(spark, sf_dir))
     ).count()
     assert streamed.agg(F.sum("total_monthly_trips")).first()[0] <= staged_keys
+
+
+def test_file_stored_in_two_parts_keeps_all_rows(spark):
+    # Made-up lines: the header is in one part and a row in each.
+    name, stamp = "yellow_tripdata_2020-02_b000.csv.gz", "2020-02-01 10:0{}:00"
+    line = "1,{0},{0},1,1.5,1,N,10,20,1,5,0,0.5,1,0,0.3,6.8,2.5"
+    root = run_folder(spark, "two-parts")
+    header = ",".join(YELLOW.column_names)
+    for part in ([(1, header), (2, line.format(stamp.format(1)))], [(3, line.format(stamp.format(2)))]):
+        rows = spark.createDataFrame([(n, text, name) for n, text in part], "line_no long, line string, source_file string")
+        rows.coalesce(1).write.mode("append").partitionBy("source_file").parquet(f"{root}/landing")
+    for _ in range(2):
+        out = jobs.stream_ingest_yellow_files(
+            spark, f"{root}/landing", f"{root}/lake", jobs.StreamPaths(f"{root}/stream"), files_per_batch=1
+        )
+        assert out.count() == 2
