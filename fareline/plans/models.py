@@ -191,12 +191,28 @@ def fhv_matched_trip_fact(staged_green: DataFrame, staged_yellow: DataFrame, sta
     return join_fhv_pickups(stacked_taxi(staged_green, staged_yellow), staged_fhv).select(*MATCHED_COLUMNS)
 
 
-def monthly_zone_revenue(fact: DataFrame) -> DataFrame:
+def fhv_trip_fact(staged_fhv: DataFrame, dim: DataFrame) -> DataFrame:
+    """Staged for-hire trips whose two ends are known zones, with the borough and zone of each."""
+    joined = join_zones(staged_fhv, known_zones(dim, "Borough"))
+    return joined.select(
+        "dispatching_base_num",
+        "pickup_datetime",
+        "dropOff_datetime",
+        *[f"pickup_{c}" for c in ("location_id", "borough", "zone")],
+        *[f"dropoff_{c}" for c in ("location_id", "borough", "zone")],
+        "SR_Flag",
+        "Affiliated_base_number",
+    )
+
+
+def monthly_zone_revenue(fact: DataFrame, by_id: bool = False) -> DataFrame:
     """Revenue and trip measures per pickup zone name, month and service.
 
-    Grouping by zone name merges zones that share a name. Sums are exact
+    Grouping by zone name merges zones that share a name; ``by_id`` keeps them
+    apart and adds the zone's id as ``revenue_location_id``. Sums are exact
     decimals; the mean distance is rounded to 9 decimals.
     """
+    zone_id = [F.col("pickup_location_id").alias("revenue_location_id")] if by_id else []
     aggs = [F.sum(src).alias(name) for name, src in REVENUE_SUMS]
     aggs += [
         F.count("trip_id").alias("total_monthly_trips"),
@@ -205,12 +221,14 @@ def monthly_zone_revenue(fact: DataFrame) -> DataFrame:
     ]
     return (
         fact.groupBy(
+            *zone_id,
             F.col("pickup_zone").alias("revenue_zone"),
             month_bucket("pickup_datetime").alias("revenue_month"),
             F.col("service_type"),
         )
         .agg(*aggs)
         .select(
+            *(["revenue_location_id"] if by_id else []),
             "revenue_zone",
             "revenue_month",
             "service_type",
@@ -293,6 +311,21 @@ def monthly_zone_revenue_query(spark: SparkSession, tables_dir: str) -> DataFram
     return materialize_table(revenue_plan(spark, tables_dir), "dm_monthly_zone_revenue", f"{root}/dm_monthly_zone_revenue")
 
 
+def monthly_zone_revenue_by_id_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The revenue mart per pickup zone id, written as the table ``dm_monthly_zone_revenue_by_id``."""
+    mart = monthly_zone_revenue(trip_fact_plan(spark, tables_dir), by_id=True)
+    name = "dm_monthly_zone_revenue_by_id"
+    return materialize_table(mart, name, f"{run_folder(spark, 'monthly_zone_revenue_by_id')}/{name}")
+
+
+def fhv_trip_fact_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For-hire trips with both zones attached, written as the table ``fact_fhv_zone_trips``."""
+    fact = fhv_trip_fact(
+        stage_fhv(tables.read_fhv(spark, tables_dir)), zone_dimension(tables.read_zones(spark, tables_dir))
+    )
+    return materialize_table(fact, "fact_fhv_zone_trips", f"{run_folder(spark, 'fhv_trip_fact')}/fact_fhv_zone_trips")
+
+
 def staging_test_run_limit(staged: DataFrame, test_run: bool = True, cap: int = 100) -> DataFrame:
     """In a test run, only the ``cap`` staged rows with the smallest trip_id.
 

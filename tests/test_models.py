@@ -85,3 +85,22 @@ def test_partitioned_copy_prunes(spark, sf_dir, duck):
     plan = copy.filter("pickup_year = 2020 and pickup_month = 3")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "pickup_month" in plan
     assert set(GREEN.column_names) <= set(copy.columns)
+
+
+def test_revenue_by_id_adds_up_to_revenue_by_name(spark, sf_dir):
+    keys = ["revenue_zone", "revenue_month", "service_type"]
+    by_id = models.monthly_zone_revenue_by_id_query(spark, sf_dir)
+    assert by_id.count() == by_id.select("revenue_location_id", *keys[1:]).distinct().count()
+    sums = [F.sum(c).alias(c) for c in ("revenue_monthly_total_amount", "total_monthly_trips")]
+    added = {tuple(r) for r in by_id.groupBy(*keys).agg(*sums).collect()}
+    named = models.monthly_zone_revenue_query(spark, sf_dir)
+    assert added == {tuple(r) for r in named.select(*keys, "revenue_monthly_total_amount", "total_monthly_trips").collect()}
+
+
+def test_fhv_trips_between_known_zones(spark, sf_dir, duck):
+    found = models.fhv_trip_fact_query(spark, sf_dir)
+    known = [r[0] for r in duck.execute("select LocationID from taxi_zones where Borough <> 'Unknown'").fetchall()]
+    staged = models.stage_fhv_trips_query(spark, sf_dir)
+    expected = staged.filter(F.col("pickup_location_id").isin(known) & F.col("dropoff_location_id").isin(known))
+    assert found.select(*staged.columns).exceptAll(expected).count() == 0
+    assert found.count() == expected.count() > 0
