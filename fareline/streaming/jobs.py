@@ -33,6 +33,9 @@ from fareline.services import FHV, TAXI_SERVICES, YELLOW, Service
 from fareline.session import run_folder
 from fareline.sources import csv_lines, tables
 
+# So many arriving files make up a micro-batch at most, so that a failure repeats one batch and not the whole table.
+FILES_PER_BATCH = 1000
+
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -51,6 +54,11 @@ class StreamPaths:
         return f"{self.root}/output"
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def _is_directory(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -58,15 +66,13 @@ def _is_directory(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
-def read_parquet_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+def read_parquet_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """A Parquet table as a stream of arriving files, in stored order.
 
     A table stored as one file is watched through its folder with a file-name
     filter, since a file stream needs a folder to list.
     """
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     if _is_directory(spark, path):
         return reader.parquet(path)
     parent, name = path.rstrip("/").rsplit("/", 1)
@@ -245,7 +251,7 @@ MART_KEYS = ["revenue_zone", "revenue_month", "service_type"]
 _PARTIAL_SUMS = [(name, src) for name, src in models.REVENUE_SUMS]
 
 
-def _staged_stream(spark: SparkSession, tables_dir: str, service: Service, files_per_batch: int | None = None) -> DataFrame:
+def _staged_stream(spark: SparkSession, tables_dir: str, service: Service, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """A taxi table as a stream, deduplicated by key across the whole stream (first arrival kept)."""
     raw = read_parquet_stream(spark, tables.table_path(tables_dir, service.table), service.schema, files_per_batch)
     first = raw.filter(F.col("VendorID").isNotNull()).dropDuplicates(list(service.key))
@@ -286,41 +292,37 @@ def _month_key(col: str = "revenue_month"):
 def upsert_group_totals(batch_partials: DataFrame, state_path: str, batch_id: int, scratch: str) -> None:
     """Fold one batch's group sums into the stored group totals, rewriting only the months it touches.
 
-    The totals are stored by month (``month_key``) with ``applied_through``,
-    the last batch folded into that month. A batch re-run after a failure
-    skips the months that already hold it, so nothing is counted twice, even
-    when a failure left some months replaced and others not. The new totals
-    of the touched months are written to a scratch folder first, then swapped
-    in with dynamic partition overwrite (Spark cannot overwrite what it is
-    reading in the same job).
+    The totals are stored by month (``month_key``). The new totals of the touched
+    months are first written in full to the batch's scratch folder and only then
+    replace the stored months. A batch that is run again after a failure finds
+    either no complete scratch folder, so no month was replaced yet and it starts
+    over, or a complete one, which it puts in place again. Either way it counts
+    once, also when the failure left some months replaced and others missing.
     """
     spark = batch_partials.sparkSession
-    mine = batch_partials.withColumn("month_key", _month_key())
-    months = [r[0] for r in mine.select("month_key").distinct().collect()]
-    if not months:
-        return
-    parts = [mine.select(*MART_KEYS, "month_key", *PARTIAL_COLUMNS)]
-    if _is_directory(spark, state_path):
+    next_path = f"{scratch}/batch_id={batch_id}"
+    if not _exists(spark, f"{next_path}/_SUCCESS"):
+        _updated_totals(batch_partials, state_path).write.mode("overwrite").parquet(next_path)
+    write_lake_months(spark.read.parquet(next_path), state_path, ("month_key",))
+
+
+def _updated_totals(batch_partials: DataFrame, state_path: str) -> DataFrame:
+    """The stored totals of the months in a batch with the batch's sums added."""
+    spark = batch_partials.sparkSession
+    parts = batch_partials.withColumn("month_key", _month_key()).select(*MART_KEYS, "month_key", *PARTIAL_COLUMNS)
+    if _exists(spark, state_path):
+        months = [r[0] for r in parts.select("month_key").distinct().collect()]
         stored = spark.read.parquet(state_path).filter(F.col("month_key").isin(months))
-        done = [r[0] for r in stored.filter(F.col("applied_through") >= batch_id).select("month_key").distinct().collect()]
-        months = [m for m in months if m not in done]
-        if not months:
-            return
-        parts = [p.filter(F.col("month_key").isin(months)) for p in parts]
-        parts.append(stored.filter(F.col("month_key").isin(months)).select(*MART_KEYS, "month_key", *PARTIAL_COLUMNS))
-    combined = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    totals = combined.groupBy(*MART_KEYS, "month_key").agg(
+        parts = parts.unionByName(stored.select(*parts.columns))
+    return parts.groupBy(*MART_KEYS, "month_key").agg(
         *[F.sum(name).cast(MONEY).alias(name) for name, _ in _PARTIAL_SUMS],
         *[F.sum(c).cast("bigint").alias(c) for c in ("total_monthly_trips", "_passenger_sum", "_passenger_n", "_distance_n")],
         F.sum("_distance_sum").cast(MONEY).alias("_distance_sum"),
-    ).withColumn("applied_through", F.lit(batch_id).cast("bigint"))
-    next_path = f"{scratch}/batch_id={batch_id}"
-    totals.write.mode("overwrite").parquet(next_path)
-    write_lake_months(spark.read.parquet(next_path), state_path, ("month_key",))
+    )
 
 
 def stream_monthly_revenue_upsert_job(
-    spark: SparkSession, tables_dir: str, paths: StreamPaths, files_per_batch: int | None = None
+    spark: SparkSession, tables_dir: str, paths: StreamPaths, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Keep the revenue mart current as green and yellow rows stream in.
 
@@ -373,7 +375,7 @@ def stream_monthly_revenue_upsert(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def stream_ingest_yellow_files(
-    spark: SparkSession, landing_dir: str, lake_root: str, paths: StreamPaths, files_per_batch: int = 1000
+    spark: SparkSession, landing_dir: str, lake_root: str, paths: StreamPaths, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Ingest yellow batch files as they land, each file once, into the lake.
 

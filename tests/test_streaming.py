@@ -93,12 +93,27 @@ def test_revenue_upsert_over_many_batches_and_reruns(spark, sf_dir):
     assert norm_rows(spark_rows(jobs.read_mart(spark, paths.output).select(*batch.columns))) == expected
 
 
-def test_revenue_upsert_totals(spark, sf_dir):
-    streamed = jobs.stream_monthly_revenue_upsert(spark, sf_dir)
-    staged_keys = models.stacked_taxi(
-        models.stage_green(tables.read_green(spark, sf_dir)), models.stage_yellow(tables.read_yellow(spark, sf_dir))
-    ).count()
-    assert streamed.agg(F.sum("total_monthly_trips")).first()[0] <= staged_keys
+@pytest.mark.parametrize("stopped", ["before the swap", "during the swap"])
+def test_stopped_revenue_batch_is_finished_once(spark, monkeypatch, stopped):
+    # Made-up group sums: two months, each with one trip a batch.
+    months = ["2020-01-01 00:00:00", "2020-02-01 00:00:00"]
+    group = spark.createDataFrame([("A", m, "Green") for m in months], "revenue_zone string, m string, service_type string")
+    sums = [F.lit(1).cast("decimal(38,9)" if c.startswith("revenue") or c == "_distance_sum" else "bigint").alias(c) for c in jobs.PARTIAL_COLUMNS]
+    partials = group.select("revenue_zone", F.col("m").cast("timestamp_ntz").alias("revenue_month"), "service_type", *sums)
+    root = run_folder(spark, "stopped-swap")
+    jobs.upsert_group_totals(partials, f"{root}/totals", 0, f"{root}/next")
+
+    def stop(df, path, keys):
+        if stopped == "during the swap":  # one month is replaced, the other is gone
+            df.filter("month_key = '2020-01'").write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*keys).parquet(path)
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(jobs, "write_lake_months", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            jobs.upsert_group_totals(partials, f"{root}/totals", 1, f"{root}/next")
+    jobs.upsert_group_totals(partials, f"{root}/totals", 1, f"{root}/next")
+    assert [r.total_monthly_trips for r in jobs.read_mart(spark, f"{root}/totals").collect()] == [2, 2]
 
 
 def test_file_stored_in_two_parts_keeps_all_rows(spark):
