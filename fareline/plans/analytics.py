@@ -264,20 +264,52 @@ def fhv_base_monthly_activity(spark: SparkSession, tables_dir: str) -> DataFrame
 def fhv_taxi_overlap_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per pickup zone and month: taxi trips with a coinciding FHV pickup, and the pairs they make.
 
-    FHV trips are first counted per (zone, instant), so the join emits one row
-    per taxi trip, never one per pair, whatever the fan-out.
+    Both kinds are counted together per (zone, instant), so no join is needed,
+    and a busy zone or instant is cut down before the shuffle.
     """
-    taxi = taxi_trips(spark, tables_dir).select("pu_zone", "pickup")
-    fhv = (
-        fhv_trips(spark, tables_dir)
-        .filter(F.col("pu_zone").isNotNull())
-        .groupBy(F.col("pu_zone").alias("_z"), F.col("pickup").alias("_p"))
-        .agg(F.count(F.lit(1)).alias("_fhv"))
+    taxi = taxi_trips(spark, tables_dir).select("pu_zone", "pickup", F.lit(1).alias("taxi"), F.lit(0).alias("fhv"))
+    fhv = fhv_trips(spark, tables_dir).select("pu_zone", "pickup", F.lit(0).alias("taxi"), F.lit(1).alias("fhv"))
+    moments = (
+        taxi.unionByName(fhv)
+        .filter(F.col("pu_zone").isNotNull() & F.col("pickup").isNotNull())
+        .groupBy("pu_zone", "pickup")
+        .agg(F.sum("taxi").alias("taxi"), F.sum("fhv").alias("fhv"))
+        .filter((F.col("taxi") > 0) & (F.col("fhv") > 0))
     )
-    matched = taxi.join(fhv, (F.col("pu_zone") == F.col("_z")) & (F.col("pickup") == F.col("_p")), "inner")
-    return matched.groupBy(F.col("pu_zone").alias("pickup_location_id"), month_bucket("pickup").alias("pickup_month")).agg(
-        F.count(F.lit(1)).alias("matched_taxi_trips"),
-        F.sum("_fhv").cast("bigint").alias("matched_pairs"),
+    return moments.groupBy(F.col("pu_zone").alias("pickup_location_id"), month_bucket("pickup").alias("pickup_month")).agg(
+        F.sum("taxi").alias("matched_taxi_trips"),
+        F.sum(F.col("taxi") * F.col("fhv")).alias("matched_pairs"),
+    )
+
+
+def peak_trips_in_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per pickup borough and day: the most taxi trips under way at once, and the first instant with that many.
+
+    Each trip adds one at its start and takes one away at its end, on every day
+    that it touches. The changes are summed per instant before they are put in
+    order, so a day has at most one row per second to sort.
+    """
+    trips = taxi_trips(spark, tables_dir).filter(F.col("dropoff") > F.col("pickup")).select("pu_zone", "pickup", "dropoff")
+    first, last = F.lit(SPAN_START[:10]).cast("date"), F.date_sub(F.lit(SPAN_END[:10]).cast("date"), 1)
+    begins = F.greatest(F.to_date("pickup"), first)
+    ends = F.least(F.to_date(F.col("dropoff") - F.expr("interval 1 microsecond")), last)
+    days = trips.filter(begins <= ends).withColumn("trip_date", F.explode(F.sequence(begins, ends)))
+    midnight, next_midnight = (F.date_add("trip_date", n).cast("timestamp_ntz") for n in (0, 1))
+    start = F.struct(F.greatest("pickup", midnight).alias("at"), F.lit(1).alias("change"))
+    end = F.struct(F.col("dropoff").alias("at"), F.lit(-1).alias("change"))
+    both = F.when(F.col("dropoff") < next_midnight, F.array(start, end)).otherwise(F.array(start))
+    changes = days.select("pu_zone", "trip_date", F.inline(both))
+    by_zone = changes.groupBy("pu_zone", "trip_date", "at").agg(F.sum("change").alias("change"))
+    by_borough = (
+        _with_zone(by_zone, _zones(spark, tables_dir), "pu_zone", "pickup")
+        .groupBy("pickup_borough", "trip_date", "at")
+        .agg(F.sum("change").alias("change"))
+    )
+    so_far = Window.partitionBy("pickup_borough", "trip_date").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    running = by_borough.withColumn("trips", F.sum("change").over(so_far))
+    peak = F.min(F.struct((-F.col("trips")).alias("n"), "at"))
+    return running.groupBy("pickup_borough", "trip_date").agg(peak.alias("peak")).select(
+        "pickup_borough", "trip_date", (-F.col("peak.n")).alias("peak_trips"), F.col("peak.at").alias("peak_start")
     )
 
 

@@ -236,3 +236,22 @@ c as (
   from taxi group by 1, 2
 )
 select *, trips / sum(trips) over (partition by service_type) as share from c"""
+
+PEAK_TRIPS_IN_PROGRESS_SQL = f"""
+with {_taxi(False)},
+days as (
+  select z.Borough as pickup_borough, t.pickup, t.dropoff, d.trip_date
+  from (select unnest(generate_series(date '2019-01-01', date '2021-12-31', interval 1 day)) as trip_date) d
+  join taxi t on t.dropoff > t.pickup and t.pickup < d.trip_date + interval 1 day and t.dropoff > d.trip_date
+  left join taxi_zones z on t.pu_zone = z.LocationID
+),
+starts as (select distinct pickup_borough, trip_date, greatest(pickup, trip_date) as moment from days),
+counted as (
+  select s.pickup_borough, s.trip_date, s.moment, count(*) as trips
+  from starts s join days d on s.trip_date = d.trip_date and s.pickup_borough is not distinct from d.pickup_borough
+    and d.pickup <= s.moment and d.dropoff > s.moment
+  group by 1, 2, 3
+)
+select pickup_borough, cast(trip_date as date) as trip_date, cast(max(trips) as bigint) as peak_trips,
+  arg_min(moment, row(-trips, moment)) as peak_start
+from counted group by 1, 2"""

@@ -20,6 +20,7 @@ CASES = [
     (analytics.zone_revenue_running_total, analytics_sql.ZONE_REVENUE_RUNNING_TOTAL_SQL),
     (analytics.fhv_base_monthly_activity, analytics_sql.FHV_BASE_MONTHLY_ACTIVITY_SQL),
     (analytics.fhv_taxi_overlap_by_zone, analytics_sql.FHV_TAXI_OVERLAP_BY_ZONE_SQL),
+    (analytics.peak_trips_in_progress, analytics_sql.PEAK_TRIPS_IN_PROGRESS_SQL),
     (analytics.cross_service_zone_pivot, analytics_sql.CROSS_SERVICE_ZONE_PIVOT_SQL),
     (analytics.zone_month_coverage_gaps, analytics_sql.ZONE_MONTH_COVERAGE_GAPS_SQL),
     (analytics.average_speed_by_hour, analytics_sql.AVERAGE_SPEED_BY_HOUR_SQL),

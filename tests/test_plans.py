@@ -43,8 +43,8 @@ def test_aggregations_combine_map_side(spark, sf_dir):
 
 def test_overlap_never_joins_pairs(spark, sf_dir):
     plan = plan_of(analytics.fhv_taxi_overlap_by_zone(spark, sf_dir))
-    # The FHV side is counted per (zone, instant) before the join.
-    assert "partial_count" in plan and "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+    # Both sides are counted together per (zone, instant), with partial sums before the shuffle and no join.
+    assert "partial_sum" in plan and "Join" not in plan and "CartesianProduct" not in plan
 
 
 def test_partition_filter_prunes_lake_months(spark, sf_dir):
