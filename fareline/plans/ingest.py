@@ -167,8 +167,12 @@ def read_lake(
 
 def file_months(spark: SparkSession, tables_dir: str, service: Service) -> list[tuple[int, int]]:
     """The (year, month) pairs named by a service's batch files (one small distinct query)."""
-    lines = csv_lines.files_of(tables.read_csv_lines(spark, tables_dir), service)
-    rows = lines.select(csv_lines.file_year().alias("y"), csv_lines.file_month().alias("m")).distinct().collect()
+    return months_named(tables.read_csv_lines(spark, tables_dir), service)
+
+
+def months_named(lines: DataFrame, service: Service) -> list[tuple[int, int]]:
+    """The (year, month) pairs in the names of a service's files among ``lines``."""
+    rows = csv_lines.files_of(lines, service).select(csv_lines.file_year().alias("y"), csv_lines.file_month().alias("m")).distinct().collect()
     return sorted((r.y, r.m) for r in rows)
 
 

@@ -106,6 +106,7 @@ def _first_month(service: Service) -> str:
 INGEST_YELLOW_MONTH_SQL = _good_rows(YELLOW, _first_month(YELLOW))
 INGEST_GREEN_MONTH_SQL = _good_rows(GREEN, _first_month(GREEN))
 INGEST_FHV_MONTH_SQL = _good_rows(FHV, _first_month(FHV))
+LANDED_GREEN_SQL = _good_rows(GREEN, "")
 BACKFILL_MONTHS_SQL = _good_rows(YELLOW, "")
 FULL_LOAD_SQL = _good_rows(YELLOW, "")
 

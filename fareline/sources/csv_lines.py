@@ -17,7 +17,7 @@ are the removal of stored copies and the small join with the header lines.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.functions.codes import coerce_int_codes, is_number_text, is_valid_timestamp_text, parse_timestamp
@@ -57,6 +57,25 @@ def files_of(lines: DataFrame, service: Service, months: list[tuple[int, int]] |
     return out
 
 
+def file_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of the gzip CSV files in ``folder``: source_file (the file's name), line_no from 1, line.
+
+    One task reads a gzip file from start to end, so row ids count up along its lines.
+    """
+    text = spark.read.option("lineSep", "\n").option("pathGlobFilter", "*.csv.gz").text(folder)
+    rows = saved(
+        text.select(
+            F.col("_metadata.file_name").alias("source_file"),
+            F.monotonically_increasing_id().alias("_row"),
+            F.col("value").alias("line"),
+        ),
+        "file-lines",
+    )
+    first = rows.groupBy("source_file").agg(F.min("_row").alias("_first"))
+    line_no = (F.col("_row") - F.col("_first") + 1).alias("line_no")
+    return rows.join(first, "source_file").select("source_file", line_no, "line")
+
+
 def unique_lines(lines: DataFrame) -> DataFrame:
     """Each stored (source_file, line_no) once; stored copies are identical."""
     return lines.dropDuplicates(["source_file", "line_no"])
