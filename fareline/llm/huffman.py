@@ -80,12 +80,13 @@ class Codebook:
         at, sizes = starts[order].astype(np.int64), sizes[order]
         to = (np.cumsum(np.concatenate(([0], sizes[np.argsort(order)])))[:-1])[order]
         padded = np.concatenate([data, np.zeros(8, np.uint8)]).astype(np.uint32)
+        # The 32 bits from each byte on.
+        words = padded[:-3] << 24 | padded[1:-2] << 16 | padded[2:-1] << 8 | padded[3:]
         shift, mask = 32 - self.bits, (1 << self.bits) - 1
         for step in range(int(sizes.max(initial=0))):
             live = int(np.searchsorted(-sizes, -step, "left"))  # blocks with more than ``step`` ids
-            bit, byte = at[:live] & 7, at[:live] >> 3
-            window = padded[byte] << 24 | padded[byte + 1] << 16 | padded[byte + 2] << 8 | padded[byte + 3]
-            found = self.symbols[(window.astype(np.int64) >> (shift - bit)) & mask]
+            window = words[at[:live] >> 3].astype(np.int64)
+            found = self.symbols[(window >> (shift - (at[:live] & 7))) & mask]
             out[to[:live] + step] = found
             at[:live] += self.lengths[found]
         return out
