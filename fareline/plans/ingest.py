@@ -259,6 +259,11 @@ def missing_count(column: str = "passenger_count"):
 def yellow_lake_months(spark: SparkSession, tables_dir: str, months: Sequence[tuple[int, int]]) -> DataFrame:
     """yellow_trips standing for the yellow lake: the listed pickup months, with year and month columns."""
     raw = tables.read_yellow(spark, tables_dir)
+    if months:  # bounds on the pickup itself reach the scan, which a filter on its month does not
+        (first_year, first), (last_year, last) = min(months), max(months)
+        start = F.lit(f"{first_year:04d}-{first:02d}-01").cast("timestamp_ntz")
+        end = F.lit(f"{last_year + last // 12:04d}-{last % 12 + 1:02d}-01").cast("timestamp_ntz")
+        raw = raw.filter((F.col(YELLOW.pickup) >= start) & (F.col(YELLOW.pickup) < end))
     with_month = raw.withColumn("year", F.year(YELLOW.pickup)).withColumn("month", F.month(YELLOW.pickup))
     return with_month.filter(months_filter(months))
 

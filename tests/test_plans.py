@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from fareline.plans import analytics, models
+from fareline.plans import analytics, ingest, models
 from fareline.sources import tables
 
 
@@ -59,3 +59,10 @@ def test_partition_filter_prunes_lake_months(spark, sf_dir):
     plan = plan_of(lake.scan_lake_months(spark, root, [(2019, 3)]))
     assert "PartitionFilters: [isnotnull(year" in plan or "PartitionFilters: [" in plan
     assert "month" in plan.split("PartitionFilters:")[1].split("]")[0]
+
+
+def test_warehouse_load_pushes_pickup_bounds(spark, sf_dir):
+    plan = plan_of(ingest.yellow_lake_months(spark, sf_dir, [(2019, 12)]))
+    pushed = plan[plan.index("PushedFilters") :]
+    assert "GreaterThanOrEqual(tpep_pickup_datetime,2019-12-01" in pushed
+    assert "LessThan(tpep_pickup_datetime,2020-01-01" in pushed
