@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fareline.llm.decontamination import leaked_items
 from fareline.llm.fuzzy_lines import line_repeats_by_document
@@ -14,11 +15,14 @@ from fareline.llm.perspectives import rotate_perspectives
 from fareline.llm.quality import score_quality
 from fareline.llm.token_counts import token_report
 from fareline.llm.token_files import token_checksums, write_token_files
+from fareline.llm.url_filters import judge_urls
 from fareline.session import run_folder
 
 BYTE_BPE = "byte_bpe_50k.json"
 END_ID = 2
 SOURCE_WEIGHTS = [5, 2, 1]
+BLOCKED_URLS = ["net/", "example.com/de/"]
+ALLOWED_URLS = ["example.net/en/", "org/fr/"]
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -76,3 +80,15 @@ def dialogue_perspectives(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The personal data found in every document."""
     return personal_data_report(_table(spark, tables_dir, "documents"))
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each page's URL is blocked, by a given rule or by what the labels of pages teach.
+
+    A page is labelled by its document: unwanted if that is of low quality or toxic.
+    """
+    pages = _table(spark, tables_dir, "pages")
+    labels = _table(spark, tables_dir, "labels").select(
+        F.col("doc_id").alias("page_id"), ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("unwanted")
+    )
+    return judge_urls(pages, pages.select("page_id", "url").join(labels, "page_id"), BLOCKED_URLS, ALLOWED_URLS)
