@@ -64,6 +64,7 @@ def merkle_manifest(docs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     tree = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))  # a null source stays apart and first
     doc = F.struct("doc_id", *carry)
     leaves = docs.select(tree.alias("tree"), leaf_digest().alias("digest"), doc.alias("doc"), F.col("doc_id").alias("rank"))
+    leaves = saved(leaves, "leaf-digests")  # sorting in ranges reads its input twice
     subroots, paths = _proofs(_placed(leaves, "rank", "digest"))
     sources = subroots.select(F.lit("").alias("tree"), "digest", F.struct("tree").alias("doc"))
     roots, tops = _proofs(_placed(sources, "doc"))
