@@ -142,26 +142,6 @@ def append_table(df: DataFrame, name: str, path: str, partition_by: Sequence[str
     return spark.table(name)
 
 
-def replace_table_partitions(df: DataFrame, name: str, path: str, partition_by: Sequence[str]) -> DataFrame:
-    """Replace only the partitions present in ``df`` of a partitioned catalog table.
-
-    Creates the table on first use. ``insertInto`` binds by position, so the
-    columns are put in the table's order first; the session must use dynamic
-    partition overwrite, or every other partition would be deleted.
-    """
-    spark = df.sparkSession
-    if not table_exists(spark, name):
-        return materialize_table(df, name, path, partition_by)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.select(*spark.table(name).columns).write.insertInto(name, overwrite=True)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    spark.catalog.refreshTable(name)
-    return spark.table(name)
-
-
 def write_jdbc(
     df: DataFrame,
     url: str,

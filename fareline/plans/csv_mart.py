@@ -21,8 +21,8 @@ def csv_files_to_mart(spark: SparkSession, files_dir: str, zones: DataFrame, roo
     lines = csv_lines.file_lines(spark, files_dir)
     staged = []
     for service in TAXI_SERVICES:
-        lake, quarantine = f"{root}/lake", f"{root}/lake/_quarantine/{service.name}"
-        landed, _ = land_months(lines, service, months_named(lines, service), lake, quarantine)
+        lake = f"{root}/lake"
+        landed, _ = land_months(lines, service, months_named(lines, service), lake)
         rows = read_lake(spark, lake, service, landed.schema).select(*service.column_names)
         staged.append(publish_view(models.stage_taxi(rows, service), f"stg_{service.name}_trips_landed"))
     fact = models.trip_fact(*staged, models.zone_dimension(zones))

@@ -1,7 +1,7 @@
 """Ingest jobs: CSV batch files to the lake, the lake to the warehouse, and file conversions.
 
-Lake layout: ``{lake}/{service}/year=YYYY/month=M/part-*.parquet`` (gzip),
-FHV as headed gzip CSV. The year and month always come from the file's name,
+Lake layout: ``{lake}/{service}/outcome=clean/year=YYYY/month=M/part-*.parquet`` (gzip),
+FHV as headed gzip CSV; lines that cannot be used lie under ``outcome=quarantined``. The year and month always come from the file's name,
 never from the pickup, so a late row stays in its file's month. Month
 partitions are replaced with dynamic partition overwrite, so a rerun or a
 restart after a failure leaves the same content and never duplicates.
@@ -12,6 +12,7 @@ No rows pass through the driver; load reports are gathered with
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -20,12 +21,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fareline.operators.filters import drop_zero_passengers
+from fareline.operators.partition_swap import replace_partitions
 from fareline.operators.sinks import (
-    empty_months,
     append_table,
+    empty_months,
     materialize_table,
     read_csv_gzip,
-    replace_table_partitions,
     write_csv_gzip,
     write_jdbc,
     write_lake_months,
@@ -38,6 +39,9 @@ from fareline.sources.lake import months_filter
 
 log = logging.getLogger(__name__)
 
+CLEAN, QUARANTINED = "clean", "quarantined"
+QUARANTINE_SCHEMA = "source_file string, line_no long, reason string, line string, year int, month int"
+
 
 @dataclass
 class LoadReport:
@@ -49,8 +53,13 @@ class LoadReport:
 # ---------------------------------------------------------------- lines: profiles and quarantine
 
 
+def stored_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored CSV lines, without copies."""
+    return csv_lines.unique_lines(tables.read_csv_lines(spark, tables_dir))
+
+
 def judged_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return csv_lines.parse_all_services(tables.read_csv_lines(spark, tables_dir))
+    return csv_lines.parse_all_services(stored_lines(spark, tables_dir))
 
 
 def csv_bad_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,25 +71,20 @@ def csv_bad_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def batch_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per CSV batch file: service, month, data lines and how many are good or bad."""
-    lines = csv_lines.unique_lines(tables.read_csv_lines(spark, tables_dir))
-    files = lines.groupBy("source_file").agg(F.count_if(F.col("line_no") > 1).alias("data_lines"))
-    judged = (
-        judged_lines(spark, tables_dir)
-        .groupBy("source_file")
-        .agg(
-            F.count_if(F.col("reason").isNull()).alias("good_lines"),
-            F.count_if(F.col("reason").isNotNull()).alias("bad_lines"),
-        )
+    judged = csv_lines.parse_all_services(stored_lines(spark, tables_dir), unknown=True)
+    known, good = F.col("service").isNotNull(), F.col("reason").isNull()
+    counts = judged.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("data_lines"),
+        F.count_if(known & good).alias("good_lines"),
+        F.count_if(known & ~good).alias("bad_lines"),
     )
-    out = files.join(judged, "source_file", "left")
-    return out.select(
+    files = tables.read_csv_lines(spark, tables_dir).select("source_file").distinct()  # one may hold only a header
+    return files.join(counts, "source_file", "left").select(
         "source_file",
         csv_lines.file_service().alias("service"),
         csv_lines.file_year().alias("year"),
         csv_lines.file_month().alias("month"),
-        "data_lines",
-        F.coalesce("good_lines", F.lit(0)).cast("bigint").alias("good_lines"),
-        F.coalesce("bad_lines", F.lit(0)).cast("bigint").alias("bad_lines"),
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("data_lines", "good_lines", "bad_lines")],
     )
 
 
@@ -101,50 +105,64 @@ def late_arriving_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def land_months(
-    lines: DataFrame,
-    service: Service,
-    months: Sequence[tuple[int, int]] | None,
-    lake_root: str,
-    quarantine_path: str | None = None,
+    lines: DataFrame, service: Service, months: Sequence[tuple[int, int]] | None, lake_root: str
 ) -> tuple[DataFrame, LoadReport]:
     """Clean the listed months' files of one service and replace those months in the lake.
 
-    Bad lines go to ``quarantine_path``, by month like the lake. In both, exactly
-    the listed months change: one that has no rows this time ends up empty. Returns
-    the lake rows of the landed months and a load report (rows, column types,
-    quarantined lines).
+    Clean rows and quarantined lines are written in one pass, by outcome and month.
+    In both, exactly the listed months change: one that has no rows this time ends
+    up empty. ``lines`` has each line once. Returns the lake rows of the landed
+    months and a load report (rows, column types, quarantined lines).
     """
-    # Lines are parsed once for both outputs (lake and quarantine).
-    parsed = saved(csv_lines.parse_service_lines(lines, service, list(months) if months else None), "parsed-lines")
-    good = csv_lines.good_rows(parsed, service)
-    bad = csv_lines.bad_lines(parsed, "year", "month")
-    counts = {(r.year, r.month): r for r in _lines_by_month(parsed).collect()}
     spark = lines.sparkSession
-    target = f"{lake_root}/{service.name}"
-    if service is FHV:
-        write_csv_gzip(good, target, mode="overwrite", partition_by=("year", "month"))
-    else:
-        write_lake_months(good, target)
-    gone = [m for m in months or () if m not in counts or not counts[m].good]
-    empty_months(spark, target, good.schema, gone, text=service is FHV)
-    if quarantine_path:
-        write_lake_months(bad, quarantine_path)
-        clean = [m for m in months or () if m not in counts or not counts[m].bad]
-        empty_months(spark, quarantine_path, bad.schema, clean)
-    report = LoadReport(
-        rows=sum(r.good for r in counts.values()),
-        dtypes=good.dtypes,
-        quarantined=sum(r.bad for r in counts.values()) if quarantine_path else 0,
-    )
+    parsed = csv_lines.parse_service_lines(lines, service, list(months) if months else None)
+    good = csv_lines.good_rows(parsed, service)
+    counts = (_land_csv if service.name == FHV.name else _land_parquet)(parsed, service, months, f"{lake_root}/{service.name}")
+    totals = {o: sum(n for (outcome, *_), n in counts.items() if outcome == o) for o in (CLEAN, QUARANTINED)}
+    for outcome, schema in ((CLEAN, good.schema), (QUARANTINED, StructType.fromDDL(QUARANTINE_SCHEMA))):
+        gone = [m for m in months or () if not counts.get((outcome, *m))]
+        is_text = service.name == FHV.name and outcome == CLEAN
+        empty_months(spark, f"{lake_root}/{service.name}/outcome={outcome}", schema, gone, text=is_text)
+    report = LoadReport(rows=totals[CLEAN], dtypes=good.dtypes, quarantined=totals[QUARANTINED])
     log.info("landed %s months %s: %d rows, %d lines quarantined, columns %s", service.name, months, report.rows, report.quarantined, report.dtypes)
-    listed = [(y, m) for y, m in months] if months else None
-    return read_lake(spark, lake_root, service, good.schema, listed), report
+    return read_lake(spark, lake_root, service, good.schema, list(months) if months else None), report
+
+
+def _land_parquet(parsed: DataFrame, service: Service, months: Sequence[tuple[int, int]] | None, path: str) -> dict[tuple, int]:
+    """Write clean and bad lines at once; returns the rows of each outcome and month.
+
+    Every row names the load that wrote it, which tells new months from those
+    that an earlier load left.
+    """
+    load, bad = uuid.uuid4().hex[:12], F.col("reason").isNotNull()
+    rows = parsed.select(
+        *service.column_names,
+        "reason",
+        *[F.when(bad, F.col(c)).alias(c) for c in ("source_file", "line_no", "line")],
+        F.lit(load).alias("load"),
+        F.when(bad, QUARANTINED).otherwise(CLEAN).alias("outcome"),
+        "year",
+        "month",
+    )
+    write_lake_months(rows, path, ("outcome", "year", "month"))
+    stored = parsed.sparkSession.read.schema("load string, outcome string, year int, month int").parquet(path)
+    if months:
+        stored = stored.filter(months_filter(months))
+    return _rows_by_month(stored.filter(F.col("load") == load))
 
 
-def _lines_by_month(parsed: DataFrame) -> DataFrame:
-    """Good and bad lines of each file month."""
-    is_good = F.col("reason").isNull()
-    return parsed.groupBy("year", "month").agg(F.count_if(is_good).alias("good"), F.count_if(~is_good).alias("bad"))
+def _land_csv(parsed: DataFrame, service: Service, months: Sequence[tuple[int, int]] | None, path: str) -> dict[tuple, int]:
+    """As ``_land_parquet``, with clean rows as headed gzip CSV. Two formats need two writes, so lines are parsed once before."""
+    parsed = saved(parsed, "parsed-lines")
+    write_csv_gzip(csv_lines.good_rows(parsed, service), f"{path}/outcome={CLEAN}", partition_by=("year", "month"))
+    write_lake_months(csv_lines.bad_lines(parsed, "year", "month"), f"{path}/outcome={QUARANTINED}")
+    outcome = F.when(F.col("reason").isNull(), CLEAN).otherwise(QUARANTINED)
+    return _rows_by_month(parsed.withColumn("outcome", outcome))
+
+
+def _rows_by_month(rows: DataFrame) -> dict[tuple, int]:
+    """Rows by outcome, year and month; bounded by the calendar."""
+    return {tuple(r)[:3]: r[3] for r in rows.groupBy("outcome", "year", "month").count().collect()}
 
 
 def read_lake(
@@ -155,8 +173,8 @@ def read_lake(
     months: Sequence[tuple[int, int]] | None = None,
 ) -> DataFrame:
     """Lake rows of a service, pruned to the listed months when given."""
-    path = f"{lake_root}/{service.name}"
-    if service is FHV:
+    path = f"{lake_root}/{service.name}/outcome={CLEAN}"
+    if service.name == FHV.name:
         df = read_csv_gzip(spark, path, schema)
     else:
         df = spark.read.schema(schema).parquet(path)
@@ -165,6 +183,11 @@ def read_lake(
     return df
 
 
+def read_quarantine(spark: SparkSession, lake_root: str, service: Service) -> DataFrame:
+    """The lines of a service that could not be landed, with their reasons and file months."""
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{lake_root}/{service.name}/outcome={QUARANTINED}")
+
+
 def file_months(spark: SparkSession, tables_dir: str, service: Service) -> list[tuple[int, int]]:
     """The (year, month) pairs named by a service's batch files (one small distinct query)."""
     return months_named(tables.read_csv_lines(spark, tables_dir), service)
@@ -178,8 +201,7 @@ def months_named(lines: DataFrame, service: Service) -> list[tuple[int, int]]:
 
 def ingest_month(spark: SparkSession, tables_dir: str, service: Service, year: int, month: int, lake_root: str) -> DataFrame:
     """Clean one month of a service's CSV files and land it in the lake partition of that month."""
-    lines = tables.read_csv_lines(spark, tables_dir)
-    out, _ = land_months(lines, service, [(year, month)], lake_root, f"{lake_root}/_quarantine/{service.name}")
+    out, _ = land_months(stored_lines(spark, tables_dir), service, [(year, month)], lake_root)
     return out
 
 
@@ -209,10 +231,19 @@ def ingest_fhv_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def backfill(spark: SparkSession, tables_dir: str, service: Service, months: Sequence[tuple[int, int]], lake_root: str) -> DataFrame:
     """Load a list of months in one job; listed months are replaced, others untouched."""
-    lines = tables.read_csv_lines(spark, tables_dir)
-    land_months(lines, service, months, lake_root, f"{lake_root}/_quarantine/{service.name}")
-    schema = csv_lines.good_rows(csv_lines.parse_service_lines(lines.limit(0), service), service).schema
-    return read_lake(spark, lake_root, service, schema)
+    landed, _ = land_months(stored_lines(spark, tables_dir), service, months, lake_root)
+    return read_lake(spark, lake_root, service, landed.schema)
+
+
+def land_csv_files(spark: SparkSession, files_dir: str, service: Service, lake_root: str) -> DataFrame:
+    """Convert a service's gzip CSV files in ``files_dir`` to monthly gzip Parquet; returns the lake's rows.
+
+    Replaces every month that a file names. A field belongs to the column that its
+    own file's header names, so files may have their columns in different orders.
+    """
+    lines = csv_lines.file_lines(spark, files_dir)
+    landed, _ = land_months(lines, service, months_named(lines, service), lake_root)
+    return read_lake(spark, lake_root, service, landed.schema)
 
 
 def backfill_months(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -230,9 +261,8 @@ def full_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = run_folder(spark, "full_load")
     months = file_months(spark, tables_dir, YELLOW)
     lake = backfill(spark, tables_dir, YELLOW, months, f"{root}/lake")
-    table = replace_table_partitions(
-        lake.filter(months_filter(months)), "yellow_trips_warehouse", f"{root}/warehouse/yellow_trips", ("year", "month")
-    )
+    name = f"yellow_trips_warehouse_{root.rsplit('-', 1)[1]}"  # a table of its own for each run
+    table = replace_partitions(lake, name, f"{root}/warehouse/yellow_trips", ("year", "month"), months)
     for row in warehouse_month_counts(table).collect():
         log.info("warehouse yellow %04d-%02d: %d rows", row.year, row.month, row.rows)
     return table.select(*YELLOW.column_names, "year", "month")
@@ -276,9 +306,9 @@ def lake_to_warehouse_load(
 ) -> tuple[DataFrame, dict[str, int]]:
     """Fill missing passengers and load into one table partitioned by month.
 
-    Replaces the loaded month partitions by default (a rerun leaves the same
-    rows); ``append=True`` appends instead. A month listed in
-    ``months`` that has no lake rows ends up empty in the table. Missing passenger counts before and
+    Replaces ``months``, or those that the lake has, each in one step (a rerun
+    leaves the same rows); ``append=True`` appends instead. A listed month that has
+    no lake rows ends up empty in the table. Missing passenger counts before and
     after the fill are observed during the load.
     """
     before = Observation("missing_before")
@@ -288,12 +318,7 @@ def lake_to_warehouse_load(
     if append:
         result = append_table(filled, table, path, ("year", "month"))
     else:
-        result = replace_table_partitions(filled, table, path, ("year", "month"))
-        there = lake.select("year", "month").distinct().collect() if months else []
-        gone = set(months or ()) - {(r.year, r.month) for r in there}
-        if gone:
-            empty_months(lake.sparkSession, path, result.schema, gone)
-            lake.sparkSession.catalog.refreshTable(table)
+        result = replace_partitions(filled, table, path, ("year", "month"), months)
     counts = {"missing_before": int(before.get.get("missing", 0)), "missing_after": int(after.get.get("missing", 0))}
     return result, counts
 
@@ -302,7 +327,8 @@ def lake_to_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Yellow lake months 2019-01 .. 2021-12 loaded into one warehouse table by month."""
     lake = yellow_lake_months(spark, tables_dir, SPAN_MONTHS)
     root = run_folder(spark, "warehouse")
-    table, counts = lake_to_warehouse_load(lake, "yellow_trips_by_month", f"{root}/yellow_trips_by_month", months=SPAN_MONTHS)
+    name = f"yellow_trips_by_month_{root.rsplit('-', 1)[1]}"  # a table of its own for each run
+    table, counts = lake_to_warehouse_load(lake, name, f"{root}/{name}", months=SPAN_MONTHS)
     log.info("missing passenger counts before and after filling: %s", counts)
     return table.select(*YELLOW.column_names, "year", "month")
 

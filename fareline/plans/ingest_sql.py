@@ -88,7 +88,8 @@ select source_file, cast(count(*) as bigint) as good_lines,
 from good group by 1"""
 
 
-def _good_rows(service: Service, month_filter: str) -> str:
+def good_rows_sql(service: Service, month_filter: str = "") -> str:
+    """The clean rows of a service's files under its ingest profile."""
     cols = ", ".join(service.column_names)
     return f"""
 with {_LINES}
@@ -103,12 +104,12 @@ def _first_month(service: Service) -> str:
     )
 
 
-INGEST_YELLOW_MONTH_SQL = _good_rows(YELLOW, _first_month(YELLOW))
-INGEST_GREEN_MONTH_SQL = _good_rows(GREEN, _first_month(GREEN))
-INGEST_FHV_MONTH_SQL = _good_rows(FHV, _first_month(FHV))
-LANDED_GREEN_SQL = _good_rows(GREEN, "")
-BACKFILL_MONTHS_SQL = _good_rows(YELLOW, "")
-FULL_LOAD_SQL = _good_rows(YELLOW, "")
+INGEST_YELLOW_MONTH_SQL = good_rows_sql(YELLOW, _first_month(YELLOW))
+INGEST_GREEN_MONTH_SQL = good_rows_sql(GREEN, _first_month(GREEN))
+INGEST_FHV_MONTH_SQL = good_rows_sql(FHV, _first_month(FHV))
+LANDED_GREEN_SQL = good_rows_sql(GREEN)
+BACKFILL_MONTHS_SQL = good_rows_sql(YELLOW)
+FULL_LOAD_SQL = good_rows_sql(YELLOW)
 
 _YELLOW_FILLED = ", ".join(
     "coalesce(case when isnan(passenger_count) then null else passenger_count end, 0) as passenger_count"

@@ -1,9 +1,10 @@
 """Parsing the lines of monthly CSV batch files into typed trip rows.
 
 The lines arrive as a table (source_file, line_no, line). Line 1 of a file is
-its header. Fields are separated by commas and never quoted; an empty field is
-missing; a trailing carriage return is ignored. A stored (source_file, line_no)
-pair counts once, while equal text under two line numbers is two rows.
+its header, which says which column each field belongs to; a column that it does
+not name is missing. Fields are separated by commas and never quoted; an empty field is
+missing; a trailing carriage return is ignored. A stored copy of a line (same file
+and number) counts once, while equal text under two line numbers is two rows.
 
 A data line is bad, with the first failing reason, when:
 
@@ -17,6 +18,10 @@ are the removal of stored copies and the small join with the header lines.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,7 +51,7 @@ def files_of(lines: DataFrame, service: Service, months: list[tuple[int, int]] |
     The name filter is a string prefix test on source_file, pushed into the scan.
     """
     prefix = f"{service.name}_tripdata_"
-    out = lines.filter(F.col("source_file").startswith(prefix))
+    out = lines.filter(_is_of(service))
     if months:
         names = [f"{prefix}{y:04d}-{m:02d}_" for y, m in sorted(set(months))]
         cond = None
@@ -77,23 +82,31 @@ def file_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unique_lines(lines: DataFrame) -> DataFrame:
-    """Each stored (source_file, line_no) once; stored copies are identical."""
-    return lines.dropDuplicates(["source_file", "line_no"])
+    """Each line once; stored copies are equal in every column, so this is a hash aggregate without a sort."""
+    return lines.select("source_file", "line_no", "line").distinct()
 
 
 def _clean(col: str = "line") -> Column:
     return F.regexp_replace(F.col(col), "\r$", "")
 
 
-def with_fields(lines: DataFrame, save_headers: bool = True) -> DataFrame:
-    """Data lines with their fields and their file header's field count.
+def _columns_of(header: Column, service: Service) -> Column:
+    """For each column of the service, the place of its name in a header from 1, or null; case and spaces do not count."""
+    names = F.transform(F.split(F.lower(header), ",", -1), F.trim)
+    places = [F.nullif(F.array_position(names, F.lit(name.lower())).cast("int"), F.lit(0)) for name in service.column_names]
+    return F.array(*places)
+
+
+def with_fields(lines: DataFrame, services: Sequence[Service], save_headers: bool = True) -> DataFrame:
+    """Data lines with their fields and what their file's header says: its field count and each column's place.
 
     The headers, one row per file, are saved first: the join then knows their
     size and need not read the text again. ``save_headers=False`` leaves that
     out, for micro-batches.
     """
+    places = F.coalesce(*[F.when(_is_of(s), _columns_of(_clean(), s)) for s in services])
     headers = lines.filter(F.col("line_no") == 1).select(
-        F.col("source_file").alias("_hf"), F.size(F.split(_clean(), ",", -1)).alias("_header_fields")
+        F.col("source_file").alias("_hf"), F.size(F.split(_clean(), ",", -1)).alias("_header_fields"), places.alias("_places")
     )
     if save_headers:
         headers = saved(headers, "headers")
@@ -101,9 +114,13 @@ def with_fields(lines: DataFrame, save_headers: bool = True) -> DataFrame:
     return data.join(headers, F.col("source_file") == F.col("_hf"), "left").drop("_hf")
 
 
+def _is_of(service: Service) -> Column:
+    return F.col("source_file").startswith(f"{service.name}_tripdata_")
+
+
 def _field(i: int) -> Column:
-    """The i-th field, null when empty."""
-    f = F.try_element_at(F.col("_fields"), F.lit(i + 1))
+    """The field of the service's i-th column, null when empty or not in the header."""
+    f = F.try_element_at(F.col("_fields"), F.col("_places")[i])
     return F.when(f != "", f)
 
 
@@ -155,8 +172,8 @@ def parse_fields(lines_with_fields: DataFrame, service: Service) -> DataFrame:
 
 
 def parse_service_lines(lines: DataFrame, service: Service, months: list[tuple[int, int]] | None = None) -> DataFrame:
-    """All data lines of the service's (listed) files, typed, with ``reason``."""
-    return parse_fields(with_fields(unique_lines(files_of(lines, service, months))), service)
+    """All data lines of the service's (listed) files, typed, with ``reason``. ``lines`` has each line once."""
+    return parse_fields(with_fields(files_of(lines, service, months), [service]), service)
 
 
 def good_rows(parsed: DataFrame, service: Service) -> DataFrame:
@@ -169,32 +186,28 @@ def bad_lines(parsed: DataFrame, *more: str) -> DataFrame:
     return parsed.filter(F.col("reason").isNotNull()).select("source_file", "line_no", "reason", "line", *more)
 
 
-def parse_all_services(lines: DataFrame) -> DataFrame:
-    """Every data line of every service, judged by its own service's rules, in one pass.
+def parse_all_services(lines: DataFrame, unknown: bool = False) -> DataFrame:
+    """Every data line of every service, judged by its own service's rules, in one pass. ``lines`` has each line once.
 
     Columns: source_file, line_no, line, reason, service, year, month and
-    pickup (the second field, parsed). Files of no known service are left out.
+    pickup (the second column, parsed). Files of no known service are left out,
+    or with ``unknown`` kept with a null service.
     """
-    known = None
-    reason = None
-    pickup = None
-    service = None
+    judged = []
     for svc in SERVICES.values():
-        mine = F.col("source_file").startswith(f"{svc.name}_tripdata_")
-        r, typed = _service_exprs(svc)
-        p = parse_timestamp(_field(1))
-        known = mine if known is None else known | mine
-        reason = F.when(mine, r) if reason is None else reason.when(mine, r)
-        pickup = F.when(mine, p) if pickup is None else pickup.when(mine, p)
-        service = F.when(mine, F.lit(svc.name)) if service is None else service.when(mine, F.lit(svc.name))
-    deduped = with_fields(unique_lines(lines.filter(known)))
-    return deduped.select(
+        reason, _ = _service_exprs(svc)
+        found = F.struct(reason.alias("reason"), F.lit(svc.name).alias("service"), parse_timestamp(_field(1)).alias("pickup"))
+        judged.append(F.when(_is_of(svc), found))
+    known = reduce(or_, map(_is_of, SERVICES.values()))
+    rows = with_fields(lines if unknown else lines.filter(known), list(SERVICES.values()))
+    rows = rows.select("source_file", "line_no", "line", F.coalesce(*judged).alias("found"))
+    return rows.select(
         "source_file",
         "line_no",
         "line",
-        reason.alias("reason"),
-        service.alias("service"),
+        "found.reason",
+        "found.service",
         file_year().alias("year"),
         file_month().alias("month"),
-        pickup.alias("pickup"),
+        "found.pickup",
     )

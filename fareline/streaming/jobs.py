@@ -29,6 +29,7 @@ from fareline.operators.filters import in_span, known_zones
 from fareline.operators.joins import join_zones
 from fareline.operators.sinks import write_lake_months
 from fareline.plans import models
+from fareline.plans.restate import month_of
 from fareline.services import FHV, TAXI_SERVICES, YELLOW, Service
 from fareline.session import run_folder
 from fareline.sources import csv_lines, tables
@@ -285,10 +286,6 @@ PARTIAL_COLUMNS = [name for name, _ in _PARTIAL_SUMS] + [
 ]
 
 
-def _month_key(col: str = "revenue_month"):
-    return F.date_format(col, "yyyy-MM")
-
-
 def upsert_group_totals(batch_partials: DataFrame, state_path: str, batch_id: int, scratch: str) -> None:
     """Fold one batch's group sums into the stored group totals, rewriting only the months it touches.
 
@@ -309,7 +306,7 @@ def upsert_group_totals(batch_partials: DataFrame, state_path: str, batch_id: in
 def _updated_totals(batch_partials: DataFrame, state_path: str) -> DataFrame:
     """The stored totals of the months in a batch with the batch's sums added."""
     spark = batch_partials.sparkSession
-    parts = batch_partials.withColumn("month_key", _month_key()).select(*MART_KEYS, "month_key", *PARTIAL_COLUMNS)
+    parts = batch_partials.withColumn("month_key", month_of("revenue_month")).select(*MART_KEYS, "month_key", *PARTIAL_COLUMNS)
     if _exists(spark, state_path):
         months = [r[0] for r in parts.select("month_key").distinct().collect()]
         stored = spark.read.parquet(state_path).filter(F.col("month_key").isin(months))
@@ -402,7 +399,7 @@ def stream_ingest_yellow_files(
         taken = [r.source_file for r in names.collect()]  # at most files_per_batch names
         # A file may be stored in several parts that arrive in different batches: take all of it now.
         lines = spark.read.schema(schema).parquet(landing_dir).filter(F.col("source_file").isin(taken))
-        parsed = csv_lines.parse_fields(csv_lines.with_fields(csv_lines.unique_lines(lines), save_headers=False), YELLOW)
+        parsed = csv_lines.parse_fields(csv_lines.with_fields(csv_lines.unique_lines(lines), [YELLOW], save_headers=False), YELLOW)
         write_lake_months(csv_lines.good_rows(parsed, YELLOW), f"{lake_root}/{YELLOW.name}/ingest_batch={batch_id}")
         csv_lines.bad_lines(parsed).write.mode("overwrite").parquet(f"{lake_root}/_quarantine/batch_id={batch_id}")
         done = spark.createDataFrame([(name,) for name in taken], "source_file string")

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import gzip
+
 import pytest
 from pyspark.sql import functions as F
 
 from fareline.functions.codes import coerce_int_codes
 from fareline.plans import ingest, ingest_sql
-from fareline.services import FHV, GREEN, YELLOW
+from fareline.services import FHV, GREEN, PROFILES, YELLOW
 from fareline.session import run_folder
 from fareline.sources import csv_lines
 from tests.rowcompare import assert_same
@@ -74,9 +76,9 @@ def test_month_ingest_rerun_is_stable(spark, sf_dir):
     lake = run_folder(spark, "lake-test")
     y, m = ingest.file_months(spark, sf_dir, GREEN)[0]
     ingest.ingest_month(spark, sf_dir, GREEN, y, m, lake)
-    before = spark.read.parquet(f"{lake}/green").count()
+    before = spark.read.parquet(f"{lake}/green/outcome=clean").count()
     ingest.ingest_month(spark, sf_dir, GREEN, y, m, lake)
-    assert spark.read.parquet(f"{lake}/green").count() == before > 0
+    assert spark.read.parquet(f"{lake}/green/outcome=clean").count() == before > 0
 
 
 def test_lake_to_warehouse_reload_is_stable(spark, sf_dir):
@@ -120,14 +122,13 @@ def test_reload_changes_exactly_the_listed_months(spark, service, mode):
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
     try:
         lake = run_folder(spark, "lake-test")
-        quarantine = f"{lake}/_quarantine/{service.name}"
         both = [(2020, 2), (2020, 3)]
-        ingest.land_months(month_lines(spark, service, both), service, both, lake, quarantine)
-        out, report = ingest.land_months(month_lines(spark, service, both[1:], good=False), service, both[1:], lake, quarantine)
+        ingest.land_months(month_lines(spark, service, both), service, both, lake)
+        out, report = ingest.land_months(month_lines(spark, service, both[1:], good=False), service, both[1:], lake)
         assert (out.count(), report.rows, report.quarantined) == (0, 0, 2)
         rows = ingest.read_lake(spark, lake, service, out.schema).select("year", "month").collect()
         assert [tuple(r) for r in rows] == [(2020, 2)]
-        kept = spark.read.parquet(quarantine).groupBy("month").count().collect()
+        kept = ingest.read_quarantine(spark, lake, service).groupBy("month").count().collect()
         assert {r.month: r["count"] for r in kept} == {2: 1, 3: 2}
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", before)
@@ -139,3 +140,37 @@ def test_warehouse_month_without_lake_rows_ends_empty(spark, sf_dir):
     ingest.lake_to_warehouse_load(lake, "wh_gone_test", path)
     table, _ = ingest.lake_to_warehouse_load(lake.filter("month = 1"), "wh_gone_test", path, months=[(2019, 1), (2019, 2)])
     assert [r.month for r in table.select("month").distinct().collect()] == [1]
+
+
+def test_a_second_run_returns_only_its_own_folder(spark, tmp_path):
+    for query in (ingest.lake_to_warehouse, ingest.full_load):
+        sizes = []
+        for months in ([(2020, 2), (2020, 3)], [(2020, 3)]):
+            folder = str(tmp_path / f"{query.__name__}-{len(months)}")
+            lines = month_lines(spark, YELLOW, months)
+            lines.write.parquet(f"{folder}/trip_csv_lines.parquet")
+            good = csv_lines.good_rows(csv_lines.parse_service_lines(lines, YELLOW), YELLOW)
+            casts = [F.col(name).cast(kind).alias(name) for name, kind in YELLOW.columns]
+            good.select(*casts).write.parquet(f"{folder}/yellow_trips.parquet")
+            sizes.append(query(spark, folder).count())
+        assert sizes == [2, 1]
+
+
+def test_fields_belong_to_the_columns_that_the_header_names(spark, tmp_path):
+    # Made-up files: the second has its columns reversed and an unknown one, the third lacks the last column.
+    names, values = YELLOW.column_names, YELLOW_LINE.format(year=2020, month=2).replace(",1,5,", ",x,5,").split(",")
+    files = {
+        "yellow_tripdata_2020-02_b000.csv.gz": (names, values),
+        "yellow_tripdata_2020-03_b000.csv.gz": ([*names[::-1], "note"], [*values[::-1], "?"]),
+        "yellow_tripdata_2020-04_b000.csv.gz": (names[:-1], values[:-1]),
+    }
+    for name, rows in files.items():
+        with gzip.open(tmp_path / name, "wt") as file:
+            file.write("".join(",".join(row) + "\n" for row in [*rows, rows[1], ["short"]]))
+    lake = run_folder(spark, "files-test")
+    for _ in range(2):
+        landed = ingest.land_csv_files(spark, str(tmp_path), PROFILES["yellow_four_codes"], lake)
+        rows = {r.month: r for r in landed.collect()}
+        assert landed.count() == 6 and rows[2][:-2] == rows[3][:-2] and rows[2].payment_type == 0
+        assert rows[4][:-3] == rows[2][:-3] and rows[4].congestion_surcharge is None
+        assert ingest.read_quarantine(spark, lake, YELLOW).count() == 3

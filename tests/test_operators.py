@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fareline.functions import codes
 from fareline.operators import dedupe, filters, joins, sinks
+from fareline.operators.partition_swap import replace_partitions
 from fareline.plans import ingest, models
 from fareline.services import GREEN, PROFILES, YELLOW
 from fareline.session import run_folder
@@ -173,7 +174,7 @@ def test_append_then_replace_partitions(spark):
     sinks.append_table(df, name, f"{root}/t", ("year", "month"))
     sinks.append_table(df.filter("month = 1"), name, f"{root}/t", ("year", "month"))
     assert spark.table(name).count() == 3
-    sinks.replace_table_partitions(df.filter("month = 1"), name, f"{root}/t", ("year", "month"))
+    replace_partitions(df.filter("month = 1"), name, f"{root}/t", ("year", "month"))
     assert sorted(r.v for r in spark.table(name).collect()) == [1, 2]
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fareline.operators import partition_swap
 from fareline.operators.partition_swap import partition_keys, partition_versions, replace_partitions
-from fareline.plans import models, restate
+from fareline.plans import merge, models, restate
 from fareline.services import GREEN, YELLOW
 from fareline.session import run_folder
 from fareline.sources import tables
@@ -95,3 +95,13 @@ def test_replaced_partitions_may_be_read_from_the_table(spark):
     more = spark.table(table).filter("month < 3").withColumn("n", F.col("n") * 10)
     found = replace_partitions(more.filter("month = 1"), table, path, ["year", "month"], [(2020, 1), (2020, 2)])
     assert sorted(map(tuple, found.collect())) == [(3, 2020, 3), (10, 2020, 1)]
+
+
+def test_merged_loads_keep_trips_without_a_pickup_time(spark, odd_dir, raw):
+    zones = tables.read_zones(spark, odd_dir)
+    load = (raw["green"], raw["yellow"])
+    merged = merge.merge_loads([load, load], zones)
+    dim = models.zone_dimension(zones)
+    once = models.trip_fact(models.stage_green(load[0]), models.stage_yellow(load[1]), dim)
+    assert merged.filter("pickup_datetime is null").count() == once.filter("pickup_datetime is null").count() > 0
+    assert rows(merged) == rows(once)
