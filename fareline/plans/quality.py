@@ -1,13 +1,13 @@
 """Graded data tests of the models and profiles of the raw trip tables.
 
-The fourteen declared tests run as one Spark plan: every test is a one-row
-aggregate and the rows are unioned, so identical staging subtrees are planned
-once and their shuffles reused.
+All declared tests of a model but the unique ones are counted by one aggregate
+over its rows. The report stages every table once, so each is deduplicated once.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +16,6 @@ from fareline.functions.codes import MONEY, is_missing, month_bucket
 from fareline.operators.filters import in_span
 from fareline.operators.quality import (
     check_accepted_values,
-    check_relationships,
     check_unique,
     null_counts,
     orphan_counts,
@@ -24,7 +23,7 @@ from fareline.operators.quality import (
 )
 from fareline.plans import models
 from fareline.services import FHV, GREEN, TAXI_SERVICES, YELLOW, Service
-from fareline.session import run_folder
+from fareline.session import run_folder, saved
 from fareline.sources import tables
 
 ACCEPTED_PAYMENT_TYPES = [1, 2, 3, 4, 5, 6]
@@ -67,52 +66,65 @@ MODEL_DEPENDANTS = {
 }
 
 
-def failure_count(test: DeclaredTest, df: DataFrame, zone_keys: DataFrame) -> DataFrame:
-    """One row with one column, failures, for a declared test on ``df``; ``zone_keys`` from ``parent_keys``."""
-    if test.check == "unique":
-        failing = check_unique(df, test.column)
-    elif test.check == "not_null":
-        return df.agg(F.count_if(F.col(test.column).isNull()).cast("bigint").alias("failures"))
-    elif test.check == "relationships":
-        failing = check_relationships(df, test.column, zone_keys, keys_ready=True)
-    elif test.check == "accepted_values":
-        failing = check_accepted_values(df, test.column, ACCEPTED_PAYMENT_TYPES)
-    else:
-        raise ValueError(f"unknown check {test.check}")
-    return failing.agg(F.count(F.lit(1)).cast("bigint").alias("failures"))
+def _row_tests(df: DataFrame, tests: list[DeclaredTest], zone_keys: DataFrame) -> DataFrame:
+    """One row with the failures of each test, as ``f0``, ``f1`` and so on; ``zone_keys`` from ``parent_keys``."""
+    counts = []
+    for i, test in enumerate(tests):
+        value = F.col(test.column)
+        if test.check == "not_null":
+            failures = F.count_if(value.isNull())
+        elif test.check == "accepted_values":  # counts values, not rows
+            failures = F.count_distinct(F.when(~value.isin(ACCEPTED_PAYMENT_TYPES), value))
+        elif test.check == "relationships":
+            key = f"_zone{i}"
+            df = df.join(zone_keys.withColumnRenamed("_parent_key", key), value == F.col(key), "left")
+            failures = F.count_if(value.isNotNull() & F.col(key).isNull())
+        else:
+            raise ValueError(f"unknown check {test.check}")
+        counts.append(failures.cast("bigint").alias(f"f{i}"))
+    return df.agg(*counts)
 
 
 def run_tests(tests: list[DeclaredTest], models_by_name: dict[str, DataFrame], zones: DataFrame) -> DataFrame:
     """The graded report of ``tests``: model, column_name, check_name, severity, failures, status."""
     zone_keys = parent_keys(zones, "LocationID")
     parts = []
-    for t in tests:
-        counted = failure_count(t, models_by_name[t.model], zone_keys)
-        parts.append(
-            counted.select(
-                F.lit(t.model).alias("model"),
-                F.lit(t.column).alias("column_name"),
-                F.lit(t.check).alias("check_name"),
-                F.lit(t.severity).alias("severity"),
-                F.col("failures"),
-                F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.lit(t.severity)).alias("status"),
-            )
+    for name in dict.fromkeys(t.model for t in tests):
+        mine = [t for t in tests if t.model == name]
+        unique, others = [t for t in mine if t.check == "unique"], [t for t in mine if t.check != "unique"]
+        for test in unique:
+            repeated = check_unique(models_by_name[name], test.column).agg(F.count(F.lit(1)).alias("f0"))
+            parts.append(_graded(repeated, [test]))
+        if others:
+            parts.append(_graded(_row_tests(models_by_name[name], others, zone_keys), others))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _graded(counts: DataFrame, tests: list[DeclaredTest]) -> DataFrame:
+    """A row for each test from the one row of their failures."""
+    rows = [
+        F.struct(
+            F.lit(t.model).alias("model"),
+            F.lit(t.column).alias("column_name"),
+            F.lit(t.check).alias("check_name"),
+            F.lit(t.severity).alias("severity"),
+            F.col(f"f{i}").alias("failures"),
+            F.when(F.col(f"f{i}") == 0, F.lit("pass")).otherwise(F.lit(t.severity)).alias("status"),
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        for i, t in enumerate(tests)
+    ]
+    return counts.select(F.inline(F.array(*rows)))
 
 
 def model_frames(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """The tested models; staging is deduplicated once and read from storage by whatever builds on it."""
     green, yellow, dim = models.staged_inputs(spark, tables_dir)
-    fhv = models.stage_fhv(tables.read_fhv(spark, tables_dir))
-    mart = models.monthly_zone_revenue(models.trip_fact(green, yellow, dim))
+    green, yellow = saved(green, "staged-green"), saved(yellow, "staged-yellow")
     return {
         "stage_green_trips": green,
         "stage_yellow_trips": yellow,
-        "stage_fhv_trips": fhv,
-        "monthly_zone_revenue": mart,
+        "stage_fhv_trips": models.stage_fhv(tables.read_fhv(spark, tables_dir)),
+        "monthly_zone_revenue": models.monthly_zone_revenue(models.trip_fact(green, yellow, dim)),
     }
 
 

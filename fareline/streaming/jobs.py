@@ -5,10 +5,10 @@ work folder and writes each micro-batch with ``foreachBatch`` into a folder
 named by the batch id, replacing it. A batch that is re-run after a failure
 gets the same id and the same input files from the offset log, so it
 replaces its own output: results are exactly once and a restart never double
-counts. Counting jobs keep no streaming state at all: each batch writes its
-partial counts and the result folds the partials. Jobs that must remember
-every key ever seen (cross-batch deduplication) keep it in the state store;
-on a cluster set the RocksDB provider so that state spills to disk.
+counts. No job keeps streaming state. Counting jobs write partial counts for each
+batch, and the result folds them. The revenue mart, which counts each trip once,
+keeps the trips it has taken in an index by month on shared storage, and a batch
+reads only the months it touches.
 
 No watermark drops rows: the data promise bounds lateness only within one
 file, while across files the order is open, so every row is counted however
@@ -20,12 +20,13 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fareline.functions.codes import MONEY, cast_integer, month_bucket, trip_key
-from fareline.operators.filters import in_span, known_zones
+from fareline.operators.dedupe import dedupe_by_key
+from fareline.operators.filters import in_span, known_zones, require_vendor
 from fareline.operators.joins import join_zones
 from fareline.operators.sinks import write_lake_months
 from fareline.plans import models
@@ -37,8 +38,6 @@ from fareline.sources import csv_lines, tables
 # So many arriving files make up a micro-batch at most, so that a failure repeats one batch and not the whole table.
 FILES_PER_BATCH = 1000
 
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 @dataclass(frozen=True)
 class StreamPaths:
@@ -106,13 +105,6 @@ def write_batch_output(df: DataFrame, folder: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
 
 
-def _use_state_store_on_disk(spark: SparkSession) -> None:
-    key = "spark.sql.streaming.stateStore.providerClass"
-    current = spark.conf.get(key, None)
-    if not current or current.endswith("HDFSBackedStateStoreProvider"):
-        spark.conf.set(key, ROCKSDB_PROVIDER)
-
-
 # ---------------------------------------------------------------- counting streams
 
 
@@ -194,49 +186,27 @@ def stream_fhv_base_daily_counts(spark: SparkSession, tables_dir: str) -> DataFr
     return stream_fhv_base_daily_counts_job(spark, tables.table_path(tables_dir, FHV.table), paths)
 
 
-# ---------------------------------------------------------------- keyed upserts
+# ---------------------------------------------------------------- keys across batches
 
 
-def latest_per_key(spark: SparkSession, folder: str, schema: StructType, keys: list[str]) -> DataFrame:
-    """The newest emitted row per key from a folder of per-batch outputs (``batch_id=N``)."""
-    emitted = spark.read.schema(schema.add("batch_id", "long")).parquet(folder)
-    w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return emitted.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn", "batch_id")
+def key_partials(batch: DataFrame) -> DataFrame:
+    rows = batch.filter(in_span(YELLOW.pickup) & F.col("VendorID").isNotNull())
+    return rows.groupBy(
+        trip_key("VendorID", YELLOW.pickup).alias("trip_id"),
+        cast_integer("VendorID").alias("vendor_id"),
+        F.col(YELLOW.pickup).alias("pickup_datetime"),
+    ).agg(F.count(F.lit(1)).alias("rows_seen"))
 
 
 def stream_dedupe_yellow_keys_job(spark: SparkSession, yellow_path: str, paths: StreamPaths) -> DataFrame:
     """One row per (vendor, pickup) key with the rows seen so far.
 
-    A stateful count per key in update mode: each batch emits only the keys
-    it touched, with their running totals, and the result keeps each key's
-    newest emission, so a key is reported once.
+    Each batch writes how often it holds a key. The counts of a key add up when
+    they are read, so no state has to remember the keys.
     """
-    _use_state_store_on_disk(spark)
-    stream = read_parquet_stream(spark, yellow_path, YELLOW.schema).filter(
-        in_span(YELLOW.pickup) & F.col("VendorID").isNotNull()
-    )
-    counted = stream.groupBy("VendorID", YELLOW.pickup).agg(F.count(F.lit(1)).alias("rows_seen"))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        out = batch.select(
-            trip_key("VendorID", YELLOW.pickup).alias("trip_id"),
-            cast_integer("VendorID").alias("vendor_id"),
-            F.col(YELLOW.pickup).alias("pickup_datetime"),
-            F.col("rows_seen").cast("bigint").alias("rows_seen"),
-        )
-        write_batch_output(out, paths.output, batch_id)
-
-    query = (
-        counted.writeStream.queryName(f"dedupe_keys_{abs(hash(paths.root)) % 10**8}")
-        .outputMode("update")
-        .foreachBatch(handle)
-        .option("checkpointLocation", paths.checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    partial_count_stream(read_parquet_stream(spark, yellow_path, YELLOW.schema), key_partials, paths, "dedupe_keys")
     schema = StructType.fromDDL("trip_id string, vendor_id bigint, pickup_datetime timestamp_ntz, rows_seen bigint")
-    return latest_per_key(spark, paths.output, schema, ["trip_id"])
+    return fold_partials(spark, paths, schema, ["trip_id", "vendor_id", "pickup_datetime"], ["rows_seen"])
 
 
 def stream_dedupe_yellow_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -251,12 +221,37 @@ MART_KEYS = ["revenue_zone", "revenue_month", "service_type"]
 
 _PARTIAL_SUMS = [(name, src) for name, src in models.REVENUE_SUMS]
 
+TRIP_KEY = ["trip_id", "service_type"]
+_INDEX_SCHEMA = "trip_id string, service_type string, month string, batch_id long"
+
 
 def _staged_stream(spark: SparkSession, tables_dir: str, service: Service, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """A taxi table as a stream, deduplicated by key across the whole stream (first arrival kept)."""
+    """A taxi table as a stream of staged rows, repeated keys included."""
     raw = read_parquet_stream(spark, tables.table_path(tables_dir, service.table), service.schema, files_per_batch)
-    first = raw.filter(F.col("VendorID").isNotNull()).dropDuplicates(list(service.key))
-    return models.tag_service(models.stage_taxi_rows(first, service), service.label)
+    return models.tag_service(models.stage_taxi_rows(require_vendor(raw), service), service.label)
+
+
+def take_new_trips(batch: DataFrame, index: str, batch_id: int) -> DataFrame:
+    """The trips of a batch that no earlier batch had, one for each key; they are added to the index.
+
+    The index holds what the mart needs of every trip taken, by pickup month and
+    batch. A key has its month in it, so only the months of the batch are read. A
+    batch that is run again replaces what it added.
+    """
+    spark = batch.sparkSession
+    rows = batch.withColumn("month", month_of("pickup_datetime"))
+    months = [r.month for r in rows.select("month").distinct().collect()]
+    new = dedupe_by_key(rows, TRIP_KEY)
+    stored = [folder for month in months if _exists(spark, folder := f"{index}/month={month}")]
+    if stored:
+        taken = spark.read.option("basePath", index).schema(_INDEX_SCHEMA).parquet(*stored)
+        new = new.join(taken.filter(F.col("batch_id") < batch_id).select(*TRIP_KEY), TRIP_KEY, "left_anti")
+    columns = [*TRIP_KEY, "pickup_location_id", "dropoff_location_id", "pickup_datetime", "passenger_count", "trip_distance"]
+    measures = [source for _, source in _PARTIAL_SUMS]
+    rows = new.select(*columns, *measures, "month", F.lit(batch_id).cast("long").alias("batch_id"))
+    write_lake_months(rows, index, ("month", "batch_id"))
+    added = [folder for month in months if _exists(spark, folder := f"{index}/month={month}/batch_id={batch_id}")]
+    return spark.read.schema(rows.drop("month", "batch_id").schema).parquet(*added) if added else rows.limit(0)
 
 
 def revenue_partials(batch: DataFrame, dim: DataFrame) -> DataFrame:
@@ -323,21 +318,21 @@ def stream_monthly_revenue_upsert_job(
 ) -> DataFrame:
     """Keep the revenue mart current as green and yellow rows stream in.
 
-    Keys are deduplicated across the whole stream (first arrival kept, in
-    the state store). Each batch is staged and zone-joined like the trip
+    Keys are deduplicated across the whole stream: a trip counts in the first
+    batch that has its key. Each batch is staged and zone-joined like the trip
     fact, reduced to per-group sums and counts, and folded into the stored
     group totals of the months it touches; the mart's averages are derived
     from those totals when read. Groups are keyed by zone name, month and
     service, so no group is ever stored twice, and each batch costs the size
     of its own months, not of the history.
     """
-    _use_state_store_on_disk(spark)
     dim = models.zone_dimension(tables.read_zones(spark, tables_dir))
     streams = [_staged_stream(spark, tables_dir, s, files_per_batch) for s in TAXI_SERVICES]
     stream = streams[0].unionByName(streams[1])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch_output(revenue_partials(batch, dim), f"{paths.root}/batches", batch_id)
+        new = take_new_trips(batch, f"{paths.root}/taken", batch_id)
+        write_batch_output(revenue_partials(new, dim), f"{paths.root}/batches", batch_id)
         mine = spark.read.parquet(f"{paths.root}/batches/batch_id={batch_id}")
         upsert_group_totals(mine, paths.output, batch_id, f"{paths.root}/next")
 

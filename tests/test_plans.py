@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from fareline.plans import analytics, ingest, models
+import re
+
+from fareline.plans import analytics, ingest, models, quality
 from fareline.sources import tables
 
 
@@ -30,8 +32,6 @@ def test_span_filter_and_pruning_reach_the_scan(spark, sf_dir):
 
 
 def test_two_column_audit_reads_two_columns(spark, sf_dir):
-    from fareline.plans import quality
-
     plan = plan_of(quality.passenger_count_audit(spark, sf_dir))
     assert "ReadSchema: struct<tpep_pickup_datetime:timestamp_ntz,passenger_count:double>" in plan
 
@@ -66,3 +66,17 @@ def test_warehouse_load_pushes_pickup_bounds(spark, sf_dir):
     pushed = plan[plan.index("PushedFilters") :]
     assert "GreaterThanOrEqual(tpep_pickup_datetime,2019-12-01" in pushed
     assert "LessThan(tpep_pickup_datetime,2020-01-01" in pushed
+
+
+def test_quality_report_deduplicates_each_table_once(spark, sf_dir):
+    plan = plan_of(quality.quality_report(spark, sf_dir))
+    # Only the for-hire staging is left in the plan; green and yellow are read as staged.
+    assert plan.count("Window [") + plan.count("Window(") <= 1
+    assert plan.count("fhv_trips.parquet") == 1 and "yellow_trips.parquet" not in plan
+
+
+def test_copies_of_lines_are_removed_once_without_a_sort(spark, sf_dir):
+    plan = plan_of(ingest.batch_profile(spark, sf_dir))
+    assert "SortAggregate" not in plan
+    # A partial and a final aggregate remove the copies.
+    assert len(re.findall(r"keys=\[source_file#\d+, line_no#\d+L?, line#\d+\]", plan)) == 2

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from fareline.operators.quality import check_accepted_values, check_relationships, check_unique, null_counts
 from fareline.plans import build, quality, quality_sql
+from fareline.session import run_folder
+from fareline.sources import tables
 from tests.rowcompare import assert_same
 
 CASES = [
@@ -54,6 +56,22 @@ def test_build_and_test_models(spark, sf_dir, duck):
     assert report.filter(F.col("status") == "error").count() == 0
 
 
+def test_a_failed_error_test_blocks_the_models_built_from_it(spark, sf_dir):
+    folder = run_folder(spark, "blocked")
+    for name in ("yellow_trips", "fhv_trips", "taxi_zones"):
+        tables.read_table(spark, sf_dir, name).write.parquet(f"{folder}/{name}.parquet")
+    # Made up for the test: every green trip ends in a zone that does not exist.
+    green = tables.read_green(spark, sf_dir).withColumn("DOLocationID", F.lit(999).cast("long"))
+    green.write.parquet(f"{folder}/green_trips.parquet")
+    mart, report = build.build_models(spark, folder)
+    statuses = {(r.model, r.column_name, r.check_name): r.status for r in report.collect()}
+    assert mart is None and len(statuses) == 14
+    assert statuses["stage_green_trips", "dropoff_location_id", "relationships"] == "error"
+    assert statuses["monthly_zone_revenue", "revenue_monthly_total_amount", "not_null"] == "skipped"
+    with pytest.raises(build.ModelTestFailed):
+        build.build_and_test_models(spark, folder)
+
+
 def test_preview_zero_rows(spark, sf_dir):
     df = quality.preview_rows(spark, sf_dir, n=0)
     assert df.count() == 0 and len(df.columns) == 18

@@ -33,12 +33,37 @@ def test_rerun_adds_nothing(spark, sf_dir, duck):
     assert_same(second, duck, streams_sql.STREAM_ZONE_HOURLY_COUNTS_SQL)
 
 
-def test_keys_reported_once_across_restart(spark, sf_dir):
-    paths = jobs.StreamPaths(run_folder(spark, "stream-keys"))
-    path = tables.table_path(sf_dir, YELLOW.table)
-    jobs.stream_dedupe_yellow_keys_job(spark, path, paths)
-    out = jobs.stream_dedupe_yellow_keys_job(spark, path, paths)
-    assert out.count() == out.select("trip_id").distinct().count()
+def arriving(spark, folder, trips, service):
+    """Write trips as the next file that arrives in a table's folder."""
+    trips.coalesce(1).write.mode("append").parquet(f"{folder}/{service.table}.parquet")
+
+
+def test_keys_add_up_over_batches_and_restarts(spark, sf_dir):
+    folder, paths = run_folder(spark, "keys"), jobs.StreamPaths(run_folder(spark, "stream-keys"))
+    raw = tables.read_yellow(spark, sf_dir)
+    for _ in range(3):  # the same trips arrive three times
+        arriving(spark, folder, raw, YELLOW)
+        out = jobs.stream_dedupe_yellow_keys_job(spark, tables.table_path(folder, YELLOW.table), paths)
+    once = {r.trip_id: r.rows_seen for r in jobs.stream_dedupe_yellow_keys(spark, sf_dir).collect()}
+    assert [(r.trip_id, r.rows_seen) for r in out.orderBy("trip_id").collect()] == sorted((k, 3 * n) for k, n in once.items())
+
+
+def test_revenue_counts_a_trip_once_without_streaming_state(spark, sf_dir):
+    folder, paths = run_folder(spark, "repeats"), jobs.StreamPaths(run_folder(spark, "stream-repeats"))
+    tables.read_zones(spark, sf_dir).write.parquet(f"{folder}/taxi_zones.parquet")
+    for service in (GREEN, YELLOW):
+        raw = tables.read_trips(spark, sf_dir, service)
+        kept = models.dedupe_by_key(models.require_vendor(raw), list(service.key))
+        first = kept.orderBy(service.pickup).limit(1).withColumn(service.pickup, F.lit(None).cast("timestamp_ntz"))
+        arriving(spark, folder, kept.union(first), service)
+    batch = norm_rows(spark_rows(models.revenue_plan(spark, folder)))
+    for late in (False, True):
+        if late:  # all trips arrive again
+            for service in (GREEN, YELLOW):
+                arriving(spark, folder, tables.read_trips(spark, folder, service), service)
+        mart = jobs.stream_monthly_revenue_upsert_job(spark, folder, paths)
+        assert norm_rows(spark_rows(mart)) == batch
+    assert not jobs._exists(spark, f"{paths.checkpoint}/state")
 
 
 def test_files_arriving_in_batches(spark, sf_dir):
