@@ -43,15 +43,16 @@ def partition_versions(spark: SparkSession, table: str, by: Sequence[str], keys:
     return found
 
 
-def write_versions(rows: DataFrame, path: str, by: Sequence[str], compression: str = "zstd") -> None:
+def write_versions(rows: DataFrame, path: str, by: Sequence[str], dealt: bool = False) -> None:
     """Write rows, which have a ``version``, into the folders of their partition and version.
 
     A second write of the same partition and version replaces the first. Rows are
-    rebalanced by partition, so that each gets few files and a large one several.
+    rebalanced by partition, so that each gets few files and a large one several,
+    unless the caller has ``dealt`` them to tasks already.
     """
     folders = [*by, VERSION]
-    writer = rows.hint("rebalance", *folders).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.option("compression", compression).partitionBy(*folders).parquet(path)
+    rows = rows if dealt else rows.hint("rebalance", *folders)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*folders).parquet(path)
 
 
 def point_partitions(spark: SparkSession, table: str, path: str, by: Sequence[str], versions: Mapping[Key, str]) -> None:

@@ -116,11 +116,20 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.table(name)
 
 
-def materialize_table(df: DataFrame, name: str, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Rebuild a model as a catalog table stored at ``path``."""
+def materialize_table(
+    df: DataFrame,
+    name: str,
+    path: str,
+    partition_by: Sequence[str] = (),
+    bucket_by: tuple[int, str, str] | None = None,
+) -> DataFrame:
+    """Rebuild a model as a catalog table stored at ``path``; ``bucket_by`` has the number of buckets, their column and the sort column."""
     writer = df.write.mode("overwrite").format("parquet").option("path", path)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    if bucket_by:
+        buckets, column, order = bucket_by
+        writer = writer.bucketBy(buckets, column).sortBy(order)
     writer.saveAsTable(name)
     return df.sparkSession.table(name)
 

@@ -15,15 +15,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fareline.plans.inputs import taxi_trips
-from fareline.session import ensure_checkpoint_dir
+from fareline.session import ensure_checkpoint_dir, saved
 
 DAMPING = 0.85
 
 def trip_graph(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(nodes, edges): nodes(location_id); edges(src, dst, weight) with weight = trips src -> dst."""
+    """(nodes, edges): nodes(location_id); edges(src, dst, weight) with weight = trips src -> dst.
+
+    The edges are saved, so that nodes and ranks come from them and not from the trips again.
+    """
     edges = trips.groupBy(F.col("pu_zone").alias("src"), F.col("do_zone").alias("dst")).agg(
         F.count(F.lit(1)).cast("double").alias("weight")
     )
+    edges = saved(edges, "zone-edges")
     nodes = (
         edges.select(F.col("src").alias("location_id"))
         .union(edges.select(F.col("dst").alias("location_id")))

@@ -78,23 +78,19 @@ def read_drifted(spark: SparkSession, paths: Sequence[str], target: StructType)
 
 
 def write_partitioned_copy(
-    df: DataFrame,
-    timestamp_col: str,
-    cluster_col: str,
-    path: str,
-    table: str,
+    df: DataFrame, timestamp_col: str, cluster_col: str, path: str, table: str, buckets: int | None = None
 ) -> DataFrame:
-    """Store rows unchanged as a table partitioned by the timestamp's year and month
-    and clustered (sorted within each file) by ``cluster_col``.
-
-    No shuffle: each task sorts its own rows by partition then cluster key and
-    writes one file per month it holds, so files carry tight min/max statistics
-    on the cluster column. Returns the catalog table; a filter on
-    pickup_year/pickup_month prunes partitions.
+    """Store rows unchanged as a table partitioned by the timestamp's year and month and clustered by ``cluster_col``.
+
+    Within a month, rows are bucketed by the timestamp and each bucket is sorted by
+    ``cluster_col``. Rows of one instant share a bucket, so deduplicating the copy
+    by any key with the timestamp in it needs no shuffle. (A key column of doubles
+    could not serve here: Spark normalises it first.) Rows are dealt to their buckets
+    before they are written, so a month has one file for each. ``buckets`` is the
+    session's number of shuffle partitions by default. Returns the catalog table; a
+    filter on pickup_year/pickup_month prunes partitions.
     """
-    staged = (
-        df.withColumn("pickup_year", F.year(timestamp_col))
-        .withColumn("pickup_month", F.month(timestamp_col))
-        .sortWithinPartitions("pickup_year", "pickup_month", cluster_col)
-    )
-    return materialize_table(staged, table, path, partition_by=("pickup_year", "pickup_month"))
+    buckets = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    staged = df.withColumn("pickup_year", F.year(timestamp_col)).withColumn("pickup_month", F.month(timestamp_col))
+    dealt = staged.repartition(buckets, timestamp_col)
+    return materialize_table(dealt, table, path, ("pickup_year", "pickup_month"), (buckets, timestamp_col, cluster_col))

@@ -5,7 +5,9 @@ from __future__ import annotations
 import re
 
 from fareline.plans import analytics, ingest, models, quality
-from fareline.sources import tables
+from fareline.services import GREEN
+from fareline.session import run_folder
+from fareline.sources import lake, tables
 
 
 def plan_of(df) -> str:
@@ -48,9 +50,6 @@ def test_overlap_never_joins_pairs(spark, sf_dir):
 
 
 def test_partition_filter_prunes_lake_months(spark, sf_dir):
-    from fareline.session import run_folder
-    from fareline.sources import lake
-
     root = run_folder(spark, "prune")
     raw = tables.read_green(spark, sf_dir)
     raw.withColumn("year", raw.lpep_pickup_datetime.substr(1, 4).cast("int")).withColumn(
@@ -80,3 +79,14 @@ def test_copies_of_lines_are_removed_once_without_a_sort(spark, sf_dir):
     assert "SortAggregate" not in plan
     # A partial and a final aggregate remove the copies.
     assert len(re.findall(r"keys=\[source_file#\d+, line_no#\d+L?, line#\d+\]", plan)) == 2
+
+
+def test_staging_a_bucketed_copy_needs_no_shuffle(spark, sf_dir):
+    root = run_folder(spark, "bucketed")
+    raw = tables.read_green(spark, sf_dir)
+    copy = lake.write_partitioned_copy(raw, GREEN.pickup, "VendorID", root, f"bucketed_{root.rsplit('-', 1)[1]}", buckets=3)
+    assert copy.count() == raw.count()
+    staged = models.stage_green(copy)
+    assert "Exchange" not in plan_of(staged) and "Exchange" in plan_of(models.stage_green(raw))
+    march = plan_of(copy.filter("pickup_year = 2020 and pickup_month = 3"))
+    assert "InMemoryFileIndex(1 paths)" in march
