@@ -3,7 +3,9 @@
 Karp-Rabin hashes of token windows (seeds) pair a document with benchmark items. Each pair is
 tiled: the longest run of equal tokens that overlaps no tile yet becomes a tile,
 again and again, until only runs shorter than a seed are left. An item leaks if
-tiles cover enough of it, in whatever order its parts appear.
+tiles cover enough of it, in whatever order its parts appear. Pairs whose seeds
+cannot cover enough are dropped before tiling, so a common opening costs little.
+An item shorter than a seed leaks where its whole word sequence occurs.
 
 The benchmark goes out in blocks of bounded size, each held against all
 documents, so documents are never shuffled.
@@ -35,12 +37,18 @@ class Benchmark:
         self.ids = items["item_id"].to_pylist()
         self.id_type = items["item_id"].type
         texts = pa.concat_arrays([pa.array([], items["text"].type), *items["text"].chunks])
-        words, self.bounds = word_hashes(texts, PLAIN_WORDS)
+        words, self.bounds = word_hashes(texts, PLAIN_WORDS, unspaced=True)
         seeds, ends = window_hashes(words, self.bounds, seed_words)
         owner = np.repeat(np.arange(len(self.ids)), np.diff(ends))
         place = np.arange(len(seeds)) - ends[owner]
-        # An item shorter than a seed has no seed that could tell it from chance.
-        long = np.diff(self.bounds)[owner] >= seed_words
+        sizes = np.diff(self.bounds)
+        long = sizes[owner] >= seed_words
+        self.short = {}  # by number of words: the hashes of all short items, and the items
+        for size in np.unique(sizes[(sizes > 0) & (sizes < seed_words)]):
+            hashes, at = window_hashes(words, self.bounds, int(size))
+            items_of = np.flatnonzero(sizes == size)
+            by_hash = np.argsort(hashes[at[items_of]], kind="stable")
+            self.short[int(size)] = hashes[at[items_of]][by_hash], items_of[by_hash]
         order = np.argsort(seeds[long], kind="stable")
         self.seeds, self.owner, self.place = seeds[long][order], owner[long][order], place[long][order]
         self.sift = np.zeros(1 << _SIFT_BITS, bool)
@@ -55,6 +63,17 @@ class Benchmark:
         return np.repeat(maybe, count), np.repeat(first, count) + steps
 
 
+def _short_leaks(words: np.ndarray, bounds: np.ndarray, block: Benchmark) -> Iterator[tuple[int, int, int]]:
+    """(text, item, words) for every short item whose words follow each other in a text."""
+    for size, (hashes, items) in block.short.items():
+        found, ends = window_hashes(words, bounds, size)
+        first, last = np.searchsorted(hashes, found, "left"), np.searchsorted(hashes, found, "right")
+        at = np.flatnonzero(last > first)
+        texts = np.searchsorted(ends, at, "right") - 1
+        pairs = {(int(text), int(item)) for text, k in zip(texts, at, strict=True) for item in items[first[k] : last[k]]}
+        yield from ((text, item, size) for text, item in sorted(pairs))
+
+
 def tiled_words(text_at: np.ndarray, item_at: np.ndarray, seed_words: int) -> int:
     """How many words of an item greedy tiling covers.
 
@@ -85,23 +104,42 @@ def tiled_words(text_at: np.ndarray, item_at: np.ndarray, seed_words: int) -> in
     return int(in_item.sum())
 
 
-def _leaks(batches: Iterator[pa.RecordBatch], block: Benchmark, seed_words: int) -> Iterator[pa.RecordBatch]:
+def _promising(pair: np.ndarray, place: np.ndarray, sizes: np.ndarray, seed_words: int, min_coverage: float) -> np.ndarray:
+    """Which hits belong to pairs whose seeds together touch enough of the item.
+
+    Hits are ordered by ``pair`` and then by ``place`` in the item, of ``sizes`` words.
+    """
+    follows = np.append(pair[1:] == pair[:-1], False)
+    touched = np.where(follows, np.minimum(np.append(place[1:], 0) - place, seed_words), seed_words)
+    starts = np.flatnonzero(np.append(True, ~follows[:-1]))
+    enough = np.add.reduceat(touched, starts) >= min_coverage * sizes[starts]
+    return np.repeat(enough, np.diff(np.append(starts, len(pair))))
+
+
+def _leaks(
+    batches: Iterator[pa.RecordBatch], block: Benchmark, seed_words: int, min_coverage: float
+) -> Iterator[pa.RecordBatch]:
+    item_words = np.diff(block.bounds)
     for batch in small_batches(batches):
-        seeds, ends = window_hashes(*word_hashes(batch["text"], PLAIN_WORDS), seed_words)
+        words, bounds = word_hashes(batch["text"], PLAIN_WORDS, unspaced=True)
+        seeds, ends = window_hashes(words, bounds, seed_words)
+        found = list(_short_leaks(words, bounds, block))
         at, hit = block.hits(seeds)
-        if not len(at):
+        if len(at):
+            doc, item, place = np.searchsorted(ends, at, "right") - 1, block.owner[hit], block.place[hit]
+            order = np.lexsort((place, item, doc))
+            pair = doc[order] * len(block.ids) + item[order]
+            keep = _promising(pair, place[order], item_words[item[order]], seed_words, min_coverage)
+            order, pair = order[keep], pair[keep]
+            for rows in np.split(order, np.flatnonzero(np.diff(pair)) + 1) if len(order) else []:
+                d, i = int(doc[rows[0]]), int(item[rows[0]])
+                found.append((d, i, tiled_words(at[rows] - ends[d], place[rows], seed_words)))
+        if not found:
             continue
-        doc, item = np.searchsorted(ends, at, "right") - 1, block.owner[hit]
-        order = np.lexsort((item, doc))
-        pair = doc[order] * len(block.ids) + item[order]
-        found = []
-        for rows in np.split(order, np.flatnonzero(np.diff(pair)) + 1):
-            d, i = int(doc[rows[0]]), int(item[rows[0]])
-            covered = tiled_words(at[rows] - ends[d], block.place[hit[rows]], seed_words)
-            found.append((batch["doc_id"][d].as_py(), block.ids[i], covered, int(np.diff(block.bounds)[i])))
+        columns = [(batch["doc_id"][d].as_py(), block.ids[i], covered, int(item_words[i])) for d, i, covered in found]
         types = [batch["doc_id"].type, block.id_type, pa.int64(), pa.int64()]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(c, t) for c, t in zip(zip(*found, strict=True), types, strict=True)],
+            [pa.array(c, t) for c, t in zip(zip(*columns, strict=True), types, strict=True)],
             ["doc_id", "item_id", "covered_words", "item_words"],
         )
 
@@ -112,9 +150,9 @@ def leaked_items(
     """A row for each document and benchmark item of which it holds ``min_coverage`` or more.
 
     Columns: ``doc_id``, ``item_id``, ``covered_words``, ``item_words``, ``coverage``.
-    Words are letters and digits, A-Z folded to a-z; punctuation is ignored. Null
-    and empty texts hold nothing, and items of fewer than ``seed_words`` words are
-    not searched for. Repeated rows are reported as often as they occur.
+    Words are letters and digits, A-Z folded to a-z, or single Chinese and Japanese
+    characters; punctuation is ignored. Null and empty texts and items hold nothing.
+    Repeated rows are reported as often as they occur.
     """
     items = benchmark.select("item_id", "text").filter("text is not null")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -127,7 +165,7 @@ def leaked_items(
         shared = docs.sparkSession.sparkContext.broadcast(block)
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            return _leaks(batches, Benchmark(shared.value, seed_words), seed_words)
+            return _leaks(batches, Benchmark(shared.value, seed_words), seed_words, min_coverage)
 
         part = docs.select("doc_id", "text").mapInArrow(run, schema)
         found = part if found is None else found.union(part)

@@ -58,27 +58,38 @@ WORDS = ~_members((9, 13), (32, 32))
 PLAIN_WORDS = _members((48, 57), (65, 90), (97, 122), (128, 255))
 
 
-def word_hashes(column: pa.Array, members: np.ndarray = WORDS) -> tuple[np.ndarray, np.ndarray]:
+# First bytes of Chinese characters and Japanese syllables in UTF-8; no other byte of a character has these values.
+_UNSPACED = _members((0xE3, 0xE9))
+
+
+def word_hashes(column: pa.Array, members: np.ndarray = WORDS, unspaced: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """A hash for each word of each text, A-Z folded to a-z, and each text's bounds among the words.
 
-    Words are runs of the bytes in ``members``.
+    Words are runs of the bytes in ``members``. With ``unspaced``, every character of
+    Chinese and Japanese, which put no spaces between words, is a word of its own.
     """
     data, bounds = text_bytes(column)
     hashes, counts = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
     for first, last in chunks(bounds):
         part, cut = data[bounds[first] : bounds[last]], bounds[first : last + 1] - bounds[first]
-        found, starts = _words_of(part, cut, members)
+        found, starts = _words_of(part, cut, members, unspaced)
         hashes.append(found)
         counts.append(np.diff(np.searchsorted(starts, cut)))
     return np.concatenate(hashes), np.cumsum(np.concatenate(counts))
 
 
-def _words_of(data: np.ndarray, cut: np.ndarray, members: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _words_of(data: np.ndarray, cut: np.ndarray, members: np.ndarray, unspaced: bool) -> tuple[np.ndarray, np.ndarray]:
     inside = members[data]
+    alone = np.flatnonzero(_UNSPACED[data]) if unspaced else np.zeros(0, np.int64)
+    marks = alone[(data[alone] == 0xE3) & (data[np.minimum(alone + 1, len(data) - 1)] == 0x80)]  # their punctuation
+    for k in range(3):
+        inside[marks + k] = False
     if not inside.any():
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
+    for edge in (alone, alone[alone + 3 < len(data)] + 3):  # a word begins at such a character and after it
+        begins[edge] = inside[edge]
     rims = cut[:-1][cut[:-1] < len(data)]
     begins[rims] = inside[rims]
     starts = np.flatnonzero(begins)

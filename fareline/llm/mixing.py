@@ -7,8 +7,8 @@ divided by its quality weight, and documents are taken in the order of their
 keys until the budget is reached.
 
 The running total over the keys never needs a source in one task: keys fall into
-bins, bins are summed, and only the bin in which the budget ends is looked at
-again, divided into finer bins.
+bins on a logarithmic scale, bins are summed, and only the bin in which the budget
+ends is looked at again, divided into finer bins until it holds a single document.
 """
 
 from __future__ import annotations
@@ -20,7 +20,6 @@ from fareline.llm.columns import WORD
 from fareline.session import saved
 
 BINS = 1024
-LEVELS = 3
 MAX_EPOCHS = 3
 
 
@@ -69,7 +68,7 @@ def mix_sources(docs: DataFrame, weights: list[float], seed: int = 17) -> DataFr
     """How often the mix takes each document of ``docs``.
 
     Returns ``doc_id``, ``size`` (words), ``source``, ``source_size``, ``target``,
-    ``times`` and ``taken`` (words, repeats counted). ``weights`` repeat over the
+    ``times``, ``taken`` (words, repeats counted) and ``mark``, a hash of the text. ``weights`` repeat over the
     sources in code-point order, a null source last. Documents are taken whole:
     the drawn part ends with the last document that fits, and the one document
     that fills the remaining gap best is added if it brings the total nearer. A
@@ -81,10 +80,12 @@ def mix_sources(docs: DataFrame, weights: list[float], seed: int = 17) -> DataFr
     key = F.pmod(F.xxhash64(F.col("doc_id"), F.lit(seed)), F.lit(2**52))
     uniform = (key + 0.5) / float(2**52)
     rows = saved(
-        docs.select("doc_id", "source", word_count(text).alias("size"), plain_share(text).alias("weight")).withColumn(
-            # Monotone in the exponential key, and between 0 and 1.
+        docs.select(
+            "doc_id", "source", F.xxhash64("text").alias("mark"), word_count(text).alias("size"), plain_share(text).alias("weight")
+        ).withColumn(
+            # The logarithm of the exponential key, moved between 0 and 1: it lies between -37 and 6.
             "place",
-            1 - F.pow(uniform, 1 / F.col("weight")),
+            (F.log(-F.log(uniform) / F.col("weight")) + 37) / 43,
         ),
         "sizes",
     )
@@ -111,7 +112,7 @@ def mix_sources(docs: DataFrame, weights: list[float], seed: int = 17) -> DataFr
     fills = F.coalesce((F.col("place") == F.col("f_place")) & (F.col("j.doc_id") == F.col("f_id")), F.lit(False))
     times = F.least(F.col("epochs") + (drawn | fills).cast("int"), F.lit(MAX_EPOCHS))
     return picked.select(
-        "j.doc_id", "size", "j.source", "source_size", "target", times.alias("times"), (times * F.col("size")).alias("taken")
+        "j.doc_id", "size", "j.source", "source_size", "target", times.alias("times"), (times * F.col("size")).alias("taken"), "mark"
     )
 
 
@@ -122,14 +123,14 @@ def _cuts(rows: DataFrame, targets: DataFrame) -> DataFrame:
     """Per source the place up to which documents are drawn, and the words still missing there."""
     state = targets.withColumn("cut", F.lit(0.0)).withColumn("gap", F.col("budget"))
     width = 1.0
-    for _ in range(LEVELS):
+    while width > 1e-15:  # beyond this, doubles do not tell places apart
         width /= BINS
         bins = (
             rows.alias("r")
             .join(state.alias("t"), F.col("r.source").eqNullSafe(F.col("t.source")))
             .filter((F.col("place") >= F.col("cut")) & (F.col("place") < F.col("cut") + width * BINS))
             .groupBy("t.source", F.floor((F.col("place") - F.col("cut")) / width).alias("bin"))
-            .agg(F.sum("size").alias("words"))
+            .agg(F.sum("size").alias("words"), F.count(F.lit(1)).alias("n"))
         )
         running = F.sum("words").over(Window.partitionBy("source").orderBy("bin"))
         # Bins that fit whole are drawn; the next level divides the first that does not.
@@ -139,7 +140,7 @@ def _cuts(rows: DataFrame, targets: DataFrame) -> DataFrame:
             .groupBy("source")
             .agg(
                 F.coalesce(F.max(F.when(F.col("running") <= F.col("gap"), F.col("running"))), F.lit(0)).alias("fits"),
-                F.min(F.when(F.col("running") > F.col("gap"), F.col("bin"))).alias("stop"),
+                F.min(F.when(F.col("running") > F.col("gap"), F.struct("bin", "n"))).alias("stop"),
             )
         )
         state = saved(
@@ -150,16 +151,26 @@ def _cuts(rows: DataFrame, targets: DataFrame) -> DataFrame:
                 "source_size",
                 "target",
                 "epochs",
-                (F.col("cut") + F.coalesce(F.col("stop"), F.lit(BINS)) * width).alias("cut"),
+                (F.col("cut") + F.coalesce(F.col("stop.bin"), F.lit(BINS)) * width).alias("cut"),
                 (F.col("gap") - F.coalesce(F.col("fits"), F.lit(0))).alias("gap"),
+                F.coalesce(F.col("stop.n"), F.lit(0)).alias("left"),
             ),
             "cuts",
         )
+        if state.filter("left > 1").isEmpty():
+            break
     return state
 
 
 def mixed_documents(docs: DataFrame, weights: list[float], seed: int = 17) -> DataFrame:
-    """``docs`` with every document repeated as often as the mix takes it; doc_id must be unique."""
-    times = mix_sources(docs, weights, seed).select(F.col("doc_id").alias("_id"), F.col("times").alias("_times"))
-    repeated = docs.join(times.filter("_times > 0"), F.col("doc_id") == F.col("_id"))
-    return repeated.withColumn("_turn", F.explode(F.sequence(F.lit(1), "_times"))).select(*docs.columns)
+    """``docs`` with every document repeated as often as the mix takes it.
+
+    Rows with the same id and text are taken alike, rows without an id too.
+    """
+    times = mix_sources(docs, weights, seed).filter("times > 0")
+    times = times.select("doc_id", "source", "mark", "times").distinct().alias("t")
+    marked = docs.withColumns({"_mark": F.xxhash64("text")}).alias("d")
+    same = [F.col(f"d.{c}").eqNullSafe(F.col(f"t.{c}")) for c in ("doc_id", "source")]
+    repeated = marked.join(times, [*same, F.col("_mark") == F.col("t.mark")])
+    turns = F.explode(F.sequence(F.lit(1), F.col("t.times"))).alias("_turn")
+    return repeated.select("d.*", turns).drop("_turn", "_mark")
