@@ -18,7 +18,7 @@ _UNITS = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 _BARE = "\0"
 
 BATCH_BYTES = 1 << 18
-CACHE_BYTES = 10 << 20
+CACHE_BYTES = 5 << 20  # of the units themselves; what a worker keeps for them takes about 30 times as much
 
 
 def tokenizer_path(name: str) -> str:
