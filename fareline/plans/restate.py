@@ -11,6 +11,7 @@ and a call that was stopped is finished by the next one.
 from __future__ import annotations
 
 import hashlib
+import logging
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
@@ -28,6 +29,9 @@ from fareline.operators.partition_swap import (
 )
 from fareline.plans import models
 from fareline.services import SERVICES, TAXI_SERVICES, Service
+from fareline.session import saved
+
+log = logging.getLogger(__name__)
 
 MONTH = "pickup_month"
 NO_MONTH = "none"  # the month of trips without a pickup time
@@ -142,3 +146,31 @@ def _remake(rows: DataFrame, tables: TripTables, table: str, versions: Mapping[t
     names = F.create_map(*[F.lit(text) for key, version in versions.items() for text in (key[0], version)])
     write_versions(rows.withColumn(VERSION, names[F.col(MONTH)]), path, [MONTH])
     point_partitions(spark, table, path, [MONTH], versions)
+
+
+def delivery_changes(stored: DataFrame, delivered: DataFrame, service: Service) -> DataFrame:
+    """The rows that two deliveries hold in different numbers, with ``copies_before`` and ``copies_after``.
+
+    For a look at a corrected delivery before it replaces anything. Rows are compared
+    over all columns of the service: null equals null, NaN equals NaN and 0.0 equals
+    -0.0. Copies are counted before the shuffle. Withdrawn and added rows are logged
+    by month of pickup.
+    """
+    sides = [
+        rows.select(*service.column_names, F.lit(before).alias("before"), F.lit(1 - before).alias("after"))
+        for rows, before in ((stored, 1), (delivered, 0))
+    ]
+    counts = sides[0].unionByName(sides[1]).groupBy(*service.column_names)
+    counts = counts.agg(F.sum("before").alias("copies_before"), F.sum("after").alias("copies_after"))
+    changes = saved(counts.filter("copies_before <> copies_after"), "delivery-changes")
+    for row in changes_by_month(changes, service).collect():
+        log.info("%s %s: %d rows withdrawn, %d added", service.name, row[MONTH], row.withdrawn, row.added)
+    return changes
+
+
+def changes_by_month(changes: DataFrame, service: Service) -> DataFrame:
+    """``withdrawn`` and ``added`` rows for each month of pickup, from what ``delivery_changes`` gives."""
+    more = F.col("copies_after") - F.col("copies_before")
+    return changes.groupBy(month_of(service.pickup).alias(MONTH)).agg(
+        F.sum(F.greatest(-more, F.lit(0))).alias("withdrawn"), F.sum(F.greatest(more, F.lit(0))).alias("added")
+    )

@@ -105,3 +105,14 @@ def test_merged_loads_keep_trips_without_a_pickup_time(spark, odd_dir, raw):
     once = models.trip_fact(models.stage_green(load[0]), models.stage_yellow(load[1]), dim)
     assert merged.filter("pickup_datetime is null").count() == once.filter("pickup_datetime is null").count() > 0
     assert rows(merged) == rows(once)
+
+
+def test_delivery_changes_count_rows_as_often_as_they_occur(spark, raw):
+    trips = raw["yellow"]
+    assert restate.delivery_changes(trips, trips.repartition(3), YELLOW).count() == 0
+    one = trips.filter(restate.month_of(YELLOW.pickup) == "2020-03").limit(1).withColumn("total_amount", F.lit(-0.0))
+    nan = one.withColumn("total_amount", F.lit(float("nan")))
+    stored, again = one.union(one).union(nan), one.withColumn("total_amount", F.lit(0.0)).union(nan).union(nan).union(nan)
+    changes = restate.delivery_changes(stored, again, YELLOW)
+    assert sorted((r.copies_before, r.copies_after) for r in changes.collect()) == [(1, 3), (2, 1)]
+    assert [tuple(r) for r in restate.changes_by_month(changes, YELLOW).collect()] == [("2020-03", 1, 2)]
