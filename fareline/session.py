@@ -29,16 +29,12 @@ RECOMMENDED_CONF = {
 # Adaptive execution coalesces the many initial shuffle partitions down to the
 # advisory size, so the initial count only has to suit the largest stage; scan
 # splits stay large enough to keep the task count manageable; skewed join
-# partitions above the threshold are split; streaming state lives in RocksDB
-# so that it spills to local disk instead of filling executor memory.
+# partitions above the threshold are split.
 LARGE_INPUT_CONF = {
     "spark.sql.shuffle.partitions": "8000",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.files.maxPartitionBytes": "512m",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
 }
 
 
