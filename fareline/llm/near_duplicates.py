@@ -14,6 +14,12 @@ original of the copies) and with its neighbours in the order of the sketches,
 read from the band on, where the most similar classes stand close together. That
 makes a few pairs per class however large the bucket is. Every pair is then
 confirmed on the full shingle sets.
+
+Texts that share a template crowd into one bucket without being near duplicates,
+and a true pair may stand apart there. So classes of large buckets that hold
+several groups are searched again by an exact join: of two sets that share 80% of
+their union, the rarest fifth of each has a shingle in common. Only pairs across
+groups come out of it.
 """
 
 from __future__ import annotations
@@ -36,6 +42,8 @@ BINS = BANDS * ROWS
 SLACK = 0.2
 # So many rows before it in its bucket's order is a class compared with.
 NEAREST = 2
+# Shingles fall into so many bins to estimate how common they are.
+SHINGLE_BINS = 1 << 20
 
 
 def shingle_sets(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -133,6 +141,42 @@ def _confirmed(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.R
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
+def _shingle_bins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many shingles fall into each bin."""
+    counts = np.zeros(SHINGLE_BINS, np.int64)
+    for batch in batches:
+        for packed in batch["shingles"]:
+            shingles = np.frombuffer(packed.as_buffer(), np.uint64)
+            np.add.at(counts, (shingles % np.uint64(SHINGLE_BINS)).astype(np.int64), 1)
+    full = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(full), pa.array(counts[full])], ["bin", "shingles"])
+
+
+def _rare_shingles(batches: Iterator[pa.RecordBatch], common: np.ndarray, percent: int) -> Iterator[pa.RecordBatch]:
+    """The rarest shingles of each set, of which a set that is near enough has one among its own rarest."""
+    for batch in batches:
+        keys, sizes = [np.zeros(0, np.uint64)], []
+        for packed in batch["shingles"]:
+            shingles = np.frombuffer(packed.as_buffer(), np.uint64)
+            order = np.lexsort((shingles, common[(shingles % np.uint64(SHINGLE_BINS)).astype(np.int64)]))
+            shared = -(-percent * len(shingles) // 100)  # at least so many, rounded up
+            keys.append(shingles[order[: len(shingles) - shared + 1]])
+            sizes.append((len(shingles), len(keys[-1])))
+        total, picked = np.array(sizes, np.int64).reshape(-1, 2).T
+        row = np.repeat(np.arange(len(picked)), picked)
+        place = np.arange(len(row)) - np.repeat(np.cumsum(picked) - picked, picked)
+        yield pa.RecordBatch.from_arrays(
+            [
+                pa.array(np.concatenate(keys).view(np.int64)),
+                batch["class"].take(pa.array(row)),
+                batch["group"].take(pa.array(row)),
+                pa.array(total[row]),
+                pa.array(total[row] - place),
+            ],
+            ["key", "class", "group", "n_shingles", "left"],
+        )
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Per document of ``docs``: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -160,9 +204,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         .select("class", "first_id", "of.*"),
         "classes",
     )
-    pairs = saved(_candidates(classes, percent), "candidates")
-    links = saved(_links(source, classes, pairs, shingle_words, percent), "confirmed")
-    stars = connected_components(links).withColumnRenamed("node", "class")
+    members = saved(_buckets(classes), "buckets")
+    pairs = saved(_candidates(classes, members, percent), "candidates")
+    sets = saved(_sets(source, classes, pairs.select(F.explode(F.array("a", "b")).alias("class")), shingle_words), "sets")
+    groups = saved(connected_components(_confirmed_pairs(pairs, sets, percent)), "groups")
+    unsettled = saved(_unsettled(members, groups), "unsettled")
+    if not unsettled.isEmpty():
+        sets = saved(_sets(source, classes, unsettled, shingle_words).join(unsettled, "class"), "sets")
+        across = _confirmed_pairs(saved(_pairs_across_groups(sets, percent), "candidates"), sets, percent)
+        groups = connected_components(groups.toDF("a", "b").union(across))
+    stars = groups.withColumnRenamed("node", "class")
     labelled = classes.select("class", "first_id").join(stars, "class", "left")
     labelled = labelled.withColumn("component", F.coalesce("component", "class"))
     lowest = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
@@ -177,11 +228,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     )
 
 
-def _candidates(classes: DataFrame, percent: int) -> DataFrame:
-    """Pairs of classes that share a bucket, a few for each class."""
+def _buckets(classes: DataFrame) -> DataFrame:
+    """``band``, ``value``, ``class`` and ``size`` of every bucket with two classes or more."""
     rows = classes.select("class", F.posexplode("bands").alias("band", "value"))
     shared = rows.groupBy("band", "value").agg(F.count("*").alias("size")).filter("size > 1")
-    members = saved(rows.join(shared, ["band", "value"]), "buckets")
+    return rows.join(shared, ["band", "value"])
+
+
+def _candidates(classes: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """Pairs of classes that share a bucket, a few for each class."""
     reach = members.groupBy("class").agg(F.sum("size").alias("reach"))
     placed = members.join(reach.join(classes, "class").select("class", "reach", "n_shingles", "sketch"), "class")
     placed = saved(placed, "members")
@@ -205,14 +260,17 @@ def _candidates(classes: DataFrame, percent: int) -> DataFrame:
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _links(source: DataFrame, classes: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs that hold on the full shingle sets."""
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
-    ids = needed.join(classes, "class").select(F.col("first_id").alias("doc_id")).distinct()
+def _sets(source: DataFrame, classes: DataFrame, needed: DataFrame, width: int) -> DataFrame:
+    """``class`` and its packed ``shingles`` for every class in ``needed``, read from one text each."""
+    ids = needed.select("class").distinct().join(classes, "class").select(F.col("first_id").alias("doc_id")).distinct()
     sets = source.join(ids, "doc_id").mapInArrow(
         lambda batches: _texts_to_sets(batches, width), "class binary, shingles binary"
     )
-    sets = saved(sets.dropDuplicates(["class"]), "sets")
+    return sets.dropDuplicates(["class"])
+
+
+def _confirmed_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs that hold on the full shingle sets."""
     left = sets.select(F.col("class").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("class").alias("b"), F.col("shingles").alias("right"))
     return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(
@@ -220,6 +278,34 @@ def _links(source: DataFrame, classes: DataFrame, pairs: DataFrame, width: int,
     )
 
 
+def _unsettled(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """``class`` and ``group`` in buckets of several groups that are too large to have been compared in full."""
+    large = members.filter(F.col("size") > NEAREST + 1).join(groups.withColumnRenamed("node", "class"), "class", "left")
+    large = large.select("band", "value", "class", F.coalesce("component", "class").alias("group"))
+    ends = large.groupBy("band", "value").agg(F.min("group").alias("low"), F.max("group").alias("high"))
+    return large.join(ends.filter("low <> high"), ["band", "value"]).select("class", "group").distinct()
+
+
+def _pairs_across_groups(sets: DataFrame, percent: int) -> DataFrame:
+    """All pairs of different groups that share a rare shingle and can reach ``percent``.
+
+    How common a shingle is only sets the order in which shingles are picked. A poor
+    estimate makes more pairs, but loses none.
+    """
+    bins = sets.mapInArrow(_shingle_bins, "bin long, shingles long").groupBy("bin").agg(F.sum("shingles").alias("n")).toArrow()
+    common = np.zeros(SHINGLE_BINS, np.uint8)
+    common[bins["bin"].to_numpy()] = np.ceil(np.log2(bins["n"].to_numpy() + 1))
+    kind = "key long, class binary, group binary, n_shingles long, left long"
+    rare = saved(sets.mapInArrow(lambda batches: _rare_shingles(batches, common, percent), kind), "rare-shingles")
+    ends = rare.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low <> high")
+    rare = rare.join(ends.select("key"), "key")
+    a, b = rare.alias("a"), rare.alias("b")
+    # From the first shared shingle on, the shorter rest bounds what both sets share.
+    enough = (100 + percent) * F.least("a.left", "b.left") >= percent * (F.col("a.n_shingles") + F.col("b.n_shingles"))
+    pairs = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.group") < F.col("b.group")) & enough)
+    return pairs.select(F.col("a.class").alias("a"), F.col("b.class").alias("b")).distinct()
+
+
 def without_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """The rows of ``docs`` with one document of each group; doc_id must be unique."""
     dropped = near_duplicates(docs, shingle_words, percent).filter("not kept").select(F.col("doc_id").alias("_dropped"))
