@@ -12,8 +12,15 @@ from fareline.llm.columns import let, words
 
 SYMBOLS = r"[#*$%&|<>]"
 A_WORD = r"[^\x20\x09-\x0D]"
+# Full stops and question marks of Chinese and Japanese, Indic scripts, Arabic and Urdu, Armenian, Ethiopic, Burmese,
+# Khmer and Tibetan. They stand for nothing else, so they count wherever they are.
+OWN_MARKS = "。！？।॥؟۔։።፧။។།"
+# Thai and Lao set no mark at a sentence's end and no space between words: a long run of letters is prose.
+UNMARKED = r"[\p{IsThai}\p{IsLao}]{20}"
 # A word that ends in a sentence mark, perhaps inside quotes or brackets.
-SENTENCE_END = r"[\p{L}\p{N})\]\"'’”»][.!?:;…。！？][\"'’”»)\]]*(?=[\x20\x09-\x0D]|$)|[。！？]"
+SENTENCE_END = (
+    r"[\p{L}\p{M}\p{N})\]\"'’”»][.!?:;…][\"'’”»)\]]*(?=[\x20\x09-\x0D]|$)" + f"|[{OWN_MARKS}]|{UNMARKED}"
+)
 SHOUTED = r"!!(?=[\x20\x09-\x0D]|$)"
 NAVIGATION = r"(?i)^\W*(home|menu|log ?in|sign (in|up)|search|next|previous|back to top|share|read more|skip to content)\W*$"
 # Phrases of legal and site notices, in lower case.
@@ -32,7 +39,7 @@ BOILERPLATE = [
 def is_prose(line: Column) -> Column:
     """Whether a line passes all rules.
 
-    Punctuation: it has a sentence end, and symbols or shouted words make up at
+    Punctuation: it has a sentence end of its script, and symbols or shouted words make up at
     most a fifth of its words. Navigation: it is no menu entry and has no row of
     bars between short items. Boilerplate: no legal or site notice.
     """
