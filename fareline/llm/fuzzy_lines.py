@@ -29,8 +29,8 @@ from fareline.session import saved
 
 # Shares of a line are counted in millionths.
 WHOLE = 1_000_000
-# Words fall into so many bins to estimate how common they are, in one of so many documents.
-WORD_BINS, SAMPLED = 1 << 18, 16
+# Words fall into so many bins, in which they are counted to tell how common they are.
+WORD_BINS = 1 << 18
 # Base of the polynomial hashes that compare runs of words.
 BASE = np.uint64(0x9E3779B97F4A7C15)
 
@@ -46,13 +46,11 @@ def _word_bins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _commonness(docs: DataFrame) -> np.ndarray:
-    """For each bin of words the binary logarithm of its count in a sample.
+    """For each bin of words the binary logarithm of its count in all documents.
 
-    It only sets the order in which pairs of words are picked: a poor estimate makes
-    buckets larger, but loses nothing.
+    It sets the order in which pairs of words are picked.
     """
-    sample = docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLED)) == 0)
-    bins = sample.mapInArrow(_word_bins, "bin long, words long").groupBy("bin").agg(F.sum("words").alias("words")).toArrow()
+    bins = docs.select("text").mapInArrow(_word_bins, "bin long, words long").groupBy("bin").agg(F.sum("words").alias("words")).toArrow()
     common = np.zeros(WORD_BINS, np.uint8)
     common[bins["bin"].to_numpy()] = np.ceil(np.log2(bins["words"].to_numpy() + 1))
     return common

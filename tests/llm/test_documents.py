@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from fareline.llm import fuzzy_lines
 from fareline.llm.additive_model import AdditiveModel
 from fareline.llm.components import connected_components
 from fareline.llm.decontamination import leaked_items, without_leaks
@@ -151,6 +152,12 @@ def test_every_edited_line_is_found(spark):
     assert found == set(range(300, 600))
 
 
+def test_common_words_are_counted_in_all_documents(spark):
+    once, often = (fuzzy_lines._commonness(documents(spark, ["plain words"] * n)) for n in (1, 1000))
+    assert sorted(set(once.tolist())) == [0, 1]
+    assert sorted(set(often.tolist())) == [0, 10]
+
+
 def word_edits(a: list, b: list) -> int:
     row = list(range(len(b) + 1))
     for x, left in enumerate(a, 1):
