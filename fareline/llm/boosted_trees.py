@@ -15,9 +15,13 @@ _TREE = re.compile(r"\s*Tree \d+ \(weight (\S+)\):")
 
 
 def fit_trees(examples: DataFrame, trees: int = 12, depth: int = 3) -> str:
-    """The printed trees of a model of ``label`` (0 or 1) from the number array ``features``."""
-    data = examples.select(array_to_vector("features").alias("features"), F.col("label").cast("double").alias("label"))
-    return GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, seed=7).fit(data).toDebugString
+    """The printed trees of a model of ``label`` (0 or 1) from the number array ``features``.
+
+    ``count`` says how many equal examples a row stands for.
+    """
+    numbers = [F.col(c).cast("double").alias(c) for c in ("label", "count")]
+    data = examples.select(array_to_vector("features").alias("features"), *numbers)
+    return GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, seed=7, weightCol="count").fit(data).toDebugString
 
 
 def tree_score(printed: str, features: Column) -> Column:

@@ -42,7 +42,6 @@ PROPOSALS = {
 }
 CONTEXT = 24
 CUES = r"(?i)(mail|phone|tel|call|fax|mobile|card|visa|ip|host|address|contact)\W*$"
-MAX_EXAMPLES = 20_000
 MIN_PRECISION = 0.99
 # The margin that trees give where a third of the proposals are checked: half of ln(1/3 : 2/3).
 RESEMBLING = -0.35
@@ -134,27 +133,28 @@ def _proposals(text: Column) -> Column:
     return F.concat(matches(text, PROPOSALS["at"], "@"), matches(text, PROPOSALS["number"], r"[0-9][\x20()./-]{0,2}[0-9]"))
 
 
-def fit_detector(spans: DataFrame, max_examples: int = MAX_EXAMPLES) -> tuple[str, float] | None:
+def fit_detector(spans: DataFrame) -> tuple[str, float] | None:
     """Trees over proposals and the margin from which on they are accepted.
 
     ``spans`` has ``text``, ``certain`` and ``proposed``. A proposal that a certain span
     touches is an example of personal data, one that fails its check is none, and any
     other is unlabelled. First trees tell the examples from all others. Unlabelled
     proposals that they find to resemble the examples are left out; the others count as
-    harmless for the trees returned. At most ``max_examples`` take part, picked by a
-    hash. A fifth of them sets the lowest margin at which ``MIN_PRECISION`` of the
-    accepted ones are personal data. None if the examples are all of one sort or no
-    margin is that precise.
+    harmless for the trees returned. All proposals take part: their features have few
+    values, so equal ones are counted first. A fifth of them, picked by a hash, sets the
+    lowest margin at which ``MIN_PRECISION`` of the accepted ones are personal data. None
+    if the examples are all of one sort or no margin is that precise.
     """
     rows = spans.select("text", "certain", F.explode("proposed").alias("p")).select(
         _features(F.col("text"), F.col("p")).alias("features"),
         _overlaps(F.col("p"), F.col("certain")).cast("int").alias("label"),
         _refuted(F.col("p.found")).alias("refuted"),
-        F.xxhash64("p", F.substring("text", 1, 200)).alias("order"),
+        (F.pmod(F.xxhash64("p", F.substring("text", 1, 200)), F.lit(5)) != 0).alias("fitted"),
     )
-    examples = rows.orderBy("order", "features").limit(max_examples).cache()
+    kinds = ["features", "label", "refuted", "fitted"]
+    examples = rows.groupBy(*kinds).count().repartition(1).sortWithinPartitions(*kinds).cache()
     try:
-        fitted = F.pmod("order", F.lit(5)) != 0
+        fitted = F.col("fitted")
         if examples.filter(fitted).agg(F.count_distinct("label")).first()[0] < 2:
             return None
         resembling = tree_score(fit_trees(examples.filter(fitted)), F.col("features")) >= RESEMBLING
@@ -164,16 +164,21 @@ def fit_detector(spans: DataFrame, max_examples: int = MAX_EXAMPLES) -> tuple[st
         trees = fit_trees(known.filter(fitted))
         margins = [k / 4 for k in range(9)]
         scored = known.filter(~fitted).select(
-            tree_score(trees, F.col("features")).alias("margin"), "label"
+            tree_score(trees, F.col("features")).alias("margin"), (F.col("label") * F.col("count")).alias("right"), "count"
         )
-        precise = scored.agg(*(F.avg(F.when(F.col("margin") >= m, F.col("label"))) for m in margins)).first()
+
+        def precision(least: float) -> Column:
+            right, of = (F.sum(F.when(F.col("margin") >= least, F.col(c))) for c in ("right", "count"))
+            return right / of
+
+        precise = scored.agg(*map(precision, margins)).first()
         good = [m for m, p in zip(margins, precise, strict=True) if p is not None and p >= MIN_PRECISION]
         return (trees, good[0]) if good else None
     finally:
         examples.unpersist()
 
 
-def personal_data(docs: DataFrame, max_examples: int = MAX_EXAMPLES) -> DataFrame:
+def personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with ``certain`` and ``spans``: the checked spans, and these with the accepted proposals.
 
     Spans are ordered by ``start``, then kind; places are code points, the end is
@@ -182,8 +187,7 @@ def personal_data(docs: DataFrame, max_examples: int = MAX_EXAMPLES) -> DataFram
     text = F.coalesce("text", F.lit(""))
     found = docs.withColumn("certain", certain_spans(text))
     detector = fit_detector(
-        found.select(text.alias("text"), "certain", _proposals(text).alias("proposed")).filter(F.size("proposed") > 0),
-        max_examples,
+        found.select(text.alias("text"), "certain", _proposals(text).alias("proposed")).filter(F.size("proposed") > 0)
     )
     if detector is None:
         return found.withColumn("spans", F.col("certain"))
@@ -203,7 +207,7 @@ def personal_data(docs: DataFrame, max_examples: int = MAX_EXAMPLES) -> DataFram
     return found.withColumn("spans", F.sort_array(F.concat("certain", added)))
 
 
-def redacted(docs: DataFrame, max_examples: int = MAX_EXAMPLES) -> DataFrame:
+def redacted(docs: DataFrame) -> DataFrame:
     """``docs`` with every span of personal data in ``text`` replaced by its kind in brackets.
 
     Null and empty texts stay as they are, and so do all other columns, whatever their names.
@@ -218,7 +222,7 @@ def redacted(docs: DataFrame, max_examples: int = MAX_EXAMPLES) -> DataFrame:
 
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
     done = F.aggregate("spans", start, cut, lambda s: F.concat(s["out"], F.substring(F.col("text"), s["at"] + 1, F.length("text"))))
-    found = personal_data(docs.select("text", F.struct(*docs.columns).alias("row")), max_examples)
+    found = personal_data(docs.select("text", F.struct(*docs.columns).alias("row")))
     return found.select(*(done.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
 
 
@@ -227,13 +231,13 @@ def span_text(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
-def personal_data_report(docs: DataFrame, max_examples: int = MAX_EXAMPLES) -> DataFrame:
+def personal_data_report(docs: DataFrame) -> DataFrame:
     """Per document the number of checked spans of each kind, their SHA-256 as text, and all spans."""
 
     def count(kind: str) -> Column:
         return F.size(F.filter("certain", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
-    found = personal_data(docs.select("doc_id", "text"), max_examples)
+    found = personal_data(docs.select("doc_id", "text"))
     return found.select(
         "doc_id",
         *map(count, KINDS),

@@ -6,6 +6,7 @@ import hashlib
 import re
 from collections import Counter
 
+from fareline.llm import personal_data
 from fareline.llm.line_rules import clean_lines, line_report
 from fareline.llm.personal_data import personal_data_report, redacted
 from fareline.llm.perspectives import rotate_perspectives
@@ -124,6 +125,16 @@ def test_numbers_without_a_checked_form_are_found(spark):
     assert all(spans[i] == "" for i in range(350, 552))
 
 
+def test_all_proposals_teach_the_trees(spark, monkeypatch):
+    # Made-up numbers: a phone number and 99 order numbers in each text.
+    orders = " ".join(f"order 49955{i:05d}," for i in range(99))
+    docs = documents(spark, [f"phone +1 499 555 {i:04d} {orders}" for i in range(300)])
+    counts, fit = [], personal_data.fit_trees
+    monkeypatch.setattr(personal_data, "fit_trees", lambda e: counts.append(e.groupBy().sum("count").first()[0]) or fit(e))
+    personal_data_report(docs)
+    assert 23_000 < counts[0] < 25_000  # four fifths of 30,000
+
+
 def test_every_speaker_is_assistant_once(spark):
     # A made-up conversation.
     turns = spark.createDataFrame(
