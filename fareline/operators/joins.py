@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -30,15 +30,19 @@ def join_zones(
     return out.drop("_pu_id", "_do_id")
 
 
-def join_fhv_pickups(taxi: DataFrame, fhv: DataFrame) -> DataFrame:
+def join_fhv_pickups(
+    taxi: DataFrame, fhv: DataFrame, zone: Column | None = None, pickup: Column | None = None
+) -> DataFrame:
     """Taxi trips paired with every staged FHV trip of equal pickup zone and instant.
 
-    One output row per pair; no FHV column is kept. A shuffle join on both
+    ``zone`` and ``pickup`` are those of the taxi trips, by default their staged
+    columns. One output row per pair; no FHV column is kept. A shuffle join on both
     keys; adaptive execution splits a skewed key's partitions.
     """
+    zone = F.col("pickup_location_id") if zone is None else zone
+    pickup = F.col("pickup_datetime") if pickup is None else pickup
     f = fhv.select(
         F.col("pickup_location_id").alias("_fhv_zone"),
         F.col("pickup_datetime").alias("_fhv_pickup"),
     )
-    cond = (F.col("pickup_location_id") == F.col("_fhv_zone")) & (F.col("pickup_datetime") == F.col("_fhv_pickup"))
-    return taxi.join(f, cond, "inner").drop("_fhv_zone", "_fhv_pickup")
+    return taxi.join(f, (zone == F.col("_fhv_zone")) & (pickup == F.col("_fhv_pickup")), "inner").drop("_fhv_zone", "_fhv_pickup")

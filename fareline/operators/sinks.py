@@ -124,7 +124,7 @@ def materialize_table(
     bucket_by: tuple[int, str, str] | None = None,
 ) -> DataFrame:
     """Rebuild a model as a catalog table stored at ``path``; ``bucket_by`` has the number of buckets, their column and the sort column."""
-    writer = df.write.mode("overwrite").format("parquet").option("path", path)
+    writer = df.write.mode("overwrite").format("parquet").option("path", path).option("compression", "zstd")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if bucket_by:

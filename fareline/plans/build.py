@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from fareline.operators.sinks import materialize_table, publish_view
 from fareline.plans import models
 from fareline.plans.quality import DECLARED_TESTS, MODEL_DEPENDANTS, run_tests
+from fareline.services import GREEN, YELLOW
 from fareline.session import run_folder
 from fareline.sources import tables
 
@@ -45,7 +46,7 @@ def _together(*steps):
 
 def _kept(df: DataFrame, root: str, name: str) -> DataFrame:
     path = f"{root}/_staging/{name}"
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").option("compression", "zstd").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -54,18 +55,19 @@ def build_models(spark: SparkSession, tables_dir: str, root: str | None = None)
     root = root or run_folder(spark, "model_build")
     lookup = materialize_table(tables.read_zones(spark, tables_dir), "taxi_zone_lookup", f"{root}/taxi_zone_lookup")
 
-    # Staging is deduplicated once and kept in the shared folder: the staging
-    # tests, both facts and the mart then read the compact result instead of
-    # repeating three window shuffles, and executor loss cannot reach past it.
+    # Trips are deduplicated once and kept in the shared folder, in their raw form,
+    # which is the smallest: the staging tests, both facts and the mart then read
+    # them instead of repeating three window shuffles, and executor loss cannot
+    # reach past it. The staging views type and key them as they are read.
     # The three staging models do not depend on each other, so their jobs are
     # submitted together and share the cluster.
-    green, yellow, fhv = _together(
-        lambda: _kept(models.stage_green(tables.read_green(spark, tables_dir)), root, "stg_green"),
-        lambda: _kept(models.stage_yellow(tables.read_yellow(spark, tables_dir)), root, "stg_yellow"),
+    kept_green, kept_yellow, fhv = _together(
+        lambda: _kept(models.kept_trips(tables.read_green(spark, tables_dir), GREEN), root, "stg_green"),
+        lambda: _kept(models.kept_trips(tables.read_yellow(spark, tables_dir), YELLOW), root, "stg_yellow"),
         lambda: _kept(models.stage_fhv(tables.read_fhv(spark, tables_dir)), root, "stg_fhv"),
     )
-    green = publish_view(green, "stg_green_trips")
-    yellow = publish_view(yellow, "stg_yellow_trips")
+    green = publish_view(models.stage_taxi_rows(kept_green, GREEN), "stg_green_trips")
+    yellow = publish_view(models.stage_taxi_rows(kept_yellow, YELLOW), "stg_yellow_trips")
     fhv = publish_view(fhv, "stg_fhv_trips")
     staged = {"stage_green_trips": green, "stage_yellow_trips": yellow, "stage_fhv_trips": fhv}
 
@@ -86,7 +88,7 @@ def build_models(spark: SparkSession, tables_dir: str, root: str | None = None)
 
     def matched_fact():
         if "fhv_matched_trip_fact" not in blocked:
-            materialize_table(models.fhv_matched_trip_fact(green, yellow, fhv), "fact_fhv_trips", f"{root}/fact_fhv_trips")
+            materialize_table(models.fhv_matched_trip_fact(kept_green, kept_yellow, fhv), "fact_fhv_trips", f"{root}/fact_fhv_trips")
 
     mart, _ = _together(fact_and_mart, matched_fact)
 

@@ -90,9 +90,18 @@ REVENUE_SUMS = [
 # ---------------------------------------------------------------- staging
 
 
+def kept_trips(raw: DataFrame, service: Service) -> DataFrame:
+    """The raw green or yellow trips that staging keeps: with a vendor, one per key.
+
+    They take much less room than staged trips, which have exact decimals and a text key.
+    Steps that shuffle or store whole trips do it with these and stage them afterwards.
+    """
+    return dedupe_by_key(require_vendor(raw), list(service.key))
+
+
 def stage_taxi(raw: DataFrame, service: Service) -> DataFrame:
     """Filter, deduplicate, key and type raw green or yellow trips (22 columns)."""
-    return stage_taxi_rows(dedupe_by_key(require_vendor(raw), list(service.key)), service)
+    return stage_taxi_rows(kept_trips(raw, service), service)
 
 
 def stage_taxi_rows(kept: DataFrame, service: Service) -> DataFrame:
@@ -186,9 +195,16 @@ def trip_fact(staged_green: DataFrame, staged_yellow: DataFrame, dim: DataFrame)
     return joined.select(*FACT_COLUMNS)
 
 
-def fhv_matched_trip_fact(staged_green: DataFrame, staged_yellow: DataFrame, staged_fhv: DataFrame) -> DataFrame:
-    """Taxi trips coinciding with an FHV pickup (same zone and instant); one row per pair."""
-    return join_fhv_pickups(stacked_taxi(staged_green, staged_yellow), staged_fhv).select(*MATCHED_COLUMNS)
+def fhv_matched_trip_fact(kept_green: DataFrame, kept_yellow: DataFrame, staged_fhv: DataFrame) -> DataFrame:
+    """Taxi trips coinciding with an FHV pickup (same zone and instant); one row per pair.
+
+    Takes the taxi trips as ``kept_trips`` gives them, and stages only those that match.
+    """
+    green, yellow = (
+        stage_taxi_rows(join_fhv_pickups(kept, staged_fhv, cast_integer("PULocationID"), cast_timestamp(s.pickup)), s)
+        for kept, s in ((kept_green, GREEN), (kept_yellow, YELLOW))
+    )
+    return stacked_taxi(green, yellow).select(*MATCHED_COLUMNS)
 
 
 def fhv_trip_fact(staged_fhv: DataFrame, dim: DataFrame) -> DataFrame:
@@ -299,7 +315,7 @@ def trip_fact_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fhv_matched_trip_fact_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The FHV-matched fact, written as the table ``fact_fhv_trips``."""
-    green, yellow, _ = staged_inputs(spark, tables_dir)
+    green, yellow = (kept_trips(tables.read_trips(spark, tables_dir, service), service) for service in (GREEN, YELLOW))
     fhv = stage_fhv(tables.read_fhv(spark, tables_dir))
     root = run_folder(spark, "fhv_matched_trip_fact")
     return materialize_table(fhv_matched_trip_fact(green, yellow, fhv), "fact_fhv_trips", f"{root}/fact_fhv_trips")

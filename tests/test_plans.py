@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 
 from fareline.plans import analytics, ingest, models, quality
-from fareline.services import GREEN
+from fareline.services import GREEN, YELLOW
 from fareline.session import run_folder
 from fareline.sources import lake, tables
 
@@ -90,3 +90,9 @@ def test_staging_a_bucketed_copy_needs_no_shuffle(spark, sf_dir):
     assert "Exchange" not in plan_of(staged) and "Exchange" in plan_of(models.stage_green(raw))
     march = plan_of(copy.filter("pickup_year = 2020 and pickup_month = 3"))
     assert "InMemoryFileIndex(1 paths)" in march
+
+
+def test_matched_trips_are_staged_after_the_join(spark, sf_dir):
+    kept = [models.kept_trips(tables.read_trips(spark, sf_dir, service), service) for service in (GREEN, YELLOW)]
+    plan = plan_of(models.fhv_matched_trip_fact(*kept, models.stage_fhv(tables.read_fhv(spark, sf_dir))))
+    assert plan.index("md5(") < plan.index("Join")  # the last step comes first
