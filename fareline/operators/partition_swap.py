@@ -52,7 +52,8 @@ def write_versions(rows: DataFrame, path: str, by: Sequence[str], dealt: bool =
     """
     folders = [*by, VERSION]
     rows = rows if dealt else rows.hint("rebalance", *folders)
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*folders).parquet(path)
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "zstd")
+    writer.partitionBy(*folders).parquet(path)
 
 
 def point_partitions(spark: SparkSession, table: str, path: str, by: Sequence[str], versions: Mapping[Key, str]) -> None:

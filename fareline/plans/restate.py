@@ -12,7 +12,8 @@ from __future__ import annotations
 
 import hashlib
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +29,7 @@ from fareline.operators.partition_swap import (
     write_versions,
 )
 from fareline.plans import models
-from fareline.services import SERVICES, TAXI_SERVICES, Service
+from fareline.services import GREEN, SERVICES, TAXI_SERVICES, YELLOW, Service
 from fareline.session import saved
 
 log = logging.getLogger(__name__)
@@ -82,14 +83,18 @@ def deliver(
     """
     spark = zones.sparkSession
     listed = None if months is None else sorted(set(months))
-    for label, rows in deliveries.items():
-        service = SERVICES[label]
+
+    def replace(label: str) -> None:
+        service, rows = SERVICES[label], deliveries[label]
         rows = rows.select(*service.column_names, month_of(service.pickup).alias(MONTH))
         if listed is not None:
             rows = rows.filter(F.col(MONTH).isin(listed))
         lake = tables.lake(service)
         keys = None if listed is None else [(m,) for m in listed]
         replace_partitions(rows, lake, tables.path(lake), [MONTH], keys, name)
+
+    with ThreadPoolExecutor() as pool:  # the lakes do not depend on each other
+        list(pool.map(replace, deliveries))
     refresh(spark, tables, zones, listed)
     return revenue_mart(spark, tables)
 
@@ -108,10 +113,9 @@ def refresh(spark: SparkSession, tables: TripTables, zones: DataFrame, months: I
 
     stale = _outdated(spark, tables.fact, wanted)
     if stale:
-        green, yellow = (spark.table(lake).filter(_among(stale)) for lake in lakes)
-        staged = models.stage_green(green), models.stage_yellow(yellow)
+        staged = [staged_months(spark.table(tables.lake(service)), service, stale) for service in (GREEN, YELLOW)]
         fact = models.trip_fact(*staged, models.zone_dimension(zones))
-        _remake(fact.withColumn(MONTH, month_of("pickup_datetime")), tables, tables.fact, stale)
+        _remake(fact.withColumn(MONTH, month_of("pickup_datetime")), tables, tables.fact, stale, dealt=True)
     outdated = _outdated(spark, tables.mart, wanted)
     if outdated:
         mart = models.monthly_zone_revenue(spark.table(tables.fact).filter(_among(outdated)))
@@ -119,6 +123,18 @@ def refresh(spark: SparkSession, tables: TripTables, zones: DataFrame, months: I
     return sorted(key[0] for key in stale)
 
 
+def staged_months(lake: DataFrame, service: Service, months: Collection[tuple]) -> DataFrame:
+    """The staged trips of some months, dealt to tasks by month.
+
+    They are dealt as raw trips and staged afterwards, which makes them several times as
+    large. A month is cut into pieces, so that its rows are spread over several tasks.
+    """
+    tasks = int(lake.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    piece = F.pmod(F.xxhash64(service.pickup, "VendorID"), F.lit(max(8, tasks // len(months))))
+    kept = models.kept_trips(lake.filter(_among(months)), service)
+    return models.stage_taxi_rows(kept.repartition(tasks, F.col(MONTH), piece), service)
+
+
 def revenue_mart(spark: SparkSession, tables: TripTables) -> DataFrame:
     """The mart's rows, without the column it is stored by."""
     return spark.table(tables.mart).drop(MONTH)
@@ -139,12 +155,12 @@ def _among(months: Iterable[tuple]):
     return F.col(MONTH).isin([key[0] for key in months])
 
 
-def _remake(rows: DataFrame, tables: TripTables, table: str, versions: Mapping[tuple, str]) -> None:
-    """Write the months anew, all in one job, and make them the current ones."""
+def _remake(rows: DataFrame, tables: TripTables, table: str, versions: Mapping[tuple, str], dealt: bool = False) -> None:
+    """Write the months anew, all in one job, and make them the current ones; ``dealt`` as in ``write_versions``."""
     spark, path = rows.sparkSession, tables.path(table)
     ensure_partitioned_table(spark, table, path, rows, [MONTH])
     names = F.create_map(*[F.lit(text) for key, version in versions.items() for text in (key[0], version)])
-    write_versions(rows.withColumn(VERSION, names[F.col(MONTH)]), path, [MONTH])
+    write_versions(rows.withColumn(VERSION, names[F.col(MONTH)]), path, [MONTH], dealt)
     point_partitions(spark, table, path, [MONTH], versions)
 
 

@@ -116,3 +116,11 @@ def test_delivery_changes_count_rows_as_often_as_they_occur(spark, raw):
     changes = restate.delivery_changes(stored, again, YELLOW)
     assert sorted((r.copies_before, r.copies_after) for r in changes.collect()) == [(1, 3), (2, 1)]
     assert [tuple(r) for r in restate.changes_by_month(changes, YELLOW).collect()] == [("2020-03", 1, 2)]
+
+
+def test_trips_are_dealt_to_tasks_before_they_are_staged(spark, raw):
+    lake = raw["yellow"].withColumn(restate.MONTH, restate.month_of(YELLOW.pickup))
+    staged = restate.staged_months(lake, YELLOW, [(month,) for month in MONTHS])
+    plan = staged._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("md5(") < plan.index("Exchange")  # the last step comes first
+    assert "md5(" not in plan[plan.index("Exchange") :]
