@@ -27,9 +27,7 @@ _ENCODERS: dict[str, UnitEncoder] = {}
 def _id_encoder(path: str) -> UnitEncoder:
     """This worker's encoder, which gives the ids of a text as little-endian 32-bit integers."""
     if path not in _ENCODERS:
-        _ENCODERS[path] = UnitEncoder(
-            path, measure=lambda code: np.array(code.ids, "<u4").tobytes(), total=lambda parts: b"".join(parts)
-        )
+        _ENCODERS[path] = UnitEncoder(path, measure=np.ndarray.tobytes, total=b"".join)
     return _ENCODERS[path]
 
 

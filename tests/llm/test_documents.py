@@ -286,6 +286,23 @@ def test_units_encode_like_whole_texts():
     assert UnitEncoder(tokenizer_path(BPE), len, sum).encode(texts) == [len(e.ids) for e in whole]
 
 
+def test_units_are_encoded_together():
+    encoder, calls = UnitEncoder(tokenizer_path(BPE), np.ndarray.tolist, lambda parts: parts[0]), []
+    whole = encoder.tokenizer
+
+    class Counted:
+        def encode_batch_fast(self, texts, **options):
+            calls.append(len(texts))
+            return whole.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer = Counted()
+    texts = [sentences(i, 300) + " d\u00e9j\u00e0 vu\t\u6f22\u5b57" for i in range(8)]
+    expected = [whole.encode(text, add_special_tokens=False).ids for text in texts]
+    assert encoder.encode(texts) == expected and sum(calls) <= 2 * len(texts)  # not one for each word
+    calls.clear()
+    assert encoder.encode(texts[::-1]) == expected[::-1] and calls == []  # all units are known
+
+
 def test_token_counts(spark):
     docs = documents(spark, [*ODD_TEXTS, sentences(1, 400)])
     rows = {r.doc_id: r for r in token_report(docs, BPE, limit=512).collect()}
