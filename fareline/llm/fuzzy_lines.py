@@ -72,7 +72,8 @@ def _rare_pairs(
             part, rank = mix(part + mix(after + np.uint64(1))), np.minimum(rank, rank_after)
         # Line (20 bits), rank (8) and hash (36) in one number, so that one sort orders all lines.
         order = line.astype(np.uint64) << np.uint64(44) | rank.astype(np.uint64) << np.uint64(36) | part >> np.uint64(28)
-        order = np.unique(order)
+        order.sort()  # several times as fast as np.unique, which hashes integers
+        order = order[np.append(True, order[1:] != order[:-1])] if len(order) else order
         line = (order >> np.uint64(44)).astype(np.int64)
         place = np.arange(len(line)) - np.searchsorted(line, line)
         picked = place < needed[first:last][line]
@@ -210,6 +211,7 @@ class _Lines:
             part = codes[self.start[first] : self.start[last - 1] + self.size[last - 1]] & 255
             cell = np.repeat(np.arange(last - first) << 8, self.size[first:last]) + part
             self.bins[first:last] = np.minimum(np.bincount(cell, minlength=(last - first) << 8), 127).reshape(-1, 256)
+        self.codes = codes
         self.power = np.cumprod(np.append(np.uint64(1), np.full(len(codes), BASE)))
         self.sums = np.append(np.uint64(0), np.cumsum(mix(codes + np.uint64(1)) * self.power[:-1]))
 
@@ -234,6 +236,7 @@ class _Lines:
 
         For 0, 1, 2 ... edits it finds how far into line ``i`` they reach on each diagonal, which
         is the difference between the places in both lines. Hashes tell how far equal words go on.
+        Diagonals too far from the last one for the edits left are not followed.
         """
         near, pair = np.zeros(len(i), bool), np.arange(len(i))
         most = int(edits.max())
@@ -241,13 +244,14 @@ class _Lines:
         reach = np.full((len(i), len(shift)), -2)
         reach[:, most + 1] = -1  # the first step makes it 0 on the middle diagonal
         for used in range(most + 1):
+            end = self.size[j] - self.size[i]
             inner = slice(most + 1 - used, most + 2 + used)
             limit = np.minimum(self.size[i][:, None], self.size[j][:, None] - shift[inner])
             before, after = slice(inner.start - 1, inner.stop - 1), slice(inner.start + 1, inner.stop + 1)
             x = np.maximum(np.maximum(reach[:, inner], reach[:, after]) + 1, reach[:, before])
-            x = self._slide(i, j, np.minimum(x, limit), shift[inner], limit)
+            useful = np.abs(shift[inner] - end[:, None]) <= (edits - used)[:, None]
+            x = self._slide(i, j, np.minimum(x, limit), shift[inner], limit, useful)
             reach[:, inner] = x
-            end = self.size[j] - self.size[i]
             there = reach[np.arange(len(i)), end + most + 1] >= self.size[i]
             near[pair[there]] = True
             left = ~there & (edits > used)
@@ -256,13 +260,16 @@ class _Lines:
                 break
         return near
 
-    def _slide(self, i: np.ndarray, j: np.ndarray, x: np.ndarray, shift: np.ndarray, limit: np.ndarray) -> np.ndarray:
-        """``x`` moved on over equal words."""
-        valid = (x >= 0) & (x + shift >= 0) & (x < limit)
-        row, column = np.nonzero(valid)
-        here = self.start[i][row] + x[valid]
-        there = self.start[j][row] + x[valid] + shift[column]
-        room, moved = (limit - x)[valid], np.zeros(len(row), np.int64)
+    def _slide(
+        self, i: np.ndarray, j: np.ndarray, x: np.ndarray, shift: np.ndarray, limit: np.ndarray, useful: np.ndarray
+    ) -> np.ndarray:
+        """``x`` moved on over equal words where that is ``useful``."""
+        row, column = np.nonzero(useful & (x >= 0) & (x + shift >= 0) & (x < limit))
+        here = self.start[i][row] + x[row, column]
+        there = self.start[j][row] + x[row, column] + shift[column]
+        same = self.codes[here] == self.codes[there]  # on most diagonals the next words differ
+        row, column, here, there = row[same], column[same], here[same], there[same]
+        room, moved = limit[row, column] - x[row, column], np.zeros(len(row), np.int64)
         scale = self.power[there - here]
         step = 1 << int(room.max(initial=0)).bit_length()
         while step := step >> 1:
@@ -270,7 +277,7 @@ class _Lines:
             a, b = here[at] + moved[at], there[at] + moved[at]
             same = (self.sums[a + step] - self.sums[a]) * scale[at] == self.sums[b + step] - self.sums[b]
             moved[at[same]] += step
-        x[valid] += moved
+        x[row, column] += moved
         return x
 
 

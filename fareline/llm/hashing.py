@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -9,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
+_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _CHUNK_BYTES = 1 << 20
 _U = np.uint64
 
@@ -94,12 +96,25 @@ def _words_of(data: np.ndarray, cut: np.ndarray, members: np.ndarray, unspaced:
     begins[rims] = inside[rims]
     starts = np.flatnonzero(begins)
     data = np.where((data >= 65) & (data <= 90), data + 32, data)
-    place = np.zeros(len(data), np.int64)  # within the word; white space before the first word stays 0
-    place[starts[0] :] = np.arange(starts[0], len(data)) - np.repeat(starts, np.diff(np.append(starts, len(data))))
-    powers = np.ones(int(place.max()) + 1, np.uint64)
-    np.cumprod(np.full(len(powers) - 1, _BASE), out=powers[1:])
-    terms = np.where(inside, (data.astype(np.uint64) + _U(1)) * powers[place], _U(0))
-    return mix(np.add.reduceat(terms, starts)), starts
+    # The first byte of a word counts once, the next _BASE times and so on: powers by the place in
+    # ``data``, taken back by the place where the word starts.
+    terms = (data.astype(np.uint64) + _U(1)) * _powers(_BASE, len(data))
+    terms *= inside
+    return mix(np.add.reduceat(terms, starts) * _powers(_INVERSE, len(data))[starts]), starts
+
+
+def _powers(base: np.uint64, count: int) -> np.ndarray:
+    """The first ``count`` powers of ``base``, which are kept for chunks of the usual size."""
+    return _usual_powers(base)[:count] if count <= _CHUNK_BYTES else _all_powers(base, count)
+
+
+def _all_powers(base: np.uint64, count: int) -> np.ndarray:
+    return np.cumprod(np.append(_U(1), np.full(count - 1, base)))
+
+
+@functools.cache
+def _usual_powers(base: np.uint64) -> np.ndarray:
+    return _all_powers(base, _CHUNK_BYTES)
 
 
 def window_hashes(words: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:

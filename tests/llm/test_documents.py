@@ -8,6 +8,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -167,6 +168,25 @@ def word_edits(a: list, b: list) -> int:
     return row[-1]
 
 
+def test_runs_of_words_are_compared_only_where_words_agree():
+    # Made-up lines of the same 200 words in other orders.
+    orders = [np.random.default_rng(i).permutation(200).astype(np.uint16) for i in range(20)]
+    lines = fuzzy_lines._Lines(pa.array([order.tobytes() for order in orders]), 100_000)
+    read = []
+
+    class Counted:
+        def __init__(self, values):
+            self.values = values
+
+        def __getitem__(self, at):
+            read.append(len(at))
+            return self.values[at]
+
+    lines.sums = Counted(lines.sums)
+    i, j = np.triu_indices(20, 1)
+    assert not lines.close(i, j).any() and sum(read) < 1000 * len(i)
+
+
 @pytest.mark.parametrize("min_similarity", [0.9, 0.7])
 def test_repeated_lines_match_brute_force(spark, min_similarity):
     # Made-up edits: words changed, put in and taken out of copies of copies.
