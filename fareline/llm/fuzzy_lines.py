@@ -1,9 +1,11 @@
 """Fuzzy line deduplication: rare word pairs, edit similarity, connected groups.
 
 Lines that differ only in case and punctuation count as one. An edited word
-changes at most two of a line's pairs of neighbouring words. So of two lines that
-are k edits apart, the 2k + 1 rarest pairs of each have one in common, and lines
-that share such a pair meet in a bucket. No close pair of lines is lost this way.
+changes at most two of a line's pairs of neighbouring words, and these two overlap.
+So k edits leave one of k + 1 pairs that do not overlap, or of any 2k + 1 pairs. Each
+line's pairs are taken in one common order, rare first words first, until k edits
+cannot change them all. Two lines that are k edits apart then have one of them in
+common and meet in its bucket. No close pair of lines is lost this way.
 
 A bucket's lines are compared until all are in one group or every pair has been looked
 at. Only links that join two groups leave the bucket, so their number grows with the
@@ -31,18 +33,33 @@ from fareline.session import saved
 WHOLE = 1_000_000
 # Words fall into so many bins, in which they are counted to tell how common they are.
 WORD_BINS = 1 << 18
+# Bins whose counts are added up together.
+BIN_RUN = 1 << 13
 # Base of the polynomial hashes that compare runs of words.
 BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _word_bins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many words fall into each bin."""
+    """How many words fall into each bin, as runs of bins that can be added up apart from each other."""
     counts = np.zeros(WORD_BINS, np.int64)
     for part in small_batches(batches):
         words, _ = word_hashes(part["text"], PLAIN_WORDS)
         counts += np.bincount((words % np.uint64(WORD_BINS)).astype(np.int64), minlength=WORD_BINS)
-    full = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(full), pa.array(counts[full])], ["bin", "words"])
+    yield _runs_of_bins({first: counts[first : first + BIN_RUN] for first in range(0, WORD_BINS, BIN_RUN)})
+
+
+def _added_bins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sum of all rows of each run of bins."""
+    sums: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for first, counts in zip(batch["first"].to_pylist(), batch["counts"].to_pylist(), strict=True):
+            sums[first] = sums.get(first, 0) + np.frombuffer(counts, np.int64)
+    yield _runs_of_bins(sums)
+
+
+def _runs_of_bins(runs: dict[int, np.ndarray]) -> pa.RecordBatch:
+    counts = pa.array([run.tobytes() for run in runs.values()], pa.binary())
+    return pa.RecordBatch.from_arrays([pa.array(list(runs), pa.int64()), counts], ["first", "counts"])
 
 
 def _commonness(docs: DataFrame) -> np.ndarray:
@@ -50,38 +67,56 @@ def _commonness(docs: DataFrame) -> np.ndarray:
 
     It sets the order in which pairs of words are picked.
     """
-    bins = docs.select("text").mapInArrow(_word_bins, "bin long, words long").groupBy("bin").agg(F.sum("words").alias("words")).toArrow()
-    common = np.zeros(WORD_BINS, np.uint8)
-    common[bins["bin"].to_numpy()] = np.ceil(np.log2(bins["words"].to_numpy() + 1))
-    return common
+    kind = "first long, counts binary"
+    runs = docs.select("text").mapInArrow(_word_bins, kind).repartition("first").mapInArrow(_added_bins, kind).toArrow()
+    counts = np.zeros(WORD_BINS, np.int64)
+    for first, run in zip(runs["first"].to_pylist(), runs["counts"].to_pylist(), strict=True):
+        counts[first : first + BIN_RUN] = np.frombuffer(run, np.int64)
+    return np.ceil(np.log2(counts + 1)).astype(np.uint8)
 
 
 def _rare_pairs(
-    words: np.ndarray, bounds: np.ndarray, needed: np.ndarray, common: np.ndarray, single: bool
+    words: np.ndarray, bounds: np.ndarray, edits: np.ndarray, common: np.ndarray, single: bool
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The ``needed`` rarest pairs of neighbouring words (or words) of each line, and their number."""
+    """The rarest pairs of neighbouring words (or words) of each line that ``edits`` cannot all change, and their number.
+
+    Every line has a word.
+    """
     keys, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for first, last in chunks(bounds, 1 << 19):
         part, cut = words[bounds[first] : bounds[last]], bounds[first : last + 1] - bounds[first]
-        line = np.repeat(np.arange(last - first), np.diff(cut))
-        rank = common[(part % np.uint64(WORD_BINS)).astype(np.int64)]
+        sizes, most = np.diff(cut), edits[first:last]
+        rank = common[(part % np.uint64(WORD_BINS)).astype(np.int64)].astype(np.uint64)
+        if not single:
+            after = np.append(part[1:], np.uint64(0))
+            after[cut[1:] - 1] = 0
+            part = mix(part + mix(after + np.uint64(1)))
+        token = rank << np.uint64(36) | part >> np.uint64(28)
+        # Pairs that come before both neighbours do not overlap each other.
+        apart, falls = np.ones(len(token), bool), token[1:] < token[:-1]
         if not single:
-            after, rank_after = np.append(part[1:], np.uint64(0)), np.append(rank[1:], np.uint8(255))
-            ends = cut[1:][np.diff(cut) > 0] - 1
-            after[ends], rank_after[ends] = 0, 255
-            part, rank = mix(part + mix(after + np.uint64(1))), np.minimum(rank, rank_after)
-        # Line (20 bits), rank (8) and hash (36) in one number, so that one sort orders all lines.
-        order = line.astype(np.uint64) << np.uint64(44) | rank.astype(np.uint64) << np.uint64(36) | part >> np.uint64(28)
+            begins = np.zeros(len(token), bool)
+            begins[cut[:-1]] = True
+            apart[1:] = falls | begins[1:]
+            apart[:-1] &= ~falls | begins[1:]
+        # Line (19 bits), rank (8), hash (36) and ``apart`` in one number, so that one sort orders all lines.
+        line = np.arange(last - first, dtype=np.uint64) << np.uint64(45)
+        order = np.repeat(line, sizes) | token << np.uint64(1) | apart
         order.sort()  # several times as fast as np.unique, which hashes integers
-        order = order[np.append(True, order[1:] != order[:-1])] if len(order) else order
-        line = (order >> np.uint64(44)).astype(np.int64)
-        place = np.arange(len(line)) - np.searchsorted(line, line)
-        picked = place < needed[first:last][line]
-        keys.append((order[picked] & np.uint64(2**44 - 1)).astype(np.int64))
-        counts.append(np.bincount(line[picked], minlength=last - first))
+        new = np.append(True, order[1:] >> np.uint64(1) != order[:-1] >> np.uint64(1))
+        apart = (order & np.uint64(1)).astype(bool)
+        picked = new & _fewer_before(new, cut, (1 if single else 2) * most) & _fewer_before(apart, cut, most)
+        keys.append((order[picked] >> np.uint64(1) & np.uint64(2**44 - 1)).astype(np.int64))
+        counts.append(np.add.reduceat(picked.astype(np.int64), cut[:-1]))
     return np.concatenate(keys), np.concatenate(counts)
 
 
+def _fewer_before(marks: np.ndarray, cut: np.ndarray, most: np.ndarray) -> np.ndarray:
+    """Whether at most ``most`` marks of the same line come before each place."""
+    before = np.cumsum(marks) - marks
+    return before <= np.repeat(before[cut[:-1]] + most, np.diff(cut))
+
+
 def _lines(batches: Iterator[pa.RecordBatch], lost: int, common: np.ndarray) -> Iterator[pa.RecordBatch]:
     """A row for each line with a word: where it is, its normalised form as a hash, what finds close lines.
 
@@ -102,16 +137,17 @@ def _lines(batches: Iterator[pa.RecordBatch], lost: int, common: np.ndarray) ->
         # The longest line that can be close to this one allows the most edits.
         edits = sizes * WHOLE // (WHOLE - lost) * lost // WHOLE if lost < WHOLE else sizes
         single = 2 * lost >= WHOLE
-        needed = np.where(edits > 0, (1 if single else 2) * edits + 1, 0)
-        again = np.ones(len(full), bool)
-        again[np.unique(sums, return_index=True)[1]] = False
-        needed[full[again]] = 0
-        keys, found = _rare_pairs(words, bounds, needed, common, single)
-        searched = needed > 0
+        searched = np.zeros(len(sizes), bool)
+        searched[full[np.unique(sums, return_index=True)[1]]] = True
+        searched &= edits > 0
+        chosen, lengths = words[np.repeat(searched, sizes)], np.where(searched, sizes, 0)
+        keys, some = _rare_pairs(chosen, np.append(0, np.cumsum(sizes[searched])), edits[searched], common, single)
+        found = np.zeros(len(sizes), np.int64)
+        found[searched] = some
         bits = np.uint64(1) << (words >> np.uint64(58))
         parity = np.bitwise_xor.reduceat(bits, starts) if len(full) else np.zeros(0, np.uint64)
-        codes = (words[np.repeat(searched, sizes)] >> np.uint64(48)).astype(np.uint16)
-        ends = np.append(0, np.cumsum(np.where(searched, sizes, 0)[full] * 2)).astype(np.int32)
+        codes = (chosen >> np.uint64(48)).astype(np.uint16)
+        ends = np.append(0, np.cumsum(lengths[full] * 2)).astype(np.int32)
         yield pa.RecordBatch.from_arrays(
             [
                 part["doc_id"].take(pa.array(np.repeat(np.arange(len(part)), counts)[full])),
@@ -172,10 +208,14 @@ def _shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _may_be_close(parity: np.ndarray, size: np.ndarray, i: np.ndarray, j: np.ndarray, lost: int) -> np.ndarray:
-    """Whether the edits allowed explain the difference in words; an edit flips at most two bits of parity."""
+    """Whether the edits allowed explain the difference in words.
+
+    A changed word flips at most two bits of parity, a word put in or taken out only one.
+    """
+    longer = np.abs(size[i] - size[j])
     edits = np.maximum(size[i], size[j]) * lost // WHOLE
     flipped = np.bitwise_count((parity[i] ^ parity[j]).view(np.uint64))
-    return (flipped <= 2 * edits) & (np.abs(size[i] - size[j]) <= edits)
+    return (flipped + longer <= 2 * edits) & (longer <= edits)
 
 
 def _unsettled(batches: Iterator[pa.RecordBatch], lost: int) -> Iterator[pa.RecordBatch]:
@@ -223,7 +263,9 @@ class _Lines:
         for first in range(0, len(rest), 1 << 13):
             part = rest[first : first + (1 << 13)]
             moved = np.abs(self.bins[i[part]] - self.bins[j[part]]).sum(axis=1, dtype=np.int64)
-            found[part] = moved <= 2 * edits[part]  # an edit takes at most one word out of a bin and puts one in
+            # A changed word leaves one bin and enters one; a word put in or taken out does only one of these.
+            longer = np.abs(self.size[i[part]] - self.size[j[part]])
+            found[part] = moved + longer <= 2 * edits[part]
         rest = rest[found[rest]]
         rest = rest[np.argsort(edits[rest], kind="stable")]
         for first, last in chunks(np.append(0, np.cumsum(2 * edits[rest] + 3)), 1 << 18):
@@ -321,14 +363,14 @@ def _groups(lines: DataFrame, lost: int) -> DataFrame:
     keyed = lines.select(F.explode("keys").alias("key"), "line").repartition("key").sortWithinPartitions("key", "line")
     shared = saved(keyed.mapInArrow(_shared_keys, "key long, line long").distinct(), "shared-keys")
     largest = shared.groupBy("line").agg(F.max("key").alias("key"))
-    found = lines.select("line", "parity", "words").filter("length(words) > 0").join(largest, "line").distinct()
-    found = saved(found, "line-words")
+    # Read anew from ``lines`` for each search, as a second copy of all words takes much room.
+    found = lines.select("line", "parity", "words").filter("length(words) > 0").repartition("line").distinct()
 
     def links(buckets: DataFrame) -> DataFrame:
         buckets = buckets.repartition("key").sortWithinPartitions("key", F.length("words"), "line")
         return saved(buckets.mapInArrow(lambda batches: _links(batches, lost), "a long, b long"), "line-links")
 
-    near = links(found.select("key", "line", "words", F.col("line").alias("group")))
+    near = links(found.join(largest, "line").select("key", "line", "words", F.col("line").alias("group")))
     groups = saved(connected_components(near), "line-groups")
     size = (F.length("words") / 2).cast("long").alias("size")
     known = found.select("line", "parity", size).join(groups, F.col("line") == F.col("node"), "left")
@@ -367,7 +409,8 @@ def repeated_lines(docs: DataFrame, min_similarity: float = 0.9) -> DataFrame:
 def line_repeats_by_document(docs: DataFrame, min_similarity: float = 0.9) -> DataFrame:
     """Per document ``doc_id``, ``n_lines`` and ``repeated``: the numbers of its lines to remove, in order."""
     repeats = repeated_lines(docs, min_similarity).groupBy("doc_id").agg(F.sort_array(F.collect_list("line_no")).alias("r"))
-    n_lines = F.coalesce(F.regexp_count("text", F.lit("\n")) + 1, F.lit(0))
+    joined = F.replace("text", F.lit("\n"), F.lit(""))
+    n_lines = F.coalesce(F.octet_length("text") - F.octet_length(joined) + 1, F.lit(0))
     counted = docs.select("doc_id", n_lines.alias("n_lines"))
     return counted.join(repeats, "doc_id", "left").select(
         "doc_id", "n_lines", F.coalesce("r", F.array().cast("array<long>")).alias("repeated")

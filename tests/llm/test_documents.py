@@ -17,7 +17,7 @@ from fareline.llm import fuzzy_lines
 from fareline.llm.additive_model import AdditiveModel
 from fareline.llm.components import connected_components
 from fareline.llm.decontamination import leaked_items, without_leaks
-from fareline.llm.fuzzy_lines import repeated_lines, without_repeated_lines
+from fareline.llm.fuzzy_lines import line_repeats_by_document, repeated_lines, without_repeated_lines
 from fareline.llm.huffman import BLOCK, Codebook, code_lengths
 from fareline.llm.mixing import mix_sources, mixed_documents, source_targets
 from fareline.llm.near_duplicates import near_duplicates, without_near_duplicates
@@ -153,6 +153,34 @@ def test_every_edited_line_is_found(spark):
     assert found == set(range(300, 600))
 
 
+def test_few_word_pairs_find_every_edited_line():
+    # Made-up edits: 6 of 60 words are changed, side by side or apart.
+    lines = [sentences(i, 60) for i in range(200)]
+    changed = [edited(line, 6, i) for i, line in enumerate(lines)]
+    for i in range(0, 200, 2):
+        words = lines[i].split()
+        changed[i] = " ".join([*words[: i // 4], *(f"edit{i}x{k}" for k in range(6)), *words[i // 4 + 6 :]])
+    common = np.random.default_rng(3).integers(1, 9, fuzzy_lines.WORD_BINS).astype(np.uint8)
+    texts = pa.RecordBatch.from_pydict({"doc_id": range(400), "text": lines + changed})
+    keys = [set(k) for batch in fuzzy_lines._lines(iter([texts]), 100_000, common) for k in batch["keys"].to_pylist()]
+    assert all(keys[i] & keys[i + 200] for i in range(200))
+    assert all(7 <= len(k) <= 13 for k in keys) and sum(map(len, keys)) < 9 * len(keys)
+
+
+def test_lines_that_differ_in_length_and_words_are_told_apart_by_counts(monkeypatch):
+    # Made-up lines of 100 and 106 words: 10 edits are allowed, but the second has 12 words that the first lacks.
+    words = np.random.default_rng(5).permutation(1 << 16)[:112].astype(np.uint16)
+    lines = fuzzy_lines._Lines(pa.array([words[:100].tobytes(), words[6:].tobytes()]), 100_000)
+    asked = []
+    monkeypatch.setattr(lines, "_within", lambda i, j, edits: asked.append(i) or np.zeros(len(i), bool))
+    assert not lines.close(np.array([0]), np.array([1])).any() and not asked
+
+
+def test_lines_of_every_document_are_counted(spark):
+    found = line_repeats_by_document(documents(spark, ["one", None, "", "\n", "a b\n\nc d\r\n", "é\nü"])).collect()
+    assert {r.doc_id: r.n_lines for r in found} == {0: 1, 1: 0, 2: 1, 3: 2, 4: 4, 5: 2}
+
+
 def test_common_words_are_counted_in_all_documents(spark):
     once, often = (fuzzy_lines._commonness(documents(spark, ["plain words"] * n)) for n in (1, 1000))
     assert sorted(set(once.tolist())) == [0, 1]
